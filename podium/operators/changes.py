@@ -118,10 +118,7 @@ def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
     photographers = _new_photographers(
         people.where(F.col("role_out") == "photographer").withColumnRenamed("account_id", "photographer_id")
     )
-    tables = t.replace(
-        client=t.client.unionByName(typed(clients, "client")),
-        photographer=t.photographer.unionByName(photographers),
-    )
+    tables = t.append(client=clients, photographer=photographers)
     return tables, outcomes
 
 
@@ -152,7 +149,7 @@ def add_photographers(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
     accepted = judged.where(F.col("status") == OK).select(
         "photographer_id", "first_name", "last_name", "email", blank_to_null("phone").alias("phone")
     )
-    tables = t.replace(photographer=t.photographer.unionByName(_new_photographers(accepted)))
+    tables = t.append(photographer=_new_photographers(accepted))
     return tables, judged.select("seq", "status", "photographer_id")
 
 
@@ -173,7 +170,7 @@ def add_events(t: Tables, requests: DataFrame) -> tuple[Tables, DataFrame]:
     judged = _numbered(requests, _event_status(), t.sport_event, "event_id", "event_id")
     judged = judged.withColumn("sport_id", F.when(F.col("status") == OK, F.col("sport_id")))
     accepted = judged.where(F.col("status") == OK)
-    tables = t.replace(sport_event=t.sport_event.unionByName(typed(accepted, "sport_event")))
+    tables = t.append(sport_event=accepted)
     return tables, judged.select("seq", "status", "event_id", F.col("sport_id").cast("tinyint"))
 
 
@@ -185,7 +182,7 @@ def add_event_requests(t: Tables, proposals: DataFrame) -> tuple[Tables, DataFra
     judged = _numbered(proposals, _event_status(), t.event_request, "request_id", "request_id")
     judged = judged.withColumn("sport_id", F.when(F.col("status") == OK, encode_sport("sport")))
     accepted = judged.where(F.col("status") == OK)
-    tables = t.replace(event_request=t.event_request.unionByName(typed(accepted, "event_request")))
+    tables = t.append(event_request=accepted)
     return tables, judged.select("seq", "status", "request_id", "sport_id")
 
 
@@ -208,7 +205,7 @@ def enroll_photographers(t: Tables, pairs: DataFrame) -> tuple[Tables, DataFrame
     )
     judged = rows.withColumn("status", status)
     accepted = judged.where(F.col("status") == OK).select("event_id", "photographer_id")
-    tables = t.replace(enrollment=t.enrollment.unionByName(accepted))
+    tables = t.append(enrollment=accepted)
     return tables, judged.select("event_id", "photographer_id", "status")
 
 
@@ -228,7 +225,7 @@ def add_packages(t: Tables, rows: DataFrame) -> tuple[Tables, DataFrame]:
     )
     judged = _numbered(rows, status, t.photo_package, "package_id", "package_id")
     accepted = judged.where(F.col("status") == OK)
-    tables = t.replace(photo_package=t.photo_package.unionByName(typed(accepted, "photo_package")))
+    tables = t.append(photo_package=accepted)
     return tables, judged.select("seq", "status", "package_id")
 
 
@@ -484,7 +481,7 @@ def ingest_purchase_requests(t: Tables, requests: DataFrame, as_of) -> tuple[Tab
     accepted = clean_details(judged.where(F.col("status") == OK)).withColumns(
         {"purchase_date": F.lit(as_of).cast("date"), "delivered": F.lit(False)}
     )
-    tables = t.replace(purchase=t.purchase.unionByName(typed(accepted, "purchase")))
+    tables = t.append(purchase=accepted)
     return tables, judged.select("seq", "status", "purchase_id")
 
 
@@ -583,11 +580,8 @@ def apply_uploads(t: Tables, manifest: DataFrame, outcomes: DataFrame) -> Tables
     profile = t.profile_photo.join(chosen.select("photographer_id"), "photographer_id", "left_anti").unionByName(
         typed(chosen, "profile_photo")
     )
-    return t.replace(
-        delivered_photo=t.delivered_photo.unionByName(typed(new_photos, "delivered_photo")),
-        purchase=typed(purchase, "purchase"),
-        portfolio_photo=t.portfolio_photo.unionByName(typed(new_portfolio, "portfolio_photo")),
-        profile_photo=profile,
+    return t.append(delivered_photo=new_photos, portfolio_photo=new_portfolio).replace(
+        purchase=typed(purchase, "purchase"), profile_photo=profile
     )
 
 

@@ -23,30 +23,63 @@ class SchemaMismatch(ValueError):
 
 
 class Tables:
-    """Lazy, immutable bundle of marketplace DataFrames keyed by table name."""
+    """Lazy, immutable bundle of marketplace DataFrames keyed by table name.
 
-    def __init__(self, opener: Callable[[str], DataFrame], frames: Mapping[str, DataFrame] | None = None):
+    A change either replaces a table (`replace`) or appends rows to it
+    (`append`); `changes()` tells a writer which, so appended rows can be
+    written on their own instead of rewriting a large table.
+    """
+
+    def __init__(
+        self,
+        opener: Callable[[str], DataFrame],
+        frames: Mapping[str, DataFrame] | None = None,
+        appended: Mapping[str, DataFrame] | None = None,
+        replaced: Iterable[str] = (),
+    ):
         self._opener = opener
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._appended: dict[str, DataFrame] = dict(appended or {})
+        self._replaced: set[str] = set(replaced)
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def base(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._opener(name)
         return self._frames[name]
 
+    def __getitem__(self, name: str) -> DataFrame:
+        base = self.base(name)
+        extra = self._appended.get(name)
+        return base if extra is None else base.unionByName(extra)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.SCHEMAS:
             raise AttributeError(name)
         return self[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        """A new bundle in which the named tables are replaced."""
+        """A new bundle in which the named tables are replaced whole."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self._opener, merged)
+        appended = {k: v for k, v in self._appended.items() if k not in frames}
+        return Tables(self._opener, merged, appended, self._replaced | set(frames))
 
-    def loaded(self) -> list[str]:
-        return sorted(self._frames)
+    def append(self, **rows: DataFrame) -> "Tables":
+        """A new bundle in which rows are appended to the named tables."""
+        appended = dict(self._appended)
+        for name, df in rows.items():
+            df = typed(df, name)
+            appended[name] = appended[name].unionByName(df) if name in appended else df
+        return Tables(self._opener, dict(self._frames), appended, self._replaced)
+
+    def appended(self, name: str) -> DataFrame | None:
+        return self._appended.get(name)
+
+    def changes(self) -> dict[str, tuple[str, DataFrame]]:
+        """Changed tables: ("replace", whole table) or ("append", new rows)."""
+        out = {name: ("replace", self[name]) for name in self._replaced}
+        out.update({name: ("append", rows) for name, rows in self._appended.items() if name not in self._replaced})
+        return out
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -132,9 +165,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     writer.save(path)
 
 
-def write_tables(tables: Tables, names: Iterable[str], location: str, fmt: str = "parquet") -> None:
-    for name in names:
-        write_table(tables[name], _table_path(location, name, fmt), fmt)
+def write_changes(tables: Tables, location: str, fmt: str = "parquet") -> list[str]:
+    """Write what a change job changed into the store at `location`.
+
+    Replaced tables are written whole; appended rows are added to the
+    table's folder in append mode, leaving its existing files untouched.
+    Returns the names written.
+    """
+    names = []
+    for name, (how, df) in sorted(tables.changes().items()):
+        write_table(df, _table_path(location, name, fmt), fmt, mode="append" if how == "append" else "errorifexists")
+        names.append(name)
+    return names
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:
