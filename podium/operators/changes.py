@@ -463,8 +463,8 @@ def ingest_purchase_requests(t: Tables, requests: DataFrame, as_of) -> tuple[Tab
     """
     req = distinct_requests(requests).drop("photographer_id")
     owners = t.photo_package.select("package_id", F.col("photographer_id").alias("__owner"))
-    enrolled = t.enrollment.select("event_id", F.col("photographer_id").alias("__owner")).withColumn(
-        "__enrolled", F.lit(True)
+    enrolled = _flag(
+        t.enrollment.select("event_id", F.col("photographer_id").alias("__owner")), ["event_id", "__owner"], "__enrolled"
     )
     rows = (
         req.join(owners, "package_id", "left")
