@@ -75,13 +75,15 @@ def _first_claims(rows: DataFrame, eligible: Column) -> DataFrame:
 # ---------------------------------------------------------------- accounts
 
 
-def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
-    """Sign-up forms to new clients and photographers.
+def judge_registrations(t: Tables, forms: DataFrame) -> DataFrame:
+    """Status and target role of each sign-up form (no ids yet).
 
     Checks, first failure wins: names, email and role present (NULL or empty
     is missing; spaces are not); email free in both account tables and not
     claimed by an accepted form of smaller seq; role exactly one of
-    `FORM_ROLES`.  Outcomes: seq, status, role, account_id.
+    `FORM_ROLES`.  A form's status depends only on the forms sharing its
+    email, so any set of forms that holds every form of its emails can be
+    judged on its own.  Adds `status` and `role_out` (NULL unless ok).
     """
     forms = forms.withColumn("__key", account_key("email"))
     missing = is_missing("first_name") | is_missing("last_name") | is_missing("email") | is_missing("role")
@@ -101,6 +103,28 @@ def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
     )
     role = F.when(F.col("role") == "cliente", "client").otherwise("photographer")
     judged = rows.withColumn("status", status).withColumn("role_out", F.when(F.col("status") == OK, role))
+    return judged.drop("__missing", "__taken", "__first")
+
+
+def account_rows(accepted: DataFrame) -> dict[str, DataFrame]:
+    """New client and photographer rows from accepted forms with `account_id`."""
+    people = accepted.select(
+        "account_id", "first_name", "last_name", "email", blank_to_null("phone").alias("phone"), "role_out"
+    )
+    clients = people.where(F.col("role_out") == "client").withColumnRenamed("account_id", "client_id")
+    photographers = _new_photographers(
+        people.where(F.col("role_out") == "photographer").withColumnRenamed("account_id", "photographer_id")
+    )
+    return {"client": clients, "photographer": photographers}
+
+
+def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
+    """Sign-up forms to new clients and photographers (see `judge_registrations`).
+
+    The k-th accepted form of a role, in seq order, gets that table's largest
+    id + k.  Outcomes: seq, status, role, account_id.
+    """
+    judged = judge_registrations(t, forms)
     base = F.when(
         F.col("role_out") == "client", max_id(t.client, "client_id")
     ).otherwise(max_id(t.photographer, "photographer_id"))
@@ -110,15 +134,7 @@ def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
     )
     judged = judged.join(ids.select("seq", "account_id"), "seq", "left")
     outcomes = judged.select("seq", "status", F.col("role_out").alias("role"), "account_id")
-    accepted = judged.where(F.col("status") == OK)
-    people = accepted.select(
-        "account_id", "first_name", "last_name", "email", blank_to_null("phone").alias("phone"), "role_out"
-    )
-    clients = people.where(F.col("role_out") == "client").withColumnRenamed("account_id", "client_id")
-    photographers = _new_photographers(
-        people.where(F.col("role_out") == "photographer").withColumnRenamed("account_id", "photographer_id")
-    )
-    tables = t.append(client=clients, photographer=photographers)
+    tables = t.append(**account_rows(judged.where(F.col("status") == OK)))
     return tables, outcomes
 
 

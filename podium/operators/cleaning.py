@@ -66,6 +66,34 @@ def clean_packages(packages: DataFrame) -> DataFrame:
     ).select("package_id", "photographer_id", "name", "price", "coverage", "description")
 
 
+def _edited_fields(name: str, price: str, coverage: str, description: str):
+    """The four editable package fields as the editor compares them."""
+    return F.struct(
+        F.coalesce(trim_ws(name), F.lit("")),
+        F.coalesce(F.col(price), F.lit(0).cast(MONEY)),
+        F.coalesce(trim_ws(coverage), F.lit("")),
+        F.coalesce(trim_ws(description), F.lit("")),
+    )
+
+
+def changed_packages(t: Tables, edits: DataFrame) -> DataFrame:
+    """Edits that really change their stored package once both sides are cleaned.
+
+    Text is compared exactly after trimming (case and accents count); an edit
+    of an unknown package always counts as a change.  Returns the raw edits.
+    """
+    stored = t.photo_package.select(
+        "package_id",
+        _edited_fields("name", "price", "coverage", "description").alias("__old"),
+    )
+    new = _edited_fields("name", "price", "coverage", "description")
+    return (
+        edits.join(stored, "package_id", "left")
+        .where(~F.col("__old").eqNullSafe(new))
+        .select("package_id", "name", "price", "coverage", "description")
+    )
+
+
 def resolve_photo_urls(t: Tables, base: str, placeholder: str = DEFAULT_PLACEHOLDER) -> DataFrame:
     """Displayable profile photo url per photographer."""
     return t.photographer.select("photographer_id", photo_url("photo_path", base, placeholder).alias("photo_url"))

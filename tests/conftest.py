@@ -6,7 +6,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from podium.session import build_session  # noqa: E402
 
 
 def data_root() -> Path:
@@ -16,6 +15,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from podium.session import build_session
+
     session = build_session("local[4]", app_name="podium-tests", conf={"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
