@@ -23,6 +23,7 @@ from podium.operators.accounts import taken_keys
 from podium.operators.cleaning import clean_details, distinct_requests
 from podium.operators.positions import assign_ids, max_id
 from podium.operators.views import sales
+from podium.session import stable
 from podium.sources.tables import Tables, null_of, typed
 
 OK = "ok"
@@ -64,7 +65,7 @@ def _numbered(rows: DataFrame, status: Column, table: DataFrame, key: str, out:
     ids = assign_ids(
         judged.where(F.col("status") == OK).select("seq"), [F.col("seq").asc()], max_id(table, key), out
     )
-    return judged.join(ids, "seq", "left")
+    return stable(judged.join(ids, "seq", "left"))
 
 
 def _first_claims(rows: DataFrame, eligible: Column) -> DataFrame:
@@ -132,7 +133,7 @@ def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
         judged.where(F.col("status") == OK).select("seq", "role_out"), [F.col("seq").asc()], base, "account_id",
         by=["role_out"],
     )
-    judged = judged.join(ids.select("seq", "account_id"), "seq", "left")
+    judged = stable(judged.join(ids.select("seq", "account_id"), "seq", "left"))
     outcomes = judged.select("seq", "status", F.col("role_out").alias("role"), "account_id")
     tables = t.append(**account_rows(judged.where(F.col("status") == OK)))
     return tables, outcomes
@@ -573,18 +574,22 @@ def apply_uploads(t: Tables, manifest: DataFrame, outcomes: DataFrame) -> Tables
     """
     accepted = outcomes.where(F.col("status") == OK).select("upload_id", "target")
     files = manifest.join(accepted, "upload_id", "inner")
-    order = [F.col("seq").asc()]
 
-    deliveries = files.where(F.col("target") == "delivery")
-    new_photos = assign_ids(deliveries, order, max_id(t.delivered_photo, "photo_id"), "photo_id")
-    delivered_ids = deliveries.select("purchase_id").distinct().withColumn("__now", F.lit(True))
+    # Delivered and portfolio photos are numbered in one pass, each target
+    # continuing its own table's ids in seq order.
+    base = F.when(F.col("target") == "delivery", max_id(t.delivered_photo, "photo_id")).otherwise(
+        max_id(t.portfolio_photo, "photo_id")
+    )
+    numbered = stable(
+        assign_ids(files.where(F.col("target") != "profile"), [F.col("seq").asc()], base, "photo_id", by=["target"])
+    )
+    new_photos = numbered.where(F.col("target") == "delivery")
+    new_portfolio = numbered.where(F.col("target") == "portfolio")
+    delivered_ids = new_photos.select("purchase_id").distinct().withColumn("__now", F.lit(True))
     purchase = t.purchase.join(delivered_ids, "purchase_id", "left").withColumn(
         "delivered", F.when(_present("__now"), F.lit(True)).otherwise(F.col("delivered"))
     )
 
-    portfolio = files.where(F.col("target") == "portfolio")
-    new_portfolio = assign_ids(portfolio, order, max_id(t.portfolio_photo, "photo_id"), "photo_id")
-
     profile_files = files.where(F.col("target") == "profile")
     latest = profile_files.groupBy("photographer_id").agg(F.max("upload_id").alias("upload_id"))
     chosen = (

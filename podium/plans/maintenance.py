@@ -20,7 +20,7 @@ from podium.operators import changes, quality, views
 from podium.plans.reports import REPORT_DATE
 from podium.session import work_dir
 from podium.sources import schemas
-from podium.sources.tables import Tables, load_tables, read_table, write_changes, write_table
+from podium.sources.tables import Tables, load_tables, read_table, write_changes, write_concurrently, write_table
 
 
 def _out(spark: SparkSession, out: str | None, job: str) -> str:
@@ -153,12 +153,12 @@ def load_marketplace_tables(spark: SparkSession, location: str, out: str | None
     with the rows and columns written.
     """
     folder = _out(spark, out, "typed_tables").rstrip("/")
+    names = [*schemas.STORED, *schemas.REQUEST_LOGS]
+    typed_tables = {name: read_table(spark, location, name, strict=True) for name in names}
+    write_concurrently([(df, f"{folder}/{name}.parquet", "parquet", "errorifexists") for name, df in typed_tables.items()])
     counts = []
-    for name in [*schemas.STORED, *schemas.REQUEST_LOGS]:
-        df = read_table(spark, location, name, strict=True)
-        path = f"{folder}/{name}.parquet"
-        write_table(df, path)
-        written = spark.read.parquet(path)
+    for name in names:
+        written = spark.read.parquet(f"{folder}/{name}.parquet")
         counts.append(
             written.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count", F.lit(len(written.columns)).alias("column_count")

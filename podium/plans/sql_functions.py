@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from podium.operators import catalog, metrics, views
 from podium.plans.reports import REPORT_DATE
+from podium.session import stable
 from podium.sources.tables import Tables, load_tables
 
 # Scalar functions per photographer: (function, column of the figures view, SQL type).
@@ -67,7 +68,7 @@ def register_sql_functions(spark: SparkSession, t: Tables, as_of=REPORT_DATE, pr
     """
     names = []
     figures_view = f"{prefix}photographer_figures_rows"
-    _figures(t, as_of).createOrReplaceTempView(figures_view)
+    stable(_figures(t, as_of)).createOrReplaceTempView(figures_view)
     for fn, column, sql_type in SCALAR_FUNCTIONS:
         name = f"{prefix}{fn}"
         spark.sql(

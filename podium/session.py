@@ -54,3 +54,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable(df):
+    """Materialise `df` once in the checkpoint folder and cut its lineage.
+
+    Used where several outputs derive from one computed batch: they all read
+    the same stored rows, and a lost executor re-reads them instead of
+    recomputing the joins behind them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -9,6 +9,7 @@ Parquet scan.  Change jobs return a new bundle with some tables replaced.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -172,11 +173,27 @@ def write_changes(tables: Tables, location: str, fmt: str = "parquet") -> list[s
     table's folder in append mode, leaving its existing files untouched.
     Returns the names written.
     """
-    names = []
-    for name, (how, df) in sorted(tables.changes().items()):
-        write_table(df, _table_path(location, name, fmt), fmt, mode="append" if how == "append" else "errorifexists")
-        names.append(name)
-    return names
+    jobs = [
+        (df, _table_path(location, name, fmt), fmt, "append" if how == "append" else "errorifexists")
+        for name, (how, df) in sorted(tables.changes().items())
+    ]
+    write_concurrently(jobs)
+    return sorted(tables.changes())
+
+
+def write_concurrently(jobs: list[tuple[DataFrame, str, str, str]], threads: int = 4) -> None:
+    """Run independent writes as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from several driver threads
+    lets the scheduler overlap small jobs instead of idling between them.
+    """
+    if len(jobs) <= 1:
+        for df, path, fmt, mode in jobs:
+            write_table(df, path, fmt, mode)
+        return
+    with ThreadPoolExecutor(max_workers=min(threads, len(jobs))) as pool:
+        for future in [pool.submit(write_table, df, path, fmt, mode) for df, path, fmt, mode in jobs]:
+            future.result()
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:
