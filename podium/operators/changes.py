@@ -580,8 +580,8 @@ def apply_uploads(t: Tables, manifest: DataFrame, outcomes: DataFrame) -> Tables
     base = F.when(F.col("target") == "delivery", max_id(t.delivered_photo, "photo_id")).otherwise(
         max_id(t.portfolio_photo, "photo_id")
     )
-    numbered = stable(
-        assign_ids(files.where(F.col("target") != "profile"), [F.col("seq").asc()], base, "photo_id", by=["target"])
+    numbered = assign_ids(
+        files.where(F.col("target") != "profile"), [F.col("seq").asc()], base, "photo_id", by=["target"]
     )
     new_photos = numbered.where(F.col("target") == "delivery")
     new_portfolio = numbered.where(F.col("target") == "portfolio")

@@ -87,6 +87,14 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+# Text formats keep timestamps to the microsecond, as stored.
+_TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def _options(fmt: str) -> dict[str, str]:
+    return _TEXT_OPTIONS if fmt in ("json", "csv") else {}
+
+
 def _table_path(location: str, name: str, fmt: str) -> str:
     suffix = {"parquet": ".parquet", "json": ".json", "orc": ".orc"}.get(fmt, "")
     return os.path.join(location, name + suffix)
@@ -105,18 +113,24 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     A missing table reads as empty with the full schema.  Missing purchase
     detail columns are added as NULL (see `evolve_purchases`).  With
     `strict`, the stored schema is compared with the declared one first and a
-    column of another type raises `SchemaMismatch` instead of being cast.
+    column of another type raises `SchemaMismatch` instead of being cast; a
+    text format (JSON, CSV) instead fails on the first value that does not
+    parse as its declared type.
     """
     declared = schemas.SCHEMAS[name]
     path = _table_path(location, name, fmt)
     if not _exists(spark, path):
         return empty_table(spark, declared)
-    reader = spark.read.format(fmt)
-    if strict:
+    reader = spark.read.format(fmt).options(**_options(fmt))
+    if strict and fmt not in ("parquet", "orc"):
+        # Text formats carry no types to compare: parse with the declared
+        # schema and fail on the first value that does not fit it.
+        df = reader.schema(declared).option("mode", "FAILFAST").load(path)
+    elif strict:
         stored = reader.load(path).schema
         check_types(name, stored, declared)
         present = [f.name for f in stored.fields]
-        df = spark.read.format(fmt).schema(
+        df = spark.read.format(fmt).options(**_options(fmt)).schema(
             StructType([f for f in declared.fields if f.name in present])
         ).load(path)
     else:
@@ -159,7 +173,7 @@ def load_tables(spark: SparkSession, location: str, fmt: str = "parquet", strict
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", partition_by: Iterable[str] = ()) -> None:
     """Write a table; never over a path that the same plan is reading."""
-    writer = df.write.format(fmt).mode(mode)
+    writer = df.write.format(fmt).options(**_options(fmt)).mode(mode)
     cols = list(partition_by)
     if cols:
         writer = writer.partitionBy(*cols)
