@@ -14,6 +14,8 @@ the table's largest id in `seq` order (see `assign_ids`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from podium.operators.cleaning import clean_details, distinct_requests
 from podium.operators.positions import assign_ids, max_id
 from podium.operators.views import sales
 from podium.session import stable
+from podium.sources import schemas
 from podium.sources.tables import Tables, null_of, typed
 
 OK = "ok"
@@ -415,50 +418,86 @@ def delete_client_purchases(t: Tables, requests: DataFrame) -> tuple[Tables, Dat
     return tables, outcomes
 
 
+# Foreign keys of the store: (child, column, parent, on delete).  "cascade"
+# removes the child rows; "set_null" clears the reference.
+FOREIGN_KEYS = [
+    ("photo_package", "photographer_id", "photographer", "cascade"),
+    ("enrollment", "event_id", "sport_event", "cascade"),
+    ("enrollment", "photographer_id", "photographer", "cascade"),
+    ("purchase", "package_id", "photo_package", "set_null"),
+    ("purchase", "client_id", "client", "set_null"),
+    ("purchase", "event_id", "sport_event", "set_null"),
+    ("delivered_photo", "purchase_id", "purchase", "set_null"),
+    ("delivered_photo", "photographer_id", "photographer", "set_null"),
+    ("portfolio_photo", "photographer_id", "photographer", "set_null"),
+]
+
+
+def _count(name: str, rows: DataFrame, column: str) -> DataFrame:
+    return rows.agg(F.count(F.lit(1)).alias(column)).select(F.lit(name).alias("table_name"), column)
+
+
+def cascade_delete(t: Tables, table: str, keys: DataFrame) -> tuple[Tables, DataFrame]:
+    """Delete rows of `table` by key and follow every foreign key.
+
+    Children under "cascade" are removed in turn (their own children
+    followed too); children under "set_null" keep their rows with the
+    reference cleared.  Report: one row per touched table with `removed` and
+    `cleared` counts.  Afterwards no reference points to a removed row.
+    """
+    key = schemas.KEYS[table]
+    pending = [(table, keys.select(F.col(key)).distinct())]
+    removed: dict[str, DataFrame] = {}
+    while pending:
+        name, gone = pending.pop(0)
+        k = schemas.KEYS.get(name)
+        if k is not None:
+            gone_rows = t[name].join(gone.select(k), k, "left_semi")
+        else:
+            gone_rows = gone
+        removed[name] = gone_rows if name not in removed else removed[name].unionByName(gone_rows)
+        for child, column, parent, action in FOREIGN_KEYS:
+            if parent == name and action == "cascade":
+                parent_keys = gone_rows.select(F.col(k).alias(column))
+                pending.append((child, t[child].join(parent_keys, column, "left_semi")))
+    new: dict[str, DataFrame] = {}
+    counts = []
+    for name, rows in removed.items():
+        k = schemas.KEYS.get(name)
+        cols = [k] if k else list(t[name].columns)
+        new[name] = t[name].join(rows.select(*cols).distinct(), cols, "left_anti")
+        counts.append(_count(name, rows, "removed"))
+    for child, column, parent, action in FOREIGN_KEYS:
+        if action != "set_null" or parent not in removed:
+            continue
+        gone = removed[parent].select(F.col(schemas.KEYS[parent]).alias("__gone_key"))
+        current = new.get(child, t[child])
+        new[child], cleared_rows = _clear(current, column, gone, "__gone_key")
+        counts.append(_count(child, cleared_rows, "cleared"))
+    report = reduce(DataFrame.unionByName, [c.select("table_name", F.col(c.columns[1]).alias("n"), F.lit(c.columns[1]).alias("kind")) for c in counts])
+    report = report.groupBy("table_name").agg(
+        F.sum(F.when(F.col("kind") == "removed", F.col("n")).otherwise(0)).cast("bigint").alias("removed"),
+        F.sum(F.when(F.col("kind") == "cleared", F.col("n")).otherwise(0)).cast("bigint").alias("cleared"),
+    )
+    return t.replace(**new), report
+
+
 def cascade_delete_photographers(t: Tables, keys: DataFrame) -> tuple[Tables, DataFrame]:
-    """Delete photographers and follow the foreign keys.
+    """Delete photographers and follow the foreign keys (see `cascade_delete`).
 
     Packages and enrolments cascade; purchases of removed packages, delivered
     and portfolio photos of removed photographers get a NULL reference.
-    Report: table_name, removed, cleared.
+    Every table a photographer delete can touch gets a report row.
     """
-    gone = keys.select("photographer_id").distinct()
-    people = t.photographer.join(gone, "photographer_id", "left_anti")
-    gone_packages = t.photo_package.join(gone, "photographer_id", "left_semi").select("package_id")
-    packages = t.photo_package.join(gone, "photographer_id", "left_anti")
-    enrollment = t.enrollment.join(gone, "photographer_id", "left_anti")
-    purchases, cleared_purchases = _clear(t.purchase, "package_id", gone_packages, "package_id")
-    photos, cleared_photos = _clear(t.delivered_photo, "photographer_id", gone, "photographer_id")
-    portfolio, cleared_portfolio = _clear(t.portfolio_photo, "photographer_id", gone, "photographer_id")
-
-    def removed(name: str, before: DataFrame) -> DataFrame:
-        rows = before.join(gone, "photographer_id", "left_semi")
-        return rows.agg(F.count(F.lit(1)).alias("removed")).select(
-            F.lit(name).alias("table_name"), "removed", F.lit(0).cast("bigint").alias("cleared")
-        )
-
-    def cleared(name: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(F.count(F.lit(1)).alias("cleared")).select(
-            F.lit(name).alias("table_name"), F.lit(0).cast("bigint").alias("removed"), "cleared"
-        )
-
-    report = (
-        removed("photographer", t.photographer)
-        .unionByName(removed("photo_package", t.photo_package))
-        .unionByName(removed("enrollment", t.enrollment))
-        .unionByName(cleared("purchase", cleared_purchases))
-        .unionByName(cleared("delivered_photo", cleared_photos))
-        .unionByName(cleared("portfolio_photo", cleared_portfolio))
-    )
-    tables = t.replace(
-        photographer=people,
-        photo_package=packages,
-        enrollment=enrollment,
-        purchase=purchases,
-        delivered_photo=photos,
-        portfolio_photo=portfolio,
-    )
-    return tables, report
+    tables, report = cascade_delete(t, "photographer", keys)
+    touched = ["photographer", "photo_package", "enrollment", "purchase", "delivered_photo", "portfolio_photo"]
+    names = t.photographer.sparkSession.createDataFrame([(n,) for n in touched], "table_name string")
+    full = names.join(report, "table_name", "left").select(
+        "table_name",
+        F.coalesce("removed", F.lit(0).cast("bigint")).alias("removed"),
+        F.coalesce("cleared", F.lit(0).cast("bigint")).alias("cleared"),
+    )
+    return tables, full
 
 
 # ---------------------------------------------------------------- purchases

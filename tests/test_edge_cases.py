@@ -233,3 +233,13 @@ def test_positions_do_not_depend_on_partitioning(spark, parts):
         members = sorted((r for r in hot if r[0] == g), key=lambda r: (-r[1], r[2]))
         expected.update({r[2]: i + 1 for i, r in enumerate(members)})
     assert by_key(got, "id", "position") == expected
+
+
+def test_cascade_from_an_event_and_a_client(spark, t):
+    tables, report = changes.cascade_delete(t, "sport_event", spark.createDataFrame([(1,)], "event_id long"))
+    got = {r.table_name: (r.removed, r.cleared) for r in report.collect()}
+    assert got == {"sport_event": (1, 0), "enrollment": (2, 0), "purchase": (0, 4)}
+    assert tables.enrollment.count() == 1 and tables.purchase.where(F.col("event_id") == 1).count() == 0
+    tables, report = changes.cascade_delete(t, "client", spark.createDataFrame([(2,)], "client_id long"))
+    assert {r.table_name: (r.removed, r.cleared) for r in report.collect()} == {"client": (1, 0), "purchase": (0, 3)}
+    assert sorted(r.purchase_id for r in tables.purchase.where(F.col("client_id").isNull()).collect()) == [3, 5, 6]
