@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.catalog import restrict
+from podium.operators.positions import with_position
 from podium.operators.views import sales
 from podium.sources.schemas import MONEY_SUM
 from podium.sources.tables import Tables
@@ -282,3 +283,65 @@ def client_spend(t: Tables) -> DataFrame:
         "first_purchase",
         "last_purchase",
     )
+
+
+def delivery_turnaround(t: Tables) -> DataFrame:
+    """How fast each photographer delivers after an event ends.
+
+    For every sale with a dated delivered photo and an event with an end
+    date, the turnaround is the days from the event's end to the sale's first
+    photo.  Per package owner: delivered_sales, avg_days, max_days.  Photos
+    are reduced to their first date per purchase before the join.
+    """
+    first = (
+        t.delivered_photo.where(F.col("purchase_id").isNotNull() & F.col("photo_date").isNotNull())
+        .groupBy("purchase_id")
+        .agg(F.min("photo_date").alias("first_photo"))
+    )
+    ends = t.sport_event.where(F.col("end_date").isNotNull()).select("event_id", "end_date")
+    days = (
+        sales(t)
+        .select("purchase_id", "photographer_id", "event_id")
+        .join(first, "purchase_id", "inner")
+        .join(ends, "event_id", "inner")
+        .select("photographer_id", F.datediff("first_photo", "end_date").alias("days"))
+    )
+    return days.groupBy("photographer_id").agg(
+        F.count(F.lit(1)).alias("delivered_sales"),
+        F.avg("days").alias("avg_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
+def top_packages(t: Tables, k: int = 3) -> DataFrame:
+    """Each photographer's k best-selling packages (the limit is the report).
+
+    Sales are counted per package first; packages are then ranked within
+    their owner by sales, revenue (NULL last) and package id, with the
+    skew-safe positions so an owner of many packages is not one task.
+    """
+    per_package = sales(t).groupBy("package_id", "photographer_id", "package_name").agg(
+        F.count(F.lit(1)).alias("sales"), _money_sum("price").alias("revenue")
+    )
+    order = [F.col("sales").desc(), F.col("revenue").desc_nulls_last(), F.col("package_id").asc()]
+    ranked = with_position(per_package, ["photographer_id"], order, name="rank")
+    return ranked.where(F.col("rank") <= k).select(
+        "photographer_id", "package_id", F.col("package_name").alias("name"), "sales", "revenue", "rank"
+    )
+
+
+def repeat_clients(t: Tables) -> DataFrame:
+    """Clients who came back: per photographer, distinct clients and those
+    who bought at two or more distinct events."""
+    per_client = (
+        sales(t)
+        .where(F.col("client_id").isNotNull())
+        .groupBy("photographer_id", "client_id")
+        .agg(F.count_distinct("event_id").alias("events"))
+    )
+    figures = per_client.groupBy("photographer_id").agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.count(F.when(F.col("events") >= 2, F.lit(1))).alias("repeat_clients"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return _fill(t.photographer.select("photographer_id"), figures, "photographer_id", {"clients": zero, "repeat_clients": zero})

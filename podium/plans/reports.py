@@ -237,3 +237,18 @@ def duplicate_purchases(spark: SparkSession, location: str) -> DataFrame:
 def photo_manifest(spark: SparkSession, location: str) -> DataFrame:
     """One metadata row per uploaded file of the upload log."""
     return manifest_rows(load_tables(spark, location).photo_upload)
+
+
+def delivery_turnaround(spark: SparkSession, location: str) -> DataFrame:
+    """Days from an event's end to each sale's first delivered photo, per photographer."""
+    return metrics.delivery_turnaround(load_tables(spark, location))
+
+
+def top_packages(spark: SparkSession, location: str, k: int = 3) -> DataFrame:
+    """Each photographer's best-selling packages."""
+    return metrics.top_packages(load_tables(spark, location), k)
+
+
+def repeat_clients(spark: SparkSession, location: str) -> DataFrame:
+    """Per photographer, clients who bought at two or more events."""
+    return metrics.repeat_clients(load_tables(spark, location))
