@@ -82,5 +82,9 @@ def upload_path(c: str | Column) -> Column:
 IMAGE_SUFFIXES = (".jpg", ".jpeg", ".png", ".gif", ".webp")
 
 
+_IMAGE_ENDING = r"\.(" + "|".join(s.lstrip(".") for s in IMAGE_SUFFIXES) + r")$"
+
+
 def is_image_path(c: str | Column) -> Column:
-    return F.lower(col_of(c)).rlike(r"\.(jpg|jpeg|png|gif|webp)$")
+    """The path ends, ignoring case, in one of `IMAGE_SUFFIXES`."""
+    return F.lower(col_of(c)).rlike(_IMAGE_ENDING)

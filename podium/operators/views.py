@@ -32,6 +32,20 @@ def sales(t: Tables) -> DataFrame:
     return t.purchase.join(package, "package_id", "inner")
 
 
+def packages_with_owner(t: Tables) -> DataFrame:
+    """Packages whose owner exists, with the owner's full name.
+
+    Both sides are dimensions, so joining them first lets a purchase report
+    shuffle the purchase table once, on package_id, instead of once per
+    dimension.
+    """
+    package = t.photo_package.select("package_id", "photographer_id", F.col("name").alias("package_name"))
+    owner = t.photographer.select(
+        "photographer_id", full_name("first_name", "last_name").alias("photographer_name")
+    )
+    return package.join(owner, "photographer_id", "inner")
+
+
 def photographer_events(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Each enrolment with its event's full row; enrolments in unknown events drop."""
     enrol = restrict(t.enrollment, ids, "photographer_id")
@@ -70,8 +84,10 @@ def open_events_for_photographers(t: Tables, as_of, ids: DataFrame | None = None
     broadcast nested loop only when its size estimate of one side is small.
     """
     people = restrict(t.photographer.select("photographer_id"), ids, "photographer_id")
-    pairs = people.crossJoin(open_events(t, as_of))
-    enrolled = t.enrollment.select("photographer_id", "event_id")
+    events = open_events(t, as_of)
+    pairs = people.crossJoin(events)
+    # Only enrolments in open events can remove a pair.
+    enrolled = t.enrollment.select("photographer_id", "event_id").join(events.select("event_id"), "event_id", "left_semi")
     return pairs.join(enrolled, ["photographer_id", "event_id"], "left_anti").select(
         "photographer_id", *EVENT_COLUMNS
     )
@@ -95,9 +111,13 @@ def open_events_for_clients(t: Tables, as_of, ids: DataFrame | None = None, null
     clients = restrict(t.client.select("client_id"), ids, "client_id")
     if null_aware:
         clients = clients.join(clients_with_null_event(t).select("client_id"), "client_id", "left_anti")
-    pairs = clients.crossJoin(open_events(t, as_of))
-    bought = t.purchase.where(F.col("client_id").isNotNull() & F.col("event_id").isNotNull()).select(
-        "client_id", "event_id"
+    events = open_events(t, as_of)
+    pairs = clients.crossJoin(events)
+    # Only purchases for open events can remove a pair.
+    bought = (
+        t.purchase.where(F.col("client_id").isNotNull() & F.col("event_id").isNotNull())
+        .select("client_id", "event_id")
+        .join(events.select("event_id"), "event_id", "left_semi")
     )
     return pairs.join(bought, ["client_id", "event_id"], "left_anti").select("client_id", *EVENT_COLUMNS)
 
@@ -112,15 +132,10 @@ def purchase_history(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     event = t.sport_event.select(
         "event_id", F.col("name").alias("event_name"), "venue", F.col("sport_id").alias("event_sport_id")
     )
-    package = t.photo_package.select("package_id", "photographer_id", F.col("name").alias("package_name"))
-    owner = t.photographer.select(
-        "photographer_id", full_name("first_name", "last_name").alias("photographer_name")
-    )
     sport = t.sport.select(F.col("sport_id").alias("event_sport_id"), F.col("name").alias("sport_name"))
     rows = (
         bought.join(event, "event_id", "inner")
-        .join(package, "package_id", "inner")
-        .join(owner, "photographer_id", "inner")
+        .join(packages_with_owner(t), "package_id", "inner")
         .join(sport, "event_sport_id", "left")
     )
     return rows.select(
@@ -144,15 +159,11 @@ def delivery_worklist(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     pairs.  Positions: delivered NULL, then false, then true; oldest date first
     (NULL first); then purchase id.
     """
-    package = t.photo_package.select("package_id", "photographer_id", F.col("name").alias("package_name"))
-    owner = t.photographer.select(
-        "photographer_id", full_name("first_name", "last_name").alias("photographer_name")
-    )
     client = t.client.select("client_id", "first_name", "last_name", "email")
+    enrolled = t.enrollment.select("event_id", "photographer_id")
     rows = (
-        t.purchase.join(package, "package_id", "inner")
-        .join(t.enrollment, ["event_id", "photographer_id"], "left_semi")
-        .join(owner, "photographer_id", "inner")
+        t.purchase.join(packages_with_owner(t), "package_id", "inner")
+        .join(enrolled, ["event_id", "photographer_id"], "left_semi")
         .join(client, "client_id", "inner")
     )
     if ids is not None:

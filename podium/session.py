@@ -7,13 +7,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution (runtime re-planning,
-# partition coalescing, skewed-join splitting), UTC dates, and no web UI.
+# partition coalescing, skewed-join splitting), UTC dates, no web UI, and
+# removal of checkpoint files once nothing on the driver refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
