@@ -5,7 +5,9 @@ stateful `dropDuplicates`; that state lives in the query's checkpoint, so a
 record delivered again, also after a stop and restart, is seen once.  No
 watermark is set: late `submitted_at` values are processed, never dropped.
 
-Each micro-batch runs the batch job's operators in `foreachBatch` and writes
+Each micro-batch is checkpointed once (so its several writes read one copy
+instead of re-running the de-duplication), runs the batch job's operators in
+`foreachBatch`, and writes
 its output into `<out>/<table>/batch_id=<n>` with overwrite, so a micro-batch
 that Spark replays after a failure rewrites the same folder instead of adding
 a second copy.  Where a record's result depends on records that may arrive
@@ -26,7 +28,7 @@ from podium.functions.text import account_key
 from podium.operators import changes
 from podium.operators.positions import assign_ids, max_id
 from podium.plans.reports import REPORT_DATE
-from podium.session import work_dir
+from podium.session import stable, work_dir
 from podium.sources import schemas
 from podium.sources.tables import Tables, load_tables, typed
 
@@ -122,6 +124,7 @@ def streaming_purchase_ingest(
     t = load_tables(spark, location)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = stable(batch)
         earlier = read_batches(spark, out, "purchase", schemas.PURCHASE, before=batch_id).drop(BATCH)
         seen = Tables(t.base, {"purchase": t.base("purchase").unionByName(earlier)})
         tables, outcomes = changes.ingest_purchase_requests(seen, batch, as_of)
@@ -166,6 +169,7 @@ def streaming_registration_ingest(
     t = load_tables(spark, location)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = stable(batch)
         write_batch(batch, out, "forms", batch_id)
         forms = read_batches(spark, out, "forms", _FORM).where(F.col(BATCH) <= batch_id)
         touched = batch.where(F.col("email").isNotNull()).select(account_key("email").alias("__k")).distinct()
@@ -249,6 +253,7 @@ def streaming_upload_ingest(
     t = load_tables(spark, location)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = stable(batch)
         write_batch(batch, out, "files", batch_id)
         touched = batch.select("upload_id").distinct()
         files = (

@@ -243,3 +243,22 @@ def test_cascade_from_an_event_and_a_client(spark, t):
     tables, report = changes.cascade_delete(t, "client", spark.createDataFrame([(2,)], "client_id long"))
     assert {r.table_name: (r.removed, r.cleared) for r in report.collect()} == {"client": (1, 0), "purchase": (0, 3)}
     assert sorted(r.purchase_id for r in tables.purchase.where(F.col("client_id").isNull()).collect()) == [3, 5, 6]
+
+
+def test_a_hot_group_is_numbered_by_several_tasks(spark):
+    # One group holds a third of all rows.
+    rows = [(0 if i % 3 == 0 else i, i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g long, id long")
+    # Adaptive execution would merge these tiny partitions into one; keep
+    # them apart so the split of the hot group can be seen.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        numbered = positions.with_position(df, ["g"], [F.col("id").asc()], partitions=8)
+        spread = numbered.where("g = 0").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set(key, before)
+    assert spread > 1
+    hot = sorted((r.id, r.position) for r in numbered.where("g = 0").collect())
+    assert [p for _, p in hot] == list(range(1, 2001))
