@@ -1,8 +1,9 @@
 """Data-quality checks over the stored tables.
 
-The constraint report scans each table once: every not-null and length check
-of a table is one conditional count in a single aggregation, keys and unique
-values are grouped counts, and foreign keys are anti joins.
+The constraint report reads each table in as few passes as possible: its
+key, not-null and length checks share one grouped aggregation; each table's
+foreign keys share one pass that joins the table to every parent's distinct
+keys; collated uniqueness is one more grouped count.
 """
 
 from __future__ import annotations
@@ -82,38 +83,31 @@ def _rows(table: str, counts: DataFrame) -> DataFrame:
     )
 
 
-def _column_checks(t: Tables, table: str) -> DataFrame | None:
-    """not_null and length counts for one table in a single aggregation."""
-    checks: list[Column] = []
-    for c in NOT_NULL.get(table, []):
-        checks.append(F.count(F.when(F.col(c).isNull(), 1)).alias(f"not_null|{c}"))
-    for c, limit in MAX_LENGTHS.get(table, {}).items():
-        checks.append(F.count(F.when(F.char_length(c) > limit, 1)).alias(f"length|{c}"))
-    if not checks:
-        return None
-    return _rows(table, t[table].agg(*checks))
+def _row_checks(t: Tables, table: str) -> DataFrame:
+    """Primary key, not-null and length counts of one table in one grouped pass.
 
-
-def _primary_key(t: Tables, table: str) -> DataFrame:
-    """Rows whose key is NULL or shared with another row."""
+    Rows are grouped by key with their not-null and length failures summed
+    per key (a partial aggregate before the shuffle); a second, global
+    aggregate then counts rows whose key is NULL or shared, and adds up the
+    per-key failures.
+    """
     keys = PRIMARY_KEYS[table]
-    df = t[table]
-    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    nulls = df.where(null_key).agg(F.count(F.lit(1)).alias("n"))
-    repeated = (
-        df.where(~null_key)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    checks: dict[str, Column] = {}
+    for c in NOT_NULL.get(table, []):
+        checks[f"not_null|{c}"] = F.col(c).isNull()
+    for c, limit in MAX_LENGTHS.get(table, {}).items():
+        checks[f"length|{c}"] = F.char_length(c) > limit
+    per_key = t[table].groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()],
     )
-    total = nulls.unionByName(repeated).agg(F.sum("n").alias("violations"))
-    return total.select(
-        F.lit(table).alias("table_name"),
-        F.lit("primary_key").alias("rule"),
-        F.lit(",".join(keys)).alias("column_name"),
-        F.col("violations").cast("bigint").alias("violations"),
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    violating = F.when(null_key | (F.col("__n") > 1), F.col("__n")).otherwise(0)
+    totals = per_key.agg(
+        F.coalesce(F.sum(violating), F.lit(0)).alias(f"primary_key|{','.join(keys)}"),
+        *[F.coalesce(F.sum(F.col(f"`{name}`")), F.lit(0)).alias(name) for name in checks],
     )
+    return _rows(table, totals)
 
 
 def _unique(t: Tables, table: str, column: str) -> DataFrame:
@@ -131,24 +125,31 @@ def _unique(t: Tables, table: str, column: str) -> DataFrame:
     )
 
 
-def _foreign_key(t: Tables, child: str, column: str, parent: str, key: str) -> DataFrame:
-    """Non-NULL references with no parent row."""
-    parents = t[parent].select(F.col(key).alias(column))
-    orphans = t[child].where(F.col(column).isNotNull()).join(parents, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(child).alias("table_name"),
-        F.lit("foreign_key").alias("rule"),
-        F.lit(column).alias("column_name"),
-        "violations",
+def _foreign_keys(t: Tables, child: str) -> DataFrame:
+    """Non-NULL references without a parent row, for every foreign key of one table.
+
+    The child is read once and joined to each parent's distinct keys in turn.
+    """
+    fks = [(column, parent, key) for c, column, parent, key in FOREIGN_KEYS if c == child]
+    rows = t[child].select(*[column for column, _, _ in fks])
+    for i, (column, parent, key) in enumerate(fks):
+        parents = t[parent].select(F.col(key).alias(column)).distinct().withColumn(f"__found{i}", F.lit(True))
+        rows = rows.join(parents, column, "left")
+    counts = rows.agg(
+        *[
+            F.count(F.when(F.col(column).isNotNull() & F.col(f"__found{i}").isNull(), 1)).alias(f"foreign_key|{column}")
+            for i, (column, _, _) in enumerate(fks)
+        ]
     )
+    return _rows(child, counts)
 
 
 def constraint_report(t: Tables) -> DataFrame:
     """One row per declared check with its violation count (0 included)."""
-    parts: list[DataFrame] = [_primary_key(t, table) for table in PRIMARY_KEYS]
-    parts += [p for p in (_column_checks(t, table) for table in PRIMARY_KEYS) if p is not None]
+    parts: list[DataFrame] = [_row_checks(t, table) for table in PRIMARY_KEYS]
     parts += [_unique(t, table, c) for table, cols in UNIQUE.items() for c in cols]
-    parts += [_foreign_key(t, *fk) for fk in FOREIGN_KEYS]
+    children = sorted({child for child, _, _, _ in FOREIGN_KEYS})
+    parts += [_foreign_keys(t, child) for child in children]
     return reduce(DataFrame.unionByName, parts).select(*_REPORT_COLUMNS)
 
 
