@@ -603,46 +603,52 @@ def judge_uploads(t: Tables, manifest: DataFrame) -> DataFrame:
     return rows.select("upload_id", "target", "files", status.alias("status"))
 
 
-def apply_uploads(t: Tables, manifest: DataFrame, outcomes: DataFrame) -> Tables:
-    """Write the files of accepted uploads to their tables.
+def deliver_photos(t: Tables, files: DataFrame) -> Tables:
+    """Append accepted delivery files as delivered photos and mark their purchases delivered.
 
-    Deliveries append delivered photos and mark their purchase delivered;
-    portfolio uploads append portfolio photos; for each photographer the
-    smallest-seq file of the latest accepted profile upload replaces the
-    profile photo.  New photo ids continue each table's ids in seq order.
+    `files` are manifest rows (seq, photo_date, path, purchase_id,
+    photographer_id).  New photo ids continue the table's ids in seq order.
+    Whether the uploader owns the purchase's package is not checked.
     """
-    accepted = outcomes.where(F.col("status") == OK).select("upload_id", "target")
-    files = manifest.join(accepted, "upload_id", "inner")
-
-    # Delivered and portfolio photos are numbered in one pass, each target
-    # continuing its own table's ids in seq order.
-    base = F.when(F.col("target") == "delivery", max_id(t.delivered_photo, "photo_id")).otherwise(
-        max_id(t.portfolio_photo, "photo_id")
-    )
-    numbered = assign_ids(
-        files.where(F.col("target") != "profile"), [F.col("seq").asc()], base, "photo_id", by=["target"]
-    )
-    new_photos = numbered.where(F.col("target") == "delivery")
-    new_portfolio = numbered.where(F.col("target") == "portfolio")
-    delivered_ids = new_photos.select("purchase_id").distinct().withColumn("__now", F.lit(True))
-    purchase = t.purchase.join(delivered_ids, "purchase_id", "left").withColumn(
+    photos = assign_ids(files, [F.col("seq").asc()], max_id(t.delivered_photo, "photo_id"), "photo_id")
+    delivered = files.select("purchase_id").distinct().withColumn("__now", F.lit(True))
+    purchase = t.purchase.join(delivered, "purchase_id", "left").withColumn(
         "delivered", F.when(_present("__now"), F.lit(True)).otherwise(F.col("delivered"))
     )
+    return t.append(delivered_photo=photos).replace(purchase=typed(purchase, "purchase"))
+
+
+def add_portfolio_photos(t: Tables, files: DataFrame) -> Tables:
+    """Append one portfolio photo per accepted file, ids continuing in seq order."""
+    photos = assign_ids(files, [F.col("seq").asc()], max_id(t.portfolio_photo, "photo_id"), "photo_id")
+    return t.append(portfolio_photo=photos)
+
 
-    profile_files = files.where(F.col("target") == "profile")
-    latest = profile_files.groupBy("photographer_id").agg(F.max("upload_id").alias("upload_id"))
+def replace_profile_photos(t: Tables, files: DataFrame) -> Tables:
+    """Upsert one profile photo per photographer.
+
+    The photographer's latest upload (largest upload_id) wins, and its
+    smallest-seq file becomes the profile photo; other photographers' rows
+    stay as stored.
+    """
+    latest = files.groupBy("photographer_id").agg(F.max("upload_id").alias("upload_id"))
     chosen = (
-        profile_files.join(latest, ["photographer_id", "upload_id"], "left_semi")
+        files.join(latest, ["photographer_id", "upload_id"], "left_semi")
         .groupBy("photographer_id")
         .agg(F.min_by(F.struct("photo_date", "path"), F.col("seq")).alias("__f"))
         .select("photographer_id", "__f.photo_date", "__f.path")
     )
-    profile = t.profile_photo.join(chosen.select("photographer_id"), "photographer_id", "left_anti").unionByName(
-        typed(chosen, "profile_photo")
-    )
-    return t.append(delivered_photo=new_photos, portfolio_photo=new_portfolio).replace(
-        purchase=typed(purchase, "purchase"), profile_photo=profile
-    )
+    kept = t.profile_photo.join(chosen.select("photographer_id"), "photographer_id", "left_anti")
+    return t.replace(profile_photo=kept.unionByName(typed(chosen, "profile_photo")))
+
+
+def apply_uploads(t: Tables, manifest: DataFrame, outcomes: DataFrame) -> Tables:
+    """Write the files of accepted uploads to the table of their target."""
+    accepted = outcomes.where(F.col("status") == OK).select("upload_id", "target")
+    files = manifest.join(accepted, "upload_id", "inner")
+    t = deliver_photos(t, files.where(F.col("target") == "delivery"))
+    t = add_portfolio_photos(t, files.where(F.col("target") == "portfolio"))
+    return replace_profile_photos(t, files.where(F.col("target") == "profile"))
 
 
 def ingest_photo_uploads(t: Tables, uploads: DataFrame) -> tuple[Tables, DataFrame]:

@@ -96,3 +96,20 @@ def assign_ids(
 def max_id(table: DataFrame, key: str) -> Column:
     """Largest value of `key`, 0 for an empty table, as a lazy scalar subquery."""
     return table.select(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
+
+
+def append_rows(
+    table: DataFrame,
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column] | None = None,
+    last_id: int | None = None,
+) -> DataFrame:
+    """`rows` with generated `key` values, ready to be appended to `table`.
+
+    Ids continue after `last_id` when given (a sequence kept elsewhere, so an
+    id freed by a delete is never reused), else after the table's largest id,
+    in `order` (by default the `seq` column).
+    """
+    base = F.lit(last_id).cast("bigint") if last_id is not None else max_id(table, key)
+    return assign_ids(rows, list(order) if order else [F.col("seq").asc()], base, key)

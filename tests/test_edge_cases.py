@@ -262,3 +262,11 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark):
     assert spread > 1
     hot = sorted((r.id, r.position) for r in numbered.where("g = 0").collect())
     assert [p for _, p in hot] == list(range(1, 2001))
+
+
+def test_append_rows_continues_ids(spark, t):
+    rows = spark.createDataFrame([(20, "x"), (10, "y")], "seq long, name string")
+    got = {r.name: r.client_id for r in positions.append_rows(t.client, rows, "client_id").collect()}
+    assert got == {"y": 5, "x": 6}
+    got = {r.name: r.client_id for r in positions.append_rows(t.client, rows, "client_id", last_id=100).collect()}
+    assert got == {"y": 101, "x": 102}
