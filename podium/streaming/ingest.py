@@ -13,7 +13,9 @@ that Spark replays after a failure rewrites the same folder instead of adding
 a second copy.  Where a record's result depends on records that may arrive
 later (an email claimed by a smaller seq, the files of one upload), a batch
 recomputes only the emails or uploads it touched, from every record seen so
-far, and writes their current result; the newest batch's row wins.
+far, and writes their current result; the newest batch's row wins.  Those
+records are kept in hash-bucket folders of their key, and a micro-batch
+reads back only the buckets it touched.
 """
 
 from __future__ import annotations
@@ -33,6 +35,12 @@ from podium.sources import schemas
 from podium.sources.tables import Tables, load_tables, typed
 
 BATCH = "batch_id"
+BUCKET = "bucket"
+
+# Hash buckets of the records a stream keeps (forms by email, files by
+# upload).  A micro-batch reads back only the buckets its own records fall
+# in, so the re-read grows with the touched keys' buckets, not the history.
+KEY_BUCKETS = 64
 
 
 # ---------------------------------------------------------------- plumbing
@@ -68,21 +76,49 @@ def log_stream(spark: SparkSession, location: str, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
-def write_batch(df: DataFrame, out: str, name: str, batch_id: int) -> None:
-    """Write one micro-batch's rows of `name`; a replay overwrites them."""
-    df.write.mode("overwrite").parquet(f"{out}/{name}/{BATCH}={batch_id}")
+def write_batch(df: DataFrame, out: str, name: str, batch_id: int, bucketed: bool = False) -> None:
+    """Write one micro-batch's rows of `name`; a replay overwrites them.
+
+    With `bucketed`, rows are laid out in `bucket=<k>` folders by their
+    `bucket` column.
+    """
+    writer = df.write.mode("overwrite")
+    if bucketed:
+        writer = writer.partitionBy(BUCKET)
+    writer.parquet(f"{out}/{name}/{BATCH}={batch_id}")
 
 
-def read_batches(spark: SparkSession, out: str, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """Rows of `name` written by earlier micro-batches (all when `before` is None)."""
-    full = StructType([*schema.fields, StructField(BATCH, LongType(), False)])
+def read_batches(
+    spark: SparkSession,
+    out: str,
+    name: str,
+    schema: StructType,
+    before: int | None = None,
+    buckets: list[int] | None = None,
+) -> DataFrame:
+    """Rows of `name` written by earlier micro-batches (all when `before` is None).
+
+    `buckets` reads only those bucket folders of a bucketed table; the
+    filter on the partition column prunes the other folders unread.
+    """
+    fields = [*schema.fields, StructField(BATCH, LongType(), False)]
+    if buckets is not None:
+        fields.append(StructField(BUCKET, LongType(), False))
+    full = StructType(fields)
     path = f"{out}/{name}"
     if not _exists(spark, path):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).option("basePath", path).parquet(path)
+    if buckets is not None:
+        df = df.where(F.col(BUCKET).isin(buckets) if buckets else F.lit(False))
     return df if before is None else df.where(F.col(BATCH) < before)
 
 
+def _touched_buckets(bucketed: DataFrame) -> list[int]:
+    """Bucket numbers present in a micro-batch: at most KEY_BUCKETS values."""
+    return [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
+
+
 def latest(rows: DataFrame, key: str) -> DataFrame:
     """Per key, the row written by the newest micro-batch (one row per key)."""
     newest = rows.groupBy(key).agg(F.max(BATCH).alias("__newest"))
@@ -169,12 +205,22 @@ def streaming_registration_ingest(
     t = load_tables(spark, location)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = stable(batch)
-        write_batch(batch, out, "forms", batch_id)
-        forms = read_batches(spark, out, "forms", _FORM).where(F.col(BATCH) <= batch_id)
+        # Hash partitioning on the collated email is collation-aware (plain
+        # hash() of the string is not), so the partition id is the bucket.
+        batch = stable(
+            batch.repartition(KEY_BUCKETS, account_key("email")).withColumn(
+                BUCKET, F.spark_partition_id().cast("bigint")
+            )
+        )
+        write_batch(batch, out, "forms", batch_id, bucketed=True)
+        forms = read_batches(spark, out, "forms", _FORM, buckets=_touched_buckets(batch)).where(F.col(BATCH) <= batch_id)
         touched = batch.where(F.col("email").isNotNull()).select(account_key("email").alias("__k")).distinct()
         in_touched = forms.join(touched, account_key("email") == F.col("__k"), "left_semi")
-        affected = in_touched.unionByName(forms.where(F.col(BATCH) == batch_id)).drop(BATCH).dropDuplicates(["seq"])
+        affected = (
+            in_touched.unionByName(forms.where(F.col(BATCH) == batch_id))
+            .drop(BATCH, BUCKET)
+            .dropDuplicates(["seq"])
+        )
         judged = changes.judge_registrations(t, affected)
 
         before = read_batches(spark, out, "outcomes", _REG_OUTCOME, before=batch_id)
@@ -253,14 +299,14 @@ def streaming_upload_ingest(
     t = load_tables(spark, location)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = stable(batch)
-        write_batch(batch, out, "files", batch_id)
+        batch = stable(batch.withColumn(BUCKET, F.pmod(F.col("upload_id"), F.lit(KEY_BUCKETS)).cast("bigint")))
+        write_batch(batch, out, "files", batch_id, bucketed=True)
         touched = batch.select("upload_id").distinct()
         files = (
-            read_batches(spark, out, "files", schemas.PHOTO_UPLOAD)
+            read_batches(spark, out, "files", schemas.PHOTO_UPLOAD, buckets=_touched_buckets(batch))
             .where(F.col(BATCH) <= batch_id)
             .join(touched, "upload_id", "left_semi")
-            .drop(BATCH)
+            .drop(BATCH, BUCKET)
         )
         manifest = changes.photo_manifest(files)
         outcomes = changes.judge_uploads(t, manifest)

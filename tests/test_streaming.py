@@ -111,3 +111,14 @@ def test_upload_stream_matches_batch(spark, request, tmp_path, store_name):
         assert rows_of(tuple(r) for r in stream_tables[table].collect()) == rows_of(
             tuple(r) for r in batch_tables[table].collect()
         )
+
+
+def test_equal_emails_share_a_bucket(spark):
+    # Made-up addresses for the test: equal when case, accents and trailing spaces are ignored.
+    from podium.functions.text import account_key
+
+    emails = ["Ána@x.test", "ana@x.test ", "ANA@X.TEST", "ñandú@y", "NANDU@Y", " ana@x.test"]
+    df = spark.createDataFrame([(e,) for e in emails * 4], "email string")
+    parts = df.repartition(ingest.KEY_BUCKETS, account_key("email")).withColumn("p", F.spark_partition_id())
+    per_key = parts.groupBy(account_key("email")).agg(F.countDistinct("p").alias("n")).collect()
+    assert len(per_key) == 3 and all(r.n == 1 for r in per_key)
