@@ -71,3 +71,22 @@ def test_report_matches_reference(spark, request, store, name):
     result = getattr(reports, name)(spark, folder)
     problems = diff(result, folder, reference_sql(name, **JOBS[name]))
     assert not problems, problems
+
+
+@pytest.mark.parametrize("store", ["sf001", "odd"])
+@pytest.mark.parametrize(
+    "name, key, value",
+    [("approx_clients_served", "photographer_id", "clients_estimate"), ("approx_event_buyers", "event_id", "buyers_estimate")],
+)
+def test_estimates_stay_within_five_percent_of_exact(spark, request, store, name, key, value):
+    from tests.oracle import connect
+
+    folder = request.getfixturevalue(store)
+    got = {r[key]: r[value] for r in getattr(reports, name)(spark, folder).collect()}
+    exact = dict(connect(folder).execute(reference_sql(name)).fetchall())
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        if n == 0:
+            assert got[k] == 0
+        else:
+            assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
