@@ -35,7 +35,9 @@ def lookup(keys: DataFrame, table: DataFrame, key: str, columns: list[str]) -> D
     columns are all NULL still counts as found.
     """
     wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    stored = table.select(*columns).withColumn("__found", F.lit(True))
+    # Narrow the table to the wanted keys first; few keys are broadcast, so
+    # a large table is filtered in place rather than shuffled.
+    stored = table.select(*columns).join(wanted, key, "left_semi").withColumn("__found", F.lit(True))
     return wanted.join(stored, key, "left").select(
         *columns, F.coalesce(F.col("__found"), F.lit(False)).alias("found")
     )

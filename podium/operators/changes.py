@@ -52,10 +52,18 @@ PROFILE_KIND = "perfil"
 MAX_FILES_PER_UPLOAD = 50
 
 
-def _flag(df: DataFrame, key: str | list[str], name: str) -> DataFrame:
-    """Distinct keys of `df` tagged with a true `name` column, for left joins."""
+def _flag(df: DataFrame, key: str | list[str], name: str, among: DataFrame | None = None) -> DataFrame:
+    """Distinct keys of `df` tagged with a true `name` column, for left joins.
+
+    With `among`, only keys that `among` refers to are kept: the table is
+    semi-joined to the referenced keys first, which Spark broadcasts when
+    they are few, so a small batch never shuffles a large table.
+    """
     keys = [key] if isinstance(key, str) else key
-    return df.select(*keys).distinct().withColumn(name, F.lit(True))
+    found = df.select(*keys)
+    if among is not None:
+        found = found.join(among.select(*keys).distinct(), keys, "left_semi")
+    return found.distinct().withColumn(name, F.lit(True))
 
 
 def _present(name: str) -> Column:
@@ -237,7 +245,7 @@ def add_packages(t: Tables, rows: DataFrame) -> tuple[Tables, DataFrame]:
 
     Outcomes: seq, status, package_id.
     """
-    rows = rows.join(_flag(t.photographer, "photographer_id", "__owner"), "photographer_id", "left")
+    rows = rows.join(_flag(t.photographer, "photographer_id", "__owner", among=rows), "photographer_id", "left")
     status = (
         F.when(F.col("photographer_id").isNull(), MISSING_FIELD)
         .when(~_present("__owner"), CONSTRAINT)
@@ -525,7 +533,7 @@ def ingest_purchase_requests(t: Tables, requests: DataFrame, as_of) -> tuple[Tab
     rows = (
         req.join(owners, "package_id", "left")
         .join(enrolled, ["event_id", "__owner"], "left")
-        .join(_flag(t.client, "client_id", "__client"), "client_id", "left")
+        .join(_flag(t.client, "client_id", "__client", among=req), "client_id", "left")
     )
     status = (
         F.when(_absent_id("package_id") | _absent_id("client_id") | _absent_id("event_id"), MISSING_FIELD)
@@ -589,8 +597,8 @@ def judge_uploads(t: Tables, manifest: DataFrame) -> DataFrame:
     )
     rows = (
         per_upload.withColumn("target", target)
-        .join(_flag(t.photographer, "photographer_id", "__person"), "photographer_id", "left")
-        .join(_flag(t.purchase, "purchase_id", "__purchase"), "purchase_id", "left")
+        .join(_flag(t.photographer, "photographer_id", "__person", among=per_upload), "photographer_id", "left")
+        .join(_flag(t.purchase, "purchase_id", "__purchase", among=per_upload), "purchase_id", "left")
     )
     delivery = F.col("target") == "delivery"
     status = (
