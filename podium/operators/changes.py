@@ -72,11 +72,11 @@ def _present(name: str) -> Column:
 
 def _numbered(rows: DataFrame, status: Column, table: DataFrame, key: str, out: str) -> DataFrame:
     """Outcomes with ids for ok rows: the k-th ok row by seq gets max(key) + k."""
-    judged = rows.withColumn("status", status)
+    checked = rows.withColumn("status", status)
     ids = assign_ids(
-        judged.where(F.col("status") == OK).select("seq"), [F.col("seq").asc()], max_id(table, key), out
+        checked.where(F.col("status") == OK).select("seq"), [F.col("seq").asc()], max_id(table, key), out
     )
-    return stable(judged.join(ids, "seq", "left"))
+    return stable(checked.join(ids, "seq", "left"))
 
 
 def _first_claims(rows: DataFrame, eligible: Column) -> DataFrame:
@@ -87,7 +87,7 @@ def _first_claims(rows: DataFrame, eligible: Column) -> DataFrame:
 # ---------------------------------------------------------------- accounts
 
 
-def judge_registrations(t: Tables, forms: DataFrame) -> DataFrame:
+def validate_registrations(t: Tables, forms: DataFrame) -> DataFrame:
     """Status and target role of each sign-up form (no ids yet).
 
     Checks, first failure wins: names, email and role present (NULL or empty
@@ -95,7 +95,7 @@ def judge_registrations(t: Tables, forms: DataFrame) -> DataFrame:
     claimed by an accepted form of smaller seq; role exactly one of
     `FORM_ROLES`.  A form's status depends only on the forms sharing its
     email, so any set of forms that holds every form of its emails can be
-    judged on its own.  Adds `status` and `role_out` (NULL unless ok).
+    checked on its own.  Adds `status` and `role_out` (NULL unless ok).
     """
     forms = forms.withColumn("__key", account_key("email"))
     missing = is_missing("first_name") | is_missing("last_name") | is_missing("email") | is_missing("role")
@@ -114,8 +114,8 @@ def judge_registrations(t: Tables, forms: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     role = F.when(F.col("role") == "cliente", "client").otherwise("photographer")
-    judged = rows.withColumn("status", status).withColumn("role_out", F.when(F.col("status") == OK, role))
-    return judged.drop("__missing", "__taken", "__first")
+    checked = rows.withColumn("status", status).withColumn("role_out", F.when(F.col("status") == OK, role))
+    return checked.drop("__missing", "__taken", "__first")
 
 
 def account_rows(accepted: DataFrame) -> dict[str, DataFrame]:
@@ -131,22 +131,22 @@ def account_rows(accepted: DataFrame) -> dict[str, DataFrame]:
 
 
 def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
-    """Sign-up forms to new clients and photographers (see `judge_registrations`).
+    """Sign-up forms to new clients and photographers (see `validate_registrations`).
 
     The k-th accepted form of a role, in seq order, gets that table's largest
     id + k.  Outcomes: seq, status, role, account_id.
     """
-    judged = judge_registrations(t, forms)
+    checked = validate_registrations(t, forms)
     base = F.when(
         F.col("role_out") == "client", max_id(t.client, "client_id")
     ).otherwise(max_id(t.photographer, "photographer_id"))
     ids = assign_ids(
-        judged.where(F.col("status") == OK).select("seq", "role_out"), [F.col("seq").asc()], base, "account_id",
+        checked.where(F.col("status") == OK).select("seq", "role_out"), [F.col("seq").asc()], base, "account_id",
         by=["role_out"],
     )
-    judged = stable(judged.join(ids.select("seq", "account_id"), "seq", "left"))
-    outcomes = judged.select("seq", "status", F.col("role_out").alias("role"), "account_id")
-    tables = t.append(**account_rows(judged.where(F.col("status") == OK)))
+    checked = stable(checked.join(ids.select("seq", "account_id"), "seq", "left"))
+    outcomes = checked.select("seq", "status", F.col("role_out").alias("role"), "account_id")
+    tables = t.append(**account_rows(checked.where(F.col("status") == OK)))
     return tables, outcomes
 
 
@@ -173,12 +173,12 @@ def add_photographers(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
         .when(F.col("__taken") | (F.col("seq") != F.col("__first")), DUPLICATE)
         .otherwise(OK)
     )
-    judged = _numbered(rows, status, t.photographer, "photographer_id", "photographer_id")
-    accepted = judged.where(F.col("status") == OK).select(
+    checked = _numbered(rows, status, t.photographer, "photographer_id", "photographer_id")
+    accepted = checked.where(F.col("status") == OK).select(
         "photographer_id", "first_name", "last_name", "email", blank_to_null("phone").alias("phone")
     )
     tables = t.append(photographer=_new_photographers(accepted))
-    return tables, judged.select("seq", "status", "photographer_id")
+    return tables, checked.select("seq", "status", "photographer_id")
 
 
 # ---------------------------------------------------------------- events
@@ -195,11 +195,11 @@ def add_events(t: Tables, requests: DataFrame) -> tuple[Tables, DataFrame]:
     The numeric sport code is stored as given (0 included); date order is not
     checked.  Outcomes: seq, status, event_id, sport_id.
     """
-    judged = _numbered(requests, _event_status(), t.sport_event, "event_id", "event_id")
-    judged = judged.withColumn("sport_id", F.when(F.col("status") == OK, F.col("sport_id")))
-    accepted = judged.where(F.col("status") == OK)
+    checked = _numbered(requests, _event_status(), t.sport_event, "event_id", "event_id")
+    checked = checked.withColumn("sport_id", F.when(F.col("status") == OK, F.col("sport_id")))
+    accepted = checked.where(F.col("status") == OK)
     tables = t.append(sport_event=accepted)
-    return tables, judged.select("seq", "status", "event_id", F.col("sport_id").cast("tinyint"))
+    return tables, checked.select("seq", "status", "event_id", F.col("sport_id").cast("tinyint"))
 
 
 def add_event_requests(t: Tables, proposals: DataFrame) -> tuple[Tables, DataFrame]:
@@ -207,11 +207,11 @@ def add_event_requests(t: Tables, proposals: DataFrame) -> tuple[Tables, DataFra
 
     Outcomes: seq, status, request_id, sport_id (both NULL when rejected).
     """
-    judged = _numbered(proposals, _event_status(), t.event_request, "request_id", "request_id")
-    judged = judged.withColumn("sport_id", F.when(F.col("status") == OK, encode_sport("sport")))
-    accepted = judged.where(F.col("status") == OK)
+    checked = _numbered(proposals, _event_status(), t.event_request, "request_id", "request_id")
+    checked = checked.withColumn("sport_id", F.when(F.col("status") == OK, encode_sport("sport")))
+    accepted = checked.where(F.col("status") == OK)
     tables = t.append(event_request=accepted)
-    return tables, judged.select("seq", "status", "request_id", "sport_id")
+    return tables, checked.select("seq", "status", "request_id", "sport_id")
 
 
 def enroll_photographers(t: Tables, pairs: DataFrame) -> tuple[Tables, DataFrame]:
@@ -231,10 +231,10 @@ def enroll_photographers(t: Tables, pairs: DataFrame) -> tuple[Tables, DataFrame
         .when(_present("__enrolled"), DUPLICATE)
         .otherwise(OK)
     )
-    judged = rows.withColumn("status", status)
-    accepted = judged.where(F.col("status") == OK).select("event_id", "photographer_id")
+    checked = rows.withColumn("status", status)
+    accepted = checked.where(F.col("status") == OK).select("event_id", "photographer_id")
     tables = t.append(enrollment=accepted)
-    return tables, judged.select("event_id", "photographer_id", "status")
+    return tables, checked.select("event_id", "photographer_id", "status")
 
 
 # ---------------------------------------------------------------- packages
@@ -251,10 +251,10 @@ def add_packages(t: Tables, rows: DataFrame) -> tuple[Tables, DataFrame]:
         .when(~_present("__owner"), CONSTRAINT)
         .otherwise(OK)
     )
-    judged = _numbered(rows, status, t.photo_package, "package_id", "package_id")
-    accepted = judged.where(F.col("status") == OK)
+    checked = _numbered(rows, status, t.photo_package, "package_id", "package_id")
+    accepted = checked.where(F.col("status") == OK)
     tables = t.append(photo_package=accepted)
-    return tables, judged.select("seq", "status", "package_id")
+    return tables, checked.select("seq", "status", "package_id")
 
 
 _PACKAGE_FIELDS = ["name", "price", "coverage", "description"]
@@ -272,9 +272,9 @@ def update_packages(t: Tables, edits: DataFrame) -> tuple[Tables, DataFrame]:
     applies = F.col("__owner").isNotNull() & (
         F.col("photographer_id").isNull() | (F.col("photographer_id") == F.col("__owner"))
     )
-    judged = rows.withColumn("status", F.when(applies, OK).otherwise(NOT_FOUND))
+    checked = rows.withColumn("status", F.when(applies, OK).otherwise(NOT_FOUND))
     winners = (
-        judged.where(F.col("status") == OK)
+        checked.where(F.col("status") == OK)
         .groupBy("package_id")
         .agg(F.max_by(F.struct(*_PACKAGE_FIELDS), F.col("seq")).alias("__new"))
     )
@@ -285,7 +285,7 @@ def update_packages(t: Tables, edits: DataFrame) -> tuple[Tables, DataFrame]:
         "photographer_id",
         *[F.when(hit, F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c) for c in _PACKAGE_FIELDS],
     )
-    return t.replace(photo_package=updated), judged.select("seq", "package_id", "status")
+    return t.replace(photo_package=updated), checked.select("seq", "package_id", "status")
 
 
 # ---------------------------------------------------------------- photographers
@@ -341,9 +341,9 @@ def update_photographers(t: Tables, edits: DataFrame) -> tuple[Tables, DataFrame
         .when(_present("__clash"), DUPLICATE)
         .otherwise(OK)
     )
-    judged = rows.withColumn("status", status)
+    checked = rows.withColumn("status", status)
     winners = (
-        judged.where(F.col("status") == OK)
+        checked.where(F.col("status") == OK)
         .groupBy("photographer_id")
         .agg(F.max_by(F.struct(*PROFILE_FIELDS), F.col("seq")).alias("__new"))
     )
@@ -353,7 +353,7 @@ def update_photographers(t: Tables, edits: DataFrame) -> tuple[Tables, DataFrame
         "photographer_id",
         *[F.when(hit, F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c) for c in PROFILE_FIELDS],
     )
-    return t.replace(photographer=typed(updated, "photographer")), judged.select("seq", "photographer_id", "status")
+    return t.replace(photographer=typed(updated, "photographer")), checked.select("seq", "photographer_id", "status")
 
 
 # ---------------------------------------------------------------- deletes
@@ -541,12 +541,12 @@ def ingest_purchase_requests(t: Tables, requests: DataFrame, as_of) -> tuple[Tab
         .when(~_present("__client"), CONSTRAINT)
         .otherwise(OK)
     )
-    judged = _numbered(rows, status, t.purchase, "purchase_id", "purchase_id")
-    accepted = clean_details(judged.where(F.col("status") == OK)).withColumns(
+    checked = _numbered(rows, status, t.purchase, "purchase_id", "purchase_id")
+    accepted = clean_details(checked.where(F.col("status") == OK)).withColumns(
         {"purchase_date": F.lit(as_of).cast("date"), "delivered": F.lit(False)}
     )
     tables = t.append(purchase=accepted)
-    return tables, judged.select("seq", "status", "purchase_id")
+    return tables, checked.select("seq", "status", "purchase_id")
 
 
 # ---------------------------------------------------------------- photo uploads
@@ -578,7 +578,7 @@ def photo_manifest(uploads: DataFrame) -> DataFrame:
     )
 
 
-def judge_uploads(t: Tables, manifest: DataFrame) -> DataFrame:
+def validate_uploads(t: Tables, manifest: DataFrame) -> DataFrame:
     """One outcome per upload: upload_id, target, files, status.
 
     First failure wins: too_many_files; missing_field (no photographer, or a
@@ -662,5 +662,5 @@ def apply_uploads(t: Tables, manifest: DataFrame, outcomes: DataFrame) -> Tables
 def ingest_photo_uploads(t: Tables, uploads: DataFrame) -> tuple[Tables, DataFrame]:
     """Route uploaded files to delivered, portfolio or profile photos."""
     manifest = photo_manifest(uploads)
-    outcomes = judge_uploads(t, manifest)
+    outcomes = validate_uploads(t, manifest)
     return apply_uploads(t, manifest, outcomes), outcomes

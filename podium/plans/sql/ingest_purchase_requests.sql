@@ -1,5 +1,5 @@
 WITH r AS (SELECT DISTINCT ON (seq) * FROM purchase_request ORDER BY seq),
-judged AS (
+checked AS (
   SELECT r.seq,
          CASE WHEN r.package_id IS NULL OR r.package_id = 0 OR r.client_id IS NULL OR r.client_id = 0
                    OR r.event_id IS NULL OR r.event_id = 0 THEN 'missing_field'
@@ -13,4 +13,4 @@ judged AS (
 SELECT seq, status,
        CASE WHEN status = 'ok' THEN (SELECT coalesce(max(purchase_id), 0) FROM purchase)
             + row_number() OVER (PARTITION BY status = 'ok' ORDER BY seq) END AS purchase_id
-FROM judged
+FROM checked

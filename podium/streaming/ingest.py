@@ -196,7 +196,7 @@ def streaming_registration_ingest(
     """Stream sign-up forms into accounts, keeping email claims across micro-batches.
 
     A form of smaller seq that arrives late still claims its email: the
-    micro-batch re-judges every form of the emails it touched and rewrites
+    micro-batch re-validates every form of the emails it touched and rewrites
     their outcomes.  An account id, once given, is kept while its form stays
     accepted; new ids continue after the store's and earlier batches' ids.
     Returns the current outcome of every form seen.
@@ -221,13 +221,13 @@ def streaming_registration_ingest(
             .drop(BATCH, BUCKET)
             .dropDuplicates(["seq"])
         )
-        judged = changes.judge_registrations(t, affected)
+        checked = changes.validate_registrations(t, affected)
 
         before = read_batches(spark, out, "outcomes", _REG_OUTCOME, before=batch_id)
         prior = latest(before, "seq").select("seq", F.col("account_id").alias("__prior_id"))
-        judged = judged.join(prior, "seq", "left")
+        checked = checked.join(prior, "seq", "left")
         keep = (F.col("status") == changes.OK) & F.col("__prior_id").isNotNull()
-        fresh = judged.where((F.col("status") == changes.OK) & F.col("__prior_id").isNull())
+        fresh = checked.where((F.col("status") == changes.OK) & F.col("__prior_id").isNull())
         given = before.groupBy(F.col("role").alias("role_out")).agg(F.max("account_id").alias("__given"))
         static = F.when(
             F.col("role_out") == "client", max_id(t.client, "client_id")
@@ -236,12 +236,12 @@ def streaming_registration_ingest(
             "__base", F.greatest(static, F.coalesce("__given", F.lit(0)))
         )
         ids = assign_ids(fresh.select("seq", "role_out", "__base"), [F.col("seq").asc()], F.col("__base"), "account_id", by=["role_out"])
-        judged = judged.join(ids.select("seq", "account_id"), "seq", "left").withColumn(
+        checked = checked.join(ids.select("seq", "account_id"), "seq", "left").withColumn(
             "account_id", F.when(keep, F.col("__prior_id")).otherwise(F.col("account_id"))
         )
-        outcomes = judged.select("seq", "status", F.col("role_out").alias("role"), "account_id")
+        outcomes = checked.select("seq", "status", F.col("role_out").alias("role"), "account_id")
         write_batch(outcomes, out, "outcomes", batch_id)
-        new_accounts = changes.account_rows(judged.where(F.col("status") == changes.OK).where(~keep))
+        new_accounts = changes.account_rows(checked.where(F.col("status") == changes.OK).where(~keep))
         for table, rows in new_accounts.items():
             write_batch(typed(rows, table), out, table, batch_id)
 
@@ -290,7 +290,7 @@ def streaming_upload_ingest(
     """Stream the upload log into delivered, portfolio and profile photos.
 
     Files of one upload may arrive in several micro-batches, so each batch
-    re-judges the uploads it touched from all their files seen so far and
+    re-validates the uploads it touched from all their files seen so far and
     rewrites their outcome and rows; `upload_stream_tables` reads the current
     state.  New photo ids continue after the store's and earlier batches' ids.
     Returns the current outcome of every upload seen.
@@ -309,7 +309,7 @@ def streaming_upload_ingest(
             .drop(BATCH, BUCKET)
         )
         manifest = changes.photo_manifest(files)
-        outcomes = changes.judge_uploads(t, manifest)
+        outcomes = changes.validate_uploads(t, manifest)
         write_batch(outcomes, out, "outcomes", batch_id)
         stored = read_batches(spark, out, "outcomes", _UPLOAD_OUTCOME).where(F.col(BATCH) == batch_id).drop(BATCH)
         accepted = manifest.join(stored.where(F.col("status") == changes.OK).select("upload_id", "target"), "upload_id")
