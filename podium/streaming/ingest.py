@@ -40,6 +40,7 @@ BUCKET = "bucket"
 # Hash buckets of the records a stream keeps (forms by email, files by
 # upload).  A micro-batch reads back only the buckets its own records fall
 # in, so the re-read grows with the touched keys' buckets, not the history.
+# A bucket stays fixed for the life of a stream's output folder.
 KEY_BUCKETS = 64
 
 
@@ -192,6 +193,7 @@ def streaming_registration_ingest(
     location: str,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
+    key_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Stream sign-up forms into accounts, keeping email claims across micro-batches.
 
@@ -208,7 +210,7 @@ def streaming_registration_ingest(
         # Hash partitioning on the collated email is collation-aware (plain
         # hash() of the string is not), so the partition id is the bucket.
         batch = stable(
-            batch.repartition(KEY_BUCKETS, account_key("email")).withColumn(
+            batch.repartition(key_buckets, account_key("email")).withColumn(
                 BUCKET, F.spark_partition_id().cast("bigint")
             )
         )
@@ -286,6 +288,7 @@ def streaming_upload_ingest(
     location: str,
     out: str | None = None,
     max_files_per_trigger: int | None = None,
+    key_buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Stream the upload log into delivered, portfolio and profile photos.
 
@@ -299,7 +302,10 @@ def streaming_upload_ingest(
     t = load_tables(spark, location)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = stable(batch.withColumn(BUCKET, F.pmod(F.col("upload_id"), F.lit(KEY_BUCKETS)).cast("bigint")))
+        # One task per bucket, so each bucket folder gets one file per micro-batch.
+        batch = stable(
+            batch.repartition(key_buckets, "upload_id").withColumn(BUCKET, F.spark_partition_id().cast("bigint"))
+        )
         write_batch(batch, out, "files", batch_id, bucketed=True)
         touched = batch.select("upload_id").distinct()
         files = (
