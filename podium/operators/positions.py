@@ -31,10 +31,6 @@ _COUNT = "__count"
 _BEFORE = "__before"
 
 
-def _range_partitions(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def with_position(
     df: DataFrame,
     by: Sequence[str],
@@ -48,14 +44,17 @@ def with_position(
     NULL group keys form a group of their own.
     """
     by = list(by)
-    n = partitions or _range_partitions(df)
     group_sort = [F.col(c).asc_nulls_first() for c in by]
     # Row ids carry the range order: partition index in the high bits, the
     # row's place in its sorted partition in the low bits.
     ensure_checkpoint_dir(df.sparkSession)
+    # Without a fixed count, adaptive execution may merge adjacent small range
+    # partitions; merged partitions stay in range order, and a group larger
+    # than the target partition size still spans several of them.
+    sort = [*group_sort, *order]
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
     ranged = (
-        df.repartitionByRange(n, *group_sort, *order)
-        .sortWithinPartitions(*group_sort, *order)
+        ranged.sortWithinPartitions(*sort)
         .withColumn(_ROW, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_ROW), 33))
         .checkpoint(eager=True)
