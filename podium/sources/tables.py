@@ -12,6 +12,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -100,11 +101,8 @@ def _table_path(location: str, name: str, fmt: str) -> str:
     return os.path.join(location, name + suffix)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def _missing_path(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
@@ -119,22 +117,25 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     """
     declared = schemas.SCHEMAS[name]
     path = _table_path(location, name, fmt)
-    if not _exists(spark, path):
-        return empty_table(spark, declared)
     reader = spark.read.format(fmt).options(**_options(fmt))
-    if strict and fmt not in ("parquet", "orc"):
-        # Text formats carry no types to compare: parse with the declared
-        # schema and fail on the first value that does not fit it.
-        df = reader.schema(declared).option("mode", "FAILFAST").load(path)
-    elif strict:
-        stored = reader.load(path).schema
-        check_types(name, stored, declared)
-        present = [f.name for f in stored.fields]
-        df = spark.read.format(fmt).options(**_options(fmt)).schema(
-            StructType([f for f in declared.fields if f.name in present])
-        ).load(path)
-    else:
-        df = reader.schema(declared).load(path)
+    try:
+        if strict and fmt not in ("parquet", "orc"):
+            # Text formats carry no types to compare: parse with the declared
+            # schema and fail on the first value that does not fit it.
+            df = reader.schema(declared).option("mode", "FAILFAST").load(path)
+        elif strict:
+            stored = reader.load(path).schema
+            check_types(name, stored, declared)
+            present = [f.name for f in stored.fields]
+            df = spark.read.format(fmt).options(**_options(fmt)).schema(
+                StructType([f for f in declared.fields if f.name in present])
+            ).load(path)
+        else:
+            df = reader.schema(declared).load(path)
+    except AnalysisException as error:
+        if not _missing_path(error):
+            raise
+        return empty_table(spark, declared)
     if name == "purchase":
         df = evolve_purchases(df)
     return df.select(*[F.col(f.name) for f in declared.fields])

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -47,19 +48,13 @@ KEY_BUCKETS = 64
 # ---------------------------------------------------------------- plumbing
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_path(spark, path)
-    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_path(spark, path)
-    return fs.exists(jpath)
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a folder of files (listed by Spark's `binaryFile` source)."""
+    try:
+        files = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    except AnalysisException:
+        return False
+    return any(not r.path.rstrip("/").endswith("/" + os.path.basename(path)) for r in files)
 
 
 def log_stream(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,7 +67,7 @@ def log_stream(spark: SparkSession, location: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schemas.SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -107,9 +102,12 @@ def read_batches(
         fields.append(StructField(BUCKET, LongType(), False))
     full = StructType(fields)
     path = f"{out}/{name}"
-    if not _exists(spark, path):
+    try:
+        df = spark.read.schema(full).option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", path).parquet(path)
     if buckets is not None:
         df = df.where(F.col(BUCKET).isin(buckets) if buckets else F.lit(False))
     return df if before is None else df.where(F.col(BATCH) < before)
