@@ -24,8 +24,11 @@ PACKAGE_COLUMNS = ["package_id", "photographer_id", "name", "price", "coverage",
 
 
 def restrict(df: DataFrame, ids: DataFrame | None, key: str) -> DataFrame:
-    """Keep rows whose `key` is among `ids` (a semi join); all rows when None."""
-    return df if ids is None else df.join(ids.select(key), key, "left_semi")
+    """Keep rows whose `key` is among `ids` (a semi join); all rows when None.
+
+    The columns keep their order.
+    """
+    return df if ids is None else df.join(ids.select(key), key, "left_semi").select(*df.columns)
 
 
 def lookup(keys: DataFrame, table: DataFrame, key: str, columns: list[str]) -> DataFrame:
