@@ -83,7 +83,7 @@ def _rows(table: str, counts: DataFrame) -> DataFrame:
     )
 
 
-def _row_checks(t: Tables, table: str) -> DataFrame:
+def _row_rules(t: Tables, table: str) -> DataFrame:
     """Primary key, not-null and length counts of one table in one grouped pass.
 
     Rows are grouped by key with their not-null and length failures summed
@@ -146,7 +146,7 @@ def _foreign_keys(t: Tables, child: str) -> DataFrame:
 
 def constraint_report(t: Tables) -> DataFrame:
     """One row per declared check with its violation count (0 included)."""
-    parts: list[DataFrame] = [_row_checks(t, table) for table in PRIMARY_KEYS]
+    parts: list[DataFrame] = [_row_rules(t, table) for table in PRIMARY_KEYS]
     parts += [_unique(t, table, c) for table, cols in UNIQUE.items() for c in cols]
     children = sorted({child for child, _, _, _ in FOREIGN_KEYS})
     parts += [_foreign_keys(t, child) for child in children]
