@@ -615,10 +615,13 @@ def deliver_photos(t: Tables, files: DataFrame) -> Tables:
     """Append accepted delivery files as delivered photos and mark their purchases delivered.
 
     `files` are manifest rows (seq, photo_date, path, purchase_id,
-    photographer_id).  New photo ids continue the table's ids in seq order.
-    Whether the uploader owns the purchase's package is not checked.
+    photographer_id).  New photo ids continue the table's ids in seq order,
+    unless the files already carry a `photo_id`.  Whether the uploader owns
+    the purchase's package is not checked.
     """
-    photos = assign_ids(files, [F.col("seq").asc()], max_id(t.delivered_photo, "photo_id"), "photo_id")
+    photos = files if "photo_id" in files.columns else assign_ids(
+        files, [F.col("seq").asc()], max_id(t.delivered_photo, "photo_id"), "photo_id"
+    )
     delivered = files.select("purchase_id").distinct().withColumn("__now", F.lit(True))
     purchase = t.purchase.join(delivered, "purchase_id", "left").withColumn(
         "delivered", F.when(_present("__now"), F.lit(True)).otherwise(F.col("delivered"))
@@ -627,8 +630,11 @@ def deliver_photos(t: Tables, files: DataFrame) -> Tables:
 
 
 def add_portfolio_photos(t: Tables, files: DataFrame) -> Tables:
-    """Append one portfolio photo per accepted file, ids continuing in seq order."""
-    photos = assign_ids(files, [F.col("seq").asc()], max_id(t.portfolio_photo, "photo_id"), "photo_id")
+    """Append one portfolio photo per accepted file, ids continuing in seq order
+    unless the files already carry a `photo_id`."""
+    photos = files if "photo_id" in files.columns else assign_ids(
+        files, [F.col("seq").asc()], max_id(t.portfolio_photo, "photo_id"), "photo_id"
+    )
     return t.append(portfolio_photo=photos)
 
 
@@ -654,13 +660,25 @@ def apply_uploads(t: Tables, manifest: DataFrame, outcomes: DataFrame) -> Tables
     """Write the files of accepted uploads to the table of their target."""
     accepted = outcomes.where(F.col("status") == OK).select("upload_id", "target")
     files = manifest.join(accepted, "upload_id", "inner")
-    t = deliver_photos(t, files.where(F.col("target") == "delivery"))
-    t = add_portfolio_photos(t, files.where(F.col("target") == "portfolio"))
+    # Delivered and portfolio photos are numbered in one pass, each target
+    # continuing its own table's ids in seq order.
+    base = F.when(F.col("target") == "delivery", max_id(t.delivered_photo, "photo_id")).otherwise(
+        max_id(t.portfolio_photo, "photo_id")
+    )
+    numbered = assign_ids(
+        files.where(F.col("target") != "profile"), [F.col("seq").asc()], base, "photo_id", by=["target"]
+    )
+    t = deliver_photos(t, numbered.where(F.col("target") == "delivery"))
+    t = add_portfolio_photos(t, numbered.where(F.col("target") == "portfolio"))
     return replace_profile_photos(t, files.where(F.col("target") == "profile"))
 
 
 def ingest_photo_uploads(t: Tables, uploads: DataFrame) -> tuple[Tables, DataFrame]:
-    """Route uploaded files to delivered, portfolio or profile photos."""
-    manifest = photo_manifest(uploads)
-    outcomes = validate_uploads(t, manifest)
+    """Route uploaded files to delivered, portfolio or profile photos.
+
+    The manifest and the outcomes are checkpointed once: every table written
+    afterwards derives from them, and would otherwise repeat the validation.
+    """
+    manifest = stable(photo_manifest(uploads))
+    outcomes = stable(validate_uploads(t, manifest))
     return apply_uploads(t, manifest, outcomes), outcomes
