@@ -39,3 +39,22 @@ def test_dashboard_scans_only_the_columns_it_uses(spark, sf001):
     purchase_scans = [s for s in schemas if "client_id" in s and "package_id" in s]
     assert purchase_scans and all("athlete" not in s and "races" not in s for s in purchase_scans)
     assert "PushedFilters: [IsNotNull(package_id)]" in plan
+
+
+def test_change_plans_stay_on_the_jvm(spark, sf001):
+    from podium.operators import changes, quality
+    from podium.sources.tables import load_tables
+
+    t = load_tables(spark, sf001)
+    frames = [
+        changes.register_accounts(t, t.registration)[1],
+        changes.ingest_purchase_requests(t, t.purchase_request, "2025-06-15")[1],
+        changes.ingest_photo_uploads(t, t.photo_upload)[1],
+        changes.cascade_delete_photographers(t, t.photographer.select("photographer_id"))[1],
+        quality.constraint_report(t),
+        quality.duplicate_purchases(t),
+    ]
+    for df in frames:
+        plan = plan_of(df)
+        assert "EvalPython" not in plan and "PythonUDF" not in plan
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
