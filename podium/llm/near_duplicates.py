@@ -85,7 +85,7 @@ def _buckets(texts: DataFrame, small: int) -> DataFrame:
     rows = texts.select("fingerprint", "samples", F.lit(0).cast("bigint").alias("bucket"), F.lit(None).cast("bigint").alias("size"))
     final = []
     for level in range(LEVELS):
-        split = _split(rows.withColumnRenamed("size", "before"), level)
+        split = _split(rows.drop("before").withColumnRenamed("size", "before"), level)
         sizes = split.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         split = stored(split.join(sizes, "bucket"), "buckets")
         done = F.col("size") <= small
