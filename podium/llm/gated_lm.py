@@ -81,6 +81,21 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(vocabulary: DataFrame, at_most: int) -> list:
+    """The rows of the most frequent words, up to `at_most`; words of about equal count stay or go together.
+
+    Words are first counted by size class, so only the rows wanted leave their tasks.
+    """
+    size = F.floor(F.log2(F.col("n")) * 16)
+    cut, room = None, at_most
+    for r in sorted(vocabulary.groupBy(size.alias("size")).count().collect(), key=lambda r: -r["size"]):
+        room -= r["count"]
+        if room < 0:
+            break
+        cut = r["size"]
+    return [] if cut is None else vocabulary.where(size >= cut).collect()
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -300,7 +315,7 @@ def score_documents(
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     vocabulary = stored(count_words(rows.where("learn").select("text")), "vocabulary")
     total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    listed = vocabulary.orderBy(F.desc("n"), "word").limit(listed_words).collect()
+    listed = sorted(most_frequent(vocabulary, listed_words), key=lambda r: (-r["n"], r["word"]))
     network = CLASSES * CLASS_WORDS
     # The end mark needs a place in the network whatever its rank.
     ranked = sorted(listed, key=lambda r: r["word"] != "")
