@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LEAF = 24
+_LEAF = 6
+_SHORT = 96
 _NONE = 1 << 40
-_REMEMBERED = 1_000_000
+_REMEMBERED = 700_000
 _LONG = 1 << 20
 _SPLIT = regex.compile(PATTERN)
 _BORDER = regex.compile(r"(?<=\S) (?=\S)")
@@ -52,16 +53,26 @@ def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]
 
 
 class Encoder:
-    """Encodes pieces of text, remembering token borders."""
+    """Encodes pieces of text, remembering short windows and token borders."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._borders: dict[tuple[int, int], bool] = {}
+        self._windows: dict[bytes, tuple[int, ...]] = {}
 
     def merged(self, data: bytes) -> tuple[int, ...]:
         """The encoding of a window: merge the lowest-ranked pair, leftmost first."""
-        return self._merged_short(data) if len(data) <= 4 * _LEAF else self._merged_long(data)
+        if len(data) > _SHORT:
+            return self._merged_long(data)
+        if (known := self._windows.get(data)) is not None:
+            return known
+        out = self._merged_short(data)
+        if len(data) <= 2 * _LEAF:
+            if len(self._windows) >= _REMEMBERED:
+                self._windows.clear()
+            self._windows[data] = out
+        return out
 
     def _merged_short(self, data: bytes) -> tuple[int, ...]:
         rank = self.ranks.get
