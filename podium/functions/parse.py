@@ -27,6 +27,9 @@ SPORT_CODES = {
 }
 
 
+_ZERO = r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_age(c: str | Column) -> Column:
     """Age text to int, rounded half away from zero.
 
@@ -35,7 +38,10 @@ def parse_age(c: str | Column) -> Column:
     decimal(38,0) rounds exactly, without a detour through doubles.
     """
     t = trim_ws(col_of(c))
-    whole = F.when(t.rlike(_DECIMAL_NUMBER), t.try_cast("decimal(38,0)"))
+    # Zero with a large exponent would overflow the cast.
+    whole = F.when(t.rlike(_ZERO), F.lit(0).cast("decimal(38,0)")).when(
+        t.rlike(_DECIMAL_NUMBER), t.try_cast("decimal(38,0)")
+    )
     return whole.try_cast("int")
 
 

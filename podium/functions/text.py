@@ -5,6 +5,8 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,9 +84,7 @@ def upload_path(c: str | Column) -> Column:
 IMAGE_SUFFIXES = (".jpg", ".jpeg", ".png", ".gif", ".webp")
 
 
-_IMAGE_ENDING = r"\.(" + "|".join(s.lstrip(".") for s in IMAGE_SUFFIXES) + r")$"
-
-
 def is_image_path(c: str | Column) -> Column:
     """The path ends, ignoring case, in one of `IMAGE_SUFFIXES`."""
-    return F.lower(col_of(c)).rlike(_IMAGE_ENDING)
+    path = F.lower(col_of(c))
+    return reduce(lambda a, b: a | b, [path.endswith(suffix) for suffix in IMAGE_SUFFIXES])

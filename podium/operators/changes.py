@@ -72,11 +72,11 @@ def _present(name: str) -> Column:
 
 def _numbered(rows: DataFrame, status: Column, table: DataFrame, key: str, out: str) -> DataFrame:
     """Outcomes with ids for ok rows: the k-th ok row by seq gets max(key) + k."""
-    checked = rows.withColumn("status", status)
+    checked = stable(rows.withColumn("status", status))
     ids = assign_ids(
         checked.where(F.col("status") == OK).select("seq"), [F.col("seq").asc()], max_id(table, key), out
     )
-    return stable(checked.join(ids, "seq", "left"))
+    return checked.join(ids, "seq", "left")
 
 
 def _first_claims(rows: DataFrame, eligible: Column) -> DataFrame:
@@ -136,7 +136,7 @@ def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
     The k-th accepted form of a role, in seq order, gets that table's largest
     id + k.  Outcomes: seq, status, role, account_id.
     """
-    checked = validate_registrations(t, forms)
+    checked = stable(validate_registrations(t, forms))
     base = F.when(
         F.col("role_out") == "client", max_id(t.client, "client_id")
     ).otherwise(max_id(t.photographer, "photographer_id"))
@@ -144,7 +144,7 @@ def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
         checked.where(F.col("status") == OK).select("seq", "role_out"), [F.col("seq").asc()], base, "account_id",
         by=["role_out"],
     )
-    checked = stable(checked.join(ids.select("seq", "account_id"), "seq", "left"))
+    checked = checked.join(ids.select("seq", "account_id"), "seq", "left")
     outcomes = checked.select("seq", "status", F.col("role_out").alias("role"), "account_id")
     tables = t.append(**account_rows(checked.where(F.col("status") == OK)))
     return tables, outcomes
@@ -302,8 +302,9 @@ def update_photographers(t: Tables, edits: DataFrame) -> tuple[Tables, DataFrame
     Aliases (`PROFILE_ALIASES`) beat the long names; an absent or empty
     optional value erases the stored one.  not_found for unknown ids;
     missing_field without names or email; duplicate when the email belongs to
-    another photographer as the table stood before the batch.  The last ok
-    edit per photographer wins.  Outcomes: seq, photographer_id, status.
+    another photographer as the table stood before the batch, or an earlier
+    valid edit claims it for another photographer.  The last ok edit per
+    photographer wins.  Outcomes: seq, photographer_id, status.
     """
     for long_name, alias in PROFILE_ALIASES.items():
         if alias not in edits.columns:
@@ -341,7 +342,16 @@ def update_photographers(t: Tables, edits: DataFrame) -> tuple[Tables, DataFrame
         .when(_present("__clash"), DUPLICATE)
         .otherwise(OK)
     )
-    checked = rows.withColumn("status", status)
+    checked = rows.withColumn("status", status).withColumn("__key", account_key("email"))
+    claims = checked.where(F.col("status") == OK).groupBy("__key").agg(
+        F.min_by("photographer_id", "seq").alias("__claimant")
+    )
+    late = F.col("__claimant") != F.col("photographer_id")
+    checked = stable(
+        checked.join(claims, "__key", "left")
+        .withColumn("status", F.when((F.col("status") == OK) & late, DUPLICATE).otherwise(F.col("status")))
+        .drop("__key", "__claimant")
+    )
     winners = (
         checked.where(F.col("status") == OK)
         .groupBy("photographer_id")

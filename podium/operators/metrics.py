@@ -17,9 +17,9 @@ from podium.operators.views import sales
 from podium.sources.schemas import MONEY_SUM
 from podium.sources.tables import Tables
 
-# Relative standard deviation asked of the HyperLogLog++ sketches; it keeps
-# estimates well inside a 5% error band while each sketch stays a few KB.
-SKETCH_RSD = 0.01
+# Base-2 logarithm of the buckets of the distinct-count sketches: errors stay under
+# 1%, small groups are counted exactly, and a sketch takes at most a few KB.
+SKETCH_LOG_SIZE = 14
 
 # Sorts below every real year, for purchases without a date.
 _NO_YEAR = -(2**31)
@@ -43,16 +43,28 @@ def _fill(base: DataFrame, figures: DataFrame, key: str, defaults: dict[str, Col
     return joined.select(key, *[F.coalesce(F.col(c), d).alias(c) for c, d in defaults.items()])
 
 
+def _sale_counts(t: Tables, *by: Column) -> DataFrame:
+    """Sales per package and `by`, with the package's owner and price.
+
+    Purchases are counted before the join, so a few rows per package are
+    shuffled and a best-selling package is no hot key.
+    """
+    counts = t.purchase.groupBy("package_id", *by).agg(F.count(F.lit(1)).alias("sold"))
+    return counts.join(t.photo_package.select("package_id", "photographer_id", "price"), "package_id", "inner")
+
+
+def _counted_money() -> Column:
+    return F.sum(F.col("price") * F.col("sold")).cast(MONEY_SUM)
+
+
 def revenue_by_month(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Revenue per photographer per (year, month) of purchase date.
 
     Undated sales form one (NULL, NULL) group; months without sales are absent.
     """
-    s = restrict(sales(t), ids, "photographer_id")
     d = F.col("purchase_date")
-    return s.groupBy("photographer_id", F.year(d).alias("year"), F.month(d).alias("month")).agg(
-        _money_sum("price").alias("total")
-    )
+    s = restrict(_sale_counts(t, F.year(d).alias("year"), F.month(d).alias("month")), ids, "photographer_id")
+    return s.groupBy("photographer_id", "year", "month").agg(_counted_money().alias("total"))
 
 
 def revenue_by_delivery_month(t: Tables, ids: DataFrame | None = None) -> DataFrame:
@@ -78,7 +90,7 @@ def revenue_by_delivery_month(t: Tables, ids: DataFrame | None = None) -> DataFr
 
 def revenue_by_event(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Revenue and distinct buyers per photographer and existing event."""
-    s = restrict(sales(t), ids, "photographer_id").join(t.sport_event.select("event_id"), "event_id", "left_semi")
+    s = restrict(sales(t), ids, "photographer_id")
     figures = s.groupBy("photographer_id", "event_id").agg(
         F.count_distinct("client_id").alias("clients"), _money_sum("price").alias("total")
     )
@@ -97,7 +109,7 @@ def _sales_figures(t: Tables) -> DataFrame:
 
 def total_revenue(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Sum of sale prices per photographer, 0.00 when nothing was sold."""
-    figures = sales(t).groupBy("photographer_id").agg(_money_sum("price").alias("total_revenue"))
+    figures = _sale_counts(t).groupBy("photographer_id").agg(_counted_money().alias("total_revenue"))
     return _fill(_per_photographer(t, ids), figures, "photographer_id", {"total_revenue": _zero_money()})
 
 
@@ -107,15 +119,21 @@ def clients_served(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     return _fill(_per_photographer(t, ids), figures, "photographer_id", {"clients_served": F.lit(0).cast("bigint")})
 
 
-def approx_clients_served(t: Tables, ids: DataFrame | None = None, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated distinct buyers per photographer from mergeable HLL++ sketches."""
+def _estimated(column: str) -> Column:
+    """Estimated distinct non-NULL values; 0 for a group with none."""
+    sketch = F.hll_sketch_agg(column, SKETCH_LOG_SIZE)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
+def approx_clients_served(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Estimated distinct buyers per photographer from mergeable sketches, exact for small groups."""
     figures = sales(t).groupBy("photographer_id").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("clients_estimate")
+        _estimated("client_id").alias("clients_estimate")
     )
     return _fill(_per_photographer(t, ids), figures, "photographer_id", {"clients_estimate": F.lit(0.0)})
 
 
-def approx_event_buyers(t: Tables, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_event_buyers(t: Tables) -> DataFrame:
     """Estimated distinct buyers per purchased event id.
 
     Sketches are built per task and merged, so an event holding a large share
@@ -124,7 +142,7 @@ def approx_event_buyers(t: Tables, rsd: float = SKETCH_RSD) -> DataFrame:
     return (
         t.purchase.where(F.col("event_id").isNotNull())
         .groupBy("event_id")
-        .agg(F.approx_count_distinct("client_id", rsd).cast("double").alias("buyers_estimate"))
+        .agg(_estimated("client_id").alias("buyers_estimate"))
     )
 
 

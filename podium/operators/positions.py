@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.session import ensure_checkpoint_dir
+from podium.session import ensure_checkpoint_dir, work_dir
 
 _ROW = "__row"
 _PART = "__part"
@@ -37,8 +37,9 @@ def with_position(
     order: Sequence[Column],
     name: str = "position",
     partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
-    """Add `name` = 1, 2, ... within each `by` group, in `order`.
+    """Add `name` = 1, 2, ... within each `by` group, in `order`, as type `kind`.
 
     `order` must be a total order inside a group (end it with a unique key);
     NULL group keys form a group of their own.
@@ -71,8 +72,13 @@ def with_position(
         F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_BEFORE),
     )
     cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)] + [F.col(_PART) == F.col("__p")]
+    # As a written table the offsets have a known size, so Spark broadcasts them
+    # when they are small and the rows are not shuffled a second time.
+    path = work_dir(df.sparkSession, "offsets")
+    offsets.write.parquet(path)
+    offsets = df.sparkSession.read.schema(offsets.schema).parquet(path)
     joined = ranged.join(offsets, on=cond, how="inner")
-    position = (F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST) + 1).cast("int")
+    position = (F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST) + 1).cast(kind)
     return joined.withColumn(name, position).drop(_ROW, _PART, _FIRST, _BEFORE, "__p", *keys)
 
 
@@ -88,7 +94,7 @@ def assign_ids(
     `base` is usually the largest existing id as a scalar subquery, so the
     numbering needs no driver round trip and no single-partition sort.
     """
-    ranked = with_position(df, by, order, name="__k")
+    ranked = with_position(df, by, order, name="__k", kind="bigint")
     return ranked.withColumn(name, (base + F.col("__k")).cast("bigint")).drop("__k")
 
 

@@ -20,6 +20,10 @@ from pyspark.sql.types import StructType
 from podium.sources import schemas
 
 
+# Tables that exist only after the first job that fills them.
+CREATED = ("event_request", "profile_photo")
+
+
 class SchemaMismatch(ValueError):
     """A stored column's type differs from the declared one."""
 
@@ -108,7 +112,8 @@ def _missing_path(error: AnalysisException) -> bool:
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Read one table with its declared schema.
 
-    A missing table reads as empty with the full schema.  Missing purchase
+    The tables that jobs create (`CREATED`) read as empty with the full schema
+    until they exist; any other missing table is an error.  Missing purchase
     detail columns are added as NULL (see `evolve_purchases`).  With
     `strict`, the stored schema is compared with the declared one first and a
     column of another type raises `SchemaMismatch` instead of being cast; a
@@ -133,7 +138,7 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
         else:
             df = reader.schema(declared).load(path)
     except AnalysisException as error:
-        if not _missing_path(error):
+        if name not in CREATED or not _missing_path(error):
             raise
         return empty_table(spark, declared)
     if name == "purchase":
