@@ -21,10 +21,11 @@ import base64
 import heapq
 import os
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _LEAF = 6
 _SHORT = 96
 _NONE = 1 << 40
-_REMEMBERED = 700_000
+_REMEMBERED = 400_000
 _LONG = 1 << 20
 _SPLIT = regex.compile(PATTERN)
 _BORDER = regex.compile(r"(?<=\S) (?=\S)")
@@ -134,33 +135,42 @@ class Encoder:
             j = j if right else min(len(b), 2 * j)
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
-        """The encoding of one piece of text; the tree's leaves are merged directly."""
-        if (rank := self.ranks.get(piece)) is not None:
-            return (rank,)
+        """The encoding of one piece of text."""
+        rank = self.ranks.get(piece)
+        return self._by_halves(piece) if rank is None else (rank,)
+
+    def _by_halves(self, piece: bytes) -> tuple[int, ...]:
+        """The encoding of a piece from those of its halves; the tree's leaves are merged directly."""
         if len(piece) <= _LEAF:
             return self.merged(piece)
         middle = len(piece) // 2
-        return self.joined(self.encode(piece[:middle]), self.encode(piece[middle:]))
+        return self.joined(self._by_halves(piece[:middle]), self._by_halves(piece[middle:]))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class _Packed(dict):
-    """Piece of text -> the ids of `before` + piece as 32-bit numbers, filled on demand."""
+class _Remembering(dict):
+    """Values computed once for each short text and kept for the texts seen lately.
+
+    When it is full, the entries become the older half, and those used again
+    move back.  Frequent texts so outlast the many that occur once.
+    """
 
-    def __init__(self, encoder: Encoder, before: str):
+    def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
-        self.encoder, self.before = encoder, before
+        self._compute, self._older = compute, {}
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, text: str) -> bytes:
+        if (value := self._older.get(text)) is None:
+            value = self._compute(text)
+            if len(text) > _SHORT:
+                return value
         if len(self) >= _REMEMBERED:
+            self._older = dict(self)
             self.clear()
-        matches = _SPLIT.findall(self.before + piece)
-        ids = array("i", [i for m in matches for i in self.encoder.encode(m.encode("utf-8", "replace"))]).tobytes()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        self[text] = value
+        return value
 
 
 class TextEncoder:
@@ -168,8 +178,16 @@ class TextEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.encoder = Encoder(ranks)
-        self._words = _Packed(self.encoder, " ")
-        self._pieces = _Packed(self.encoder, "")
+        tokens = self.encoder.tokens
+        self.by_id = pa.array([tokens.get(i) for i in range(max(tokens, default=-1) + 1)], pa.large_binary())
+        self._matches = _Remembering(self._match)
+        self._words = _Remembering(lambda word: self._split(" " + word))
+
+    def _match(self, match: str) -> bytes:
+        return array("i", self.encoder.encode(match.encode("utf-8", "replace"))).tobytes()
+
+    def _split(self, text: str) -> bytes:
+        return b"".join(map(self._matches.__getitem__, _SPLIT.findall(text)))
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as 32-bit numbers, worked off in slices if it is long."""
@@ -183,11 +201,11 @@ class TextEncoder:
 
     def _slice(self, text: str) -> bytes:
         if "  " in text:
-            return b"".join(map(self._pieces.__getitem__, _SPLIT.findall(text)))
+            return self._split(text)
         # No match goes on over a single space: the space opens the next match, so
         # the words between single spaces can be split and remembered one by one.
         first, *words = text.split(" ")
-        return b"".join([self._pieces[first], *map(self._words.__getitem__, words)])
+        return b"".join([self._split(first), *map(self._words.__getitem__, words)])
 
 
 _held: list[TextEncoder] = []
@@ -222,7 +240,14 @@ def decode_column(ids: str, ranks: dict[bytes, int]) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(ranks)
 
     def decode(lists: pa.Array) -> pa.Array:
-        encoder = _text_encoder(shared).encoder
-        return pa.array([None if x.as_py() is None else encoder.decode(x.values.to_numpy().tolist()) for x in lists], pa.binary())
-
-    return F.arrow_udf(decode, "binary")(F.col(ids))
+        # Taking tokens by id lays their bytes end to end; a list's text is one stretch of them.
+        tokens = _text_encoder(shared).by_id.take(lists.flatten())
+        token_starts = np.frombuffer(tokens.buffers()[1], np.int64, len(tokens) + 1, 8 * tokens.offset)
+        list_ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+        starts = token_starts[np.concatenate(([0], list_ends))].astype(np.int32)
+        missing = None if not lists.null_count else pc.is_valid(lists).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(lists), [missing, pa.py_buffer(starts), tokens.buffers()[2]])
+
+    # Spark would run the encoder a second time inside a call made directly on its result.
+    held = F.when(F.col(ids).isNotNull(), F.col(ids))
+    return F.arrow_udf(decode, "binary")(held)

@@ -48,6 +48,21 @@ def odd_texts():
     return ["".join(r.choice(pieces) for _ in range(r.randint(0, 40))) * r.choice((1, 1, 9)) for _ in range(400)] + ["ab" * 4000, "-" * 3001, " " * 2000 + "x", ""]
 
 
+def test_texts_are_encoded_once_for_ids_and_decoding(spark, ranks):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    ids = docs.withColumn("ids", byte_bpe.encode_column("text", ranks))
+    both = ids.withColumn("back", byte_bpe.decode_column("ids", ranks))
+    assert both._jdf.queryExecution().executedPlan().toString().count("[encode(") == 1
+    assert "decode(encode(" not in both._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lists_without_ids_decode_to_nothing(spark, ranks):
+    lists = spark.createDataFrame([(1, [1, 2]), (2, None), (3, []), (4, [5])], "n int, ids array<int>").coalesce(1)
+    rows = lists.select("n", byte_bpe.decode_column("ids", ranks).alias("text")).orderBy("n").collect()
+    token = {rank: word for word, rank in ranks.items()}
+    assert [r.text and bytes(r.text) for r in rows] == [token[1] + token[2], None, b"", token[5]]
+
+
 def test_tokens_equal_the_reference_encoder_and_decode_to_the_text(spark, ranks, monkeypatch):
     expected = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoder = byte_bpe.TextEncoder(ranks)
