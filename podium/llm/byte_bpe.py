@@ -36,7 +36,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _LEAF = 6
 _SHORT = 96
 _NONE = 1 << 40
-_REMEMBERED = 400_000
+_REMEMBERED = 120_000
 _LONG = 1 << 20
 _SPLIT = regex.compile(PATTERN)
 _BORDER = regex.compile(r"(?<=\S) (?=\S)")
