@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    python -m podium JOB STORE [--out FOLDER] [--as-of YYYY-MM-DD] [--show N] [--master URL]
+    python -m podium JOB STORE [--out FOLDER] [--as-of YYYY-MM-DD] [--term TEXT]
+                         [--show N] [--master URL]
 
 Reports write their result as Parquet into --out, or show the first rows when
 no folder is given.  Change, SQL and streaming jobs write their tables into
@@ -41,20 +42,26 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("store", help="folder holding one Parquet file or folder per table")
     parser.add_argument("--out", help="folder for the job's outputs")
     parser.add_argument("--as-of", type=datetime.date.fromisoformat, help="reporting date")
+    parser.add_argument("--term", help="text that a search job looks for")
     parser.add_argument("--show", type=int, default=20, help="rows to show when nothing is written")
     parser.add_argument("--master", help="Spark master URL, e.g. local[8]")
     args = parser.parse_args(argv)
 
-    from podium.session import build_session
-
-    spark = build_session(args.master)
     fn, writes_itself = known[args.job]
     accepted = inspect.signature(fn).parameters
     kwargs = {}
     if args.as_of is not None and "as_of" in accepted:
         kwargs["as_of"] = args.as_of
+    if args.term is not None:
+        if "term" not in accepted:
+            parser.error(f"{args.job} takes no search term")
+        kwargs["term"] = args.term
     if writes_itself and args.out:
         kwargs["out"] = args.out
+
+    from podium.session import build_session
+
+    spark = build_session(args.master)
     result = fn(spark, args.store, **kwargs)
     if args.out and not writes_itself:
         result.write.mode("errorifexists").parquet(args.out)

@@ -8,11 +8,15 @@ logged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.text import upload_path
 
+_FILE_SYSTEM = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
 
 def upload_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """One row per stored file under `root`: relative `path`, `size_bytes`, `stored_at`."""
@@ -23,15 +27,23 @@ def upload_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFram
         .load(root)
         .select("path", "length", "modificationTime")
     )
-    prefix = root.rstrip("/") + "/"
-    relative = F.regexp_replace(F.regexp_replace("path", r"^file:", ""), "^" + _literal(prefix), "")
     return files.select(
-        relative.alias("path"),
+        relative_path("path", root).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("stored_at"),
     )
 
 
+def relative_path(path: str, root: str) -> Column:
+    """A listed file's path below `root`.
+
+    Spark lists files with their file system (`file:/...`, `hdfs://host/...`)
+    even where `root` names none, so both are compared without it.
+    """
+    prefix = re.sub(_FILE_SYSTEM, "", root).rstrip("/") + "/"
+    return F.regexp_replace(F.regexp_replace(path, _FILE_SYSTEM, ""), "^" + _literal(prefix), "")
+
+
 def _literal(text: str) -> str:
     """`text` escaped for use inside a Java regular expression."""
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in text)

@@ -1,5 +1,7 @@
 """The command line runs a report into a folder and a change job with its outputs."""
 
+import pytest
+
 from podium.__main__ import jobs, main
 
 
@@ -19,3 +21,14 @@ def test_change_job_writes_into_the_given_folder(spark, sf001, tmp_path):
     out = tmp_path / "changes"
     main(["reconcile_delivered_flags", sf001, "--out", str(out), "--show", "1"])
     assert (out / "purchase.parquet").exists() and (out / "fixed.parquet").exists()
+
+
+def test_search_looks_for_the_given_term(spark, sf001, tmp_path):
+    name = spark.read.parquet(f"{sf001}/sport_event.parquet").where("end_date > '2025-06-15' and name is not null").first().name
+    main(["search_events", sf001, "--out", str(tmp_path / "found"), "--as-of", "2025-06-15", "--term", name])
+    assert name in {r.name for r in spark.read.parquet(str(tmp_path / "found")).collect()}
+
+
+def test_job_without_search_refuses_a_term(sf001):
+    with pytest.raises(SystemExit):
+        main(["total_revenue", sf001, "--term", "x"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.sources import schemas
 from podium.sources.tables import SchemaMismatch, evolve_purchases, load_tables, read_table, write_table
-from podium.sources.uploads import reconcile_files, upload_files
+from podium.sources.uploads import reconcile_files, relative_path, upload_files
 from tests.oracle import rows_of
 
 
@@ -67,3 +67,18 @@ def test_file_inventory_lists_metadata_and_reconciles_with_the_log(spark, tmp_pa
         "uploads/b.png": ("both", False),
         "uploads/c.gif": ("logged_only", None),
     }
+
+
+@pytest.mark.parametrize(
+    ("listed", "root"),
+    [
+        ("hdfs://name:8020/data/up/a/b.jpg", "/data/up"),
+        ("hdfs://name:8020/data/up/a/b.jpg", "hdfs://name:8020/data/up/"),
+        ("s3a://photos/up/a/b.jpg", "s3a://photos/up"),
+        ("s3a://photos/a/b.jpg", "s3a://photos"),
+        ("file:/data/up/a/b.jpg", "file:///data/up"),
+    ],
+)
+def test_listed_files_are_named_below_their_root(spark, listed, root):
+    row = spark.createDataFrame([(listed,)], "path string").select(relative_path("path", root).alias("path")).first()
+    assert row.path == "a/b.jpg"
