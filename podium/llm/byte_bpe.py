@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable
 
@@ -40,6 +41,7 @@ _REMEMBERED = 120_000
 _LONG = 1 << 20
 _SPLIT = regex.compile(PATTERN)
 _BORDER = regex.compile(r"(?<=\S) (?=\S)")
+_SPACED = re.compile(r" (?<=\s )")
 
 
 def read_ranks(spark: SparkSession, path: str | None = None) -> dict[bytes, int]:
@@ -200,10 +202,10 @@ class TextEncoder:
         return b"".join(out)
 
     def _slice(self, text: str) -> bytes:
-        if "  " in text:
+        if _SPACED.search(text):
             return self._split(text)
-        # No match goes on over a single space: the space opens the next match, so
-        # the words between single spaces can be split and remembered one by one.
+        # Only white space before a space can share a match with it.  Without any, each
+        # space opens a match, and the words between can be split and remembered one by one.
         first, *words = text.split(" ")
         return b"".join([self._split(first), *map(self._words.__getitem__, words)])
 

@@ -77,6 +77,13 @@ def test_tokens_equal_the_reference_encoder_and_decode_to_the_text(spark, ranks,
         assert memoryview(encoder.ids(text)).cast("i").tolist() == expected.encode_ordinary(text)
 
 
+def test_white_space_before_a_space_stays_in_one_match(ranks):
+    expected = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = byte_bpe.TextEncoder(ranks)
+    for text in ("one \u00a0 \u00a0 two", "one\n two", "one \t \u2003 two", "\u3000 one"):
+        assert memoryview(encoder.ids(text)).cast("i").tolist() == expected.encode_ordinary(text)
+
+
 def test_every_token_encodes_to_itself(ranks):
     encoder = byte_bpe.Encoder(ranks)
     assert all(encoder.merged(token) == (rank,) for token, rank in ranks.items())
