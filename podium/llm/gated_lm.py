@@ -6,14 +6,19 @@ gated recurrent network predicts the next word in two factors: its class, then t
 word within the class.  For a rare word the second factor is its share of the
 class's count, so every word of the corpus, and unseen words, have a probability.
 
-The network is fitted with truncated backpropagation on a bounded sample of the
-training documents.  Scoring runs it over every document from the first word to
-the last: texts are worked off in windows, and the state is carried from one
-window to the next, so nothing is cut.
+The network learns from every training document, with truncated backpropagation
+inside the tasks that read them.  The documents are dealt out to a few rounds.  In a
+round each task goes on from the same weights, and the weights they arrive at are
+averaged, each by its number of words.
+
+Scoring runs the network over every document from the first word to the last:
+texts are worked off in windows, and the state is carried from one window to the
+next, so nothing is cut.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -29,7 +34,9 @@ from podium.llm.frames import stored
 CLASSES = 64
 CLASS_WORDS = 64
 LISTED_WORDS = 100_000
-SAMPLE = 2_500
+ROUNDS = 4
+TASK_WORDS = 1 << 20
+LEAST_UPDATES = 175
 HIDDEN = 32
 EMBEDDING = 24
 WINDOW = 32
@@ -38,6 +45,7 @@ END = b""
 
 _FORMS = 24
 _FLUSH = 200_000
+_HELD_WORDS = 1 << 18
 
 
 def words(text: str | None) -> list[bytes]:
@@ -134,6 +142,22 @@ class GatedModel:
             # Places of a class that no word fills are impossible.
             "word_b": np.where(by_class > 0, np.log(np.maximum(by_class, 1) / np.maximum(by_class.sum(1, keepdims=True), 1)), -1e4).astype(np.float32),
         }
+        self.first = {k: np.zeros_like(v) for k, v in self.p.items()}
+        self.second = {k: np.zeros_like(v) for k, v in self.p.items()}
+        self.updates = 0
+
+    def state(self) -> np.ndarray:
+        """Weights and their moments, end to end."""
+        return np.concatenate([v.ravel() for part in (self.p, self.first, self.second) for v in part.values()])
+
+    def resume(self, state: np.ndarray, updates: int) -> None:
+        """Go on from a `state` reached after so many updates."""
+        at = 0
+        for part in (self.p, self.first, self.second):
+            for v in part.values():
+                v[...] = state[at:at + v.size].reshape(v.shape)
+                at += v.size
+        self.updates = updates
 
     def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """One word: x is the projected input, h the state."""
@@ -207,24 +231,31 @@ class GatedModel:
         np.add.at(grads["embed"], source.ravel(), flat @ p["w"].T)
         return grads, h
 
-    def fit(self, texts: list[np.ndarray], updates: int = 700, lanes: int = 64, window: int = 24, rate: float = 4e-3) -> None:
-        """Adam over consecutive windows of the texts, the state carried on between them."""
-        source, target, fresh = laid_out(texts, lanes)
-        first = {k: np.zeros_like(v) for k, v in self.p.items()}
-        second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        at, h = 0, np.zeros((source.shape[1], HIDDEN), np.float32)
-        for k in range(1, updates + 1):
-            if at >= len(source):
-                at, h = 0, np.zeros_like(h)
-            grads, h = self.gradients(source[at:at + window], target[at:at + window], fresh[at:at + window], h)
-            at += window
-            now = rate * min(1.0, 2 * (1 - k / (updates + 1))) * math.sqrt(1 - 0.99**k) / (1 - 0.9**k)
-            size = source.shape[1] * window
+    def fit(self, texts: list[np.ndarray], updates: int = 0, lanes: int = 256, window: int = 24, rate: float = 4e-3) -> None:
+        """Adam over all words of the texts, again from the start until there were `updates`.
+
+        The texts are laid end to end and cut into lanes of equal length; the
+        state is carried on between the windows of a lane.
+        """
+        target = np.concatenate(texts)
+        begins = np.zeros(len(target), bool)
+        begins[np.cumsum([0, *map(len, texts[:-1])])] = True
+        lanes = min(lanes, -(-len(target) // window))
+        shape = lanes, -(-len(target) // lanes)
+        source, target, fresh = (np.ascontiguousarray(np.resize(x, shape).T) for x in (np.roll(target, 1), target, begins))
+        h = np.zeros((lanes, HIDDEN), np.float32)
+        starts = range(0, len(source), window)
+        for k in range(max(updates, len(starts))):
+            at = starts[k % len(starts)]
+            grads, h = self.gradients(source[at:at + window], target[at:at + window], fresh[at:at + window], h if at else np.zeros_like(h))
+            self.updates += 1
+            now = rate * math.sqrt(1 - 0.99**self.updates) / (1 - 0.9**self.updates)
+            size = target[at:at + window].size
             for name, g in grads.items():
                 g /= size
-                first[name] += 0.1 * (g - first[name])
-                second[name] += 0.01 * (g * g - second[name])
-                self.p[name] -= now * first[name] / (np.sqrt(second[name]) + 1e-6)
+                self.first[name] += 0.1 * (g - self.first[name])
+                self.second[name] += 0.01 * (g * g - self.second[name])
+                self.p[name] -= now * self.first[name] / (np.sqrt(self.second[name]) + 1e-6)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each whole text, up to the shares of rare words in their class."""
@@ -292,12 +323,50 @@ def laid_out(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarra
     return np.ascontiguousarray(source.T), np.ascontiguousarray(target.T), np.ascontiguousarray(fresh.T)
 
 
+def _sum(a: tuple | None, b: tuple | None) -> tuple | None:
+    return a and b and tuple(x + y for x, y in zip(a, b)) or a or b
+
+
+def train(model: GatedModel, texts: DataFrame, table, n_words: int, rate: float = 4e-3) -> int:
+    """Train on every row of (doc_id, text), `n_words` words in all; returns how many words were learned from.
+
+    `table` is the broadcast `WordTable`.  Small tables are read by few tasks,
+    so that each has enough to learn from.
+    """
+    context, learned = texts.sparkSession.sparkContext, 0
+    for k in range(ROUNDS):
+        shared, now = context.broadcast(model), rate * (1 - k / ROUNDS)
+
+        def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, held, size, seen = copy.deepcopy(shared.value), [], 0, 0
+            before = own.updates
+            for batch in batches:
+                for text in batch.column(0):
+                    held.append(table.value.ids(words(text.as_py())))
+                    size += len(held[-1])
+                    if size >= _HELD_WORDS:
+                        own.fit(held, rate=now)
+                        held, size, seen = [], 0, seen + size
+            if held:
+                own.fit(held, LEAST_UPDATES - (own.updates - before), rate=now)
+            if seen + size:
+                yield pa.RecordBatch.from_pydict({"n": [seen + size], "updates": [own.updates], "state": [own.state().tobytes()]})
+
+        mine = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == k).select("text")
+        states = mine.coalesce(max(1, n_words // TASK_WORDS)).mapInArrow(fitted, "n bigint, updates bigint, state binary")
+        weighed = states.rdd.map(lambda r: (r.n, r.n * r.updates, r.n * np.frombuffer(r.state, np.float32).astype(float)))
+        if total := weighed.treeAggregate(None, _sum, _sum):
+            n, updates, state = total
+            model.resume(state / n, updates // n)
+            learned += n
+    return learned
+
+
 def score_documents(
     docs: DataFrame,
     learn: Column,
     doc_id: str = "doc_id",
     text: str = "text",
-    sample: int = SAMPLE,
     listed_words: int = LISTED_WORDS,
 ) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
@@ -308,8 +377,7 @@ def score_documents(
     it has the end mark alone.  Repeated rows are scored each.  Without any
     training rows all words are unseen.
 
-    The network learns from about `sample` training documents, chosen by hashed
-    text; counts come from all of them.  `listed_words` of the vocabulary travel
+    Counts and network come from all training documents.  `listed_words` of the vocabulary travel
     with the tasks, the rest is joined.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -336,13 +404,7 @@ def score_documents(
     shared = context.broadcast(table)
 
     model = GatedModel(np.array([r["n"] for r in ranked[:network]] or [1.0], float), form_counts)
-    held = rows.where("learn")
-    share = min(1.0, sample / max(1, held.count()))
-    ids = F.arrow_udf(lambda texts: pa.array([shared.value.ids(words(t.as_py())).tobytes() for t in texts], pa.binary()), "binary")
-    picked = held.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    texts = [np.frombuffer(r["ids"], np.int32) for r in picked.select(ids("text").alias("ids")).collect()]
-    if texts:
-        model.fit(texts)
+    train(model, rows.where("learn"), shared, total[0])
     network_shared = context.broadcast(model)
 
     def score(column: pa.Array) -> pa.Array:

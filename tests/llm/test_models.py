@@ -56,6 +56,17 @@ def test_language_model_base_is_exact_and_network_is_better(spark, phrases):
     assert sum(found[k].score for k in held) > sum(found[k].base_score for k in held) * 0.95
 
 
+def test_network_learns_from_every_training_word(spark, monkeypatch):
+    # Made-up texts: many distinct ones, many copies of one, and many nulls.
+    texts = [f"a{k} b c" for k in range(6000)] + ["same words"] * 3000 + [None] * 3000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned, train = [], gated_lm.train
+    monkeypatch.setattr(gated_lm, "train", lambda *a: learned.append(train(*a)))
+    monkeypatch.setattr(gated_lm, "TASK_WORDS", 10_000)  # several tasks
+    assert gated_lm.score_documents(docs, F.col("doc_id") % 2 == 0).count() == len(texts)
+    assert learned == [sum(len((t or "").split()) + 1 for t in texts[::2])]
+
+
 def test_probabilities_of_the_next_word_add_up_to_one():
     import numpy as np
 
