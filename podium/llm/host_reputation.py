@@ -17,6 +17,17 @@ from podium.llm.shrinkage import shrunk_rates
 
 BAD_SHARE = 0.5
 DEVIATIONS = 1.645
+#: Common suffixes of two labels, under which sites register their own domains.
+LONG_SUFFIXES = tuple(
+    f"{kind}.{country}"
+    for country, kinds in {
+        "ar": "com gob org", "au": "com net org edu gov id", "br": "com net org edu gov", "cn": "com net org edu gov ac", "hk": "com net org edu gov",
+        "id": "co or ac go", "il": "co org ac gov", "in": "co net org ac gov", "jp": "co ne or ac go", "kr": "co or ac go", "mx": "com org edu gob",
+        "my": "com net org edu gov", "nz": "co net org ac govt", "pl": "com net org edu gov", "sg": "com net org edu gov", "th": "co or ac go",
+        "tr": "com net org edu gov", "tw": "com net org edu gov", "ua": "com net org edu gov", "uk": "co org ac gov me ltd plc net", "za": "co org ac gov",
+    }.items()
+    for kind in kinds.split()
+)
 
 
 def url_host(url: Column) -> Column:
@@ -43,17 +54,22 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return found
 
 
-def host_verdicts(outcomes: DataFrame, bad_share: float = BAD_SHARE, deviations: float = DEVIATIONS) -> DataFrame:
+def host_verdicts(
+    outcomes: DataFrame, bad_share: float = BAD_SHARE, deviations: float = DEVIATIONS, long_suffixes: Sequence[str] = LONG_SUFFIXES
+) -> DataFrame:
     """One row per host of `outcomes` (host, bad boolean): host, bad_rate, least_bad_rate, verdict.
 
-    The suffix is the host's last label and the registered domain its last two.
+    The suffix is the host's last label, or its last two if they are one of
+    `long_suffixes`; the registered domain has one label more.
     A null outcome counts for nothing.
     """
     counted = outcomes.groupBy("host").agg(
         F.sum(F.col("bad").cast("int")).alias("good"), F.count("bad").alias("total")
     ).fillna(0, ["good"])
+    last, two, three = (F.substring_index("host", ".", -k) for k in (1, 2, 3))
+    long = two.isin(*long_suffixes)
     nested = counted.select(
-        F.substring_index("host", ".", -1).alias("suffix"), F.substring_index("host", ".", -2).alias("domain"), "host", "good", "total"
+        F.when(long, two).otherwise(last).alias("suffix"), F.when(long, three).otherwise(two).alias("domain"), "host", "good", "total"
     )
     rates = shrunk_rates(nested, ["suffix", "domain", "host"])
     n = F.col("alpha") + F.col("beta")

@@ -162,3 +162,16 @@ def test_url_rules_and_reputation(spark):
         ("bad.example.org", "/x", None, "block"), ("new.example.org", "", None, "allow"), ("a.fr.org", "/fr/1", "org/fr/", "allow"),
         ("x.net", "", None, "allow"), ("x.net", "/", "net/", "block"), ("", "", None, "allow"), ("", "", None, "allow"), ("org", "/fr/", "org/fr/", "allow"),
     ]
+
+
+def test_sites_under_a_suffix_of_two_labels_have_their_own_domain(spark):
+    # Made-up hosts: one site with good pages among many with bad ones.
+    counts = {"a.good": (40, 0), "b.good": (40, 0), "new.good": (0, 1)} | {f"www.bad{k}": (0, 20) for k in range(9)}
+
+    def rates(suffix, **options):
+        rows = [(f"{host}.{suffix}", bad) for host, n in counts.items() for bad in (False, True) for _ in range(n[bad])]
+        found = host_reputation.host_verdicts(spark.createDataFrame(rows, "host string, bad boolean"), **options).collect()
+        return {r.host.removesuffix("." + suffix): (round(r.bad_rate, 9), r.verdict) for r in found}
+
+    assert rates("co.uk") == rates("com") == rates("own.example", long_suffixes=["own.example"])
+    assert rates("co.uk", long_suffixes=[]) != rates("com")
