@@ -7,13 +7,15 @@ item leaks when the tiles cover enough of its words, in whatever order its
 passages stand in the document.
 
 Words are compared in lower case without punctuation.  The benchmark reaches
-the tasks in blocks of bounded size, so its size has no limit: each block adds
-one more comparison to the same scan of the documents.
+the tasks in blocks of bounded size.  If there are several, each has its own scan
+of the documents and is let go before the next is sent, so neither the tasks nor
+the driver program ever hold the whole benchmark.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.llm.frames import stored, unused
 from podium.llm.words import SHINGLE_WORDS, shingles, word_hashes
 
 COVERAGE = 0.5
@@ -46,7 +49,7 @@ class BenchmarkBlock:
         tiles = [shingles(w) if len(w) >= SHINGLE_WORDS else w[:0] for w in words]
         seeds = np.concatenate([*tiles, np.empty(0, np.uint64)])
         order = np.argsort(seeds, kind="stable")
-        item = np.repeat(np.arange(len(rows)), [len(t) for t in tiles])
+        item = np.repeat(np.arange(len(rows)), np.array([len(t) for t in tiles], np.int64))
         place = np.concatenate([*[np.arange(len(t)) for t in tiles], np.empty(0, np.int64)])
         likely = np.zeros(1 << 20, bool)
         likely[(seeds >> np.uint64(44)).astype(np.int64)] = True
@@ -132,8 +135,11 @@ def benchmark_leaks(
     item_id: str = "item_id",
     item_text: str = "text",
     block_chars: int = BLOCK_CHARS,
-) -> Column:
-    """Column: array of (item_id, coverage, words) of the items that leak into `text`.
+) -> Iterator[tuple[Column, bool]]:
+    """For each block of the benchmark: a column, and whether this is the only block.
+
+    The column is an array of (item_id, coverage, words) of the items that leak
+    into `text`.  One of several blocks can be used only until the next is asked for.
 
     Covers the whole text.  A null or empty text, and an item of fewer than five
     words, match nothing; repeated items are reported once per row of the
@@ -141,9 +147,7 @@ def benchmark_leaks(
     """
     context = benchmark.sparkSession.sparkContext
 
-    def scan(rows: list[tuple[int, str]]) -> Column:
-        shared = context.broadcast(BenchmarkBlock.of(rows))
-
+    def scan(shared) -> Column:
         @F.arrow_udf(f"array<struct<{LEAK.replace(' ', ':').replace(',:', ',')}>>")
         def leaks(texts: pa.Array) -> pa.Array:
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("words", pa.int32())]))
@@ -151,18 +155,33 @@ def benchmark_leaks(
 
         return leaks(F.col(text))
 
-    parts = [scan(rows) for rows in _blocks(benchmark, item_id, item_text, block_chars)]
-    if not parts:
-        return F.array().cast("array<struct<item_id:bigint,coverage:double,words:int>>")
-    return reduce(lambda a, b: F.concat(a, b), parts)
+    blocks = _blocks(benchmark, item_id, item_text, block_chars)
+    rows, only = next(blocks, []), True
+    while rows is not None:
+        following = next(blocks, None)
+        only = only and following is None
+        shared = context.broadcast(BenchmarkBlock.of(rows))
+        yield scan(shared), only
+        if not only:
+            shared.destroy()
+        rows = following
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, coverage, words."""
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.explode(benchmark_leaks(text, benchmark, **options)).alias("leak"))
-    return found.select("doc_id", "leak.*")
+    parts = []
+    for leaks, only in benchmark_leaks(text, benchmark, **options):
+        found = docs.select(F.col(doc_id).alias("doc_id"), F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+        parts.append(found if only else stored(found, "leaks"))
+    return reduce(DataFrame.union, parts)
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    return docs.where(F.size(benchmark_leaks(text, benchmark, **options)) == 0)
+    digest, parts = unused(docs, "digest"), []
+    digests = docs.withColumn(digest, F.sha2(F.col(text).cast("binary"), 256))
+    for leaks, only in benchmark_leaks(text, benchmark, **options):
+        if only:
+            return docs.where(F.size(leaks) == 0)
+        parts.append(stored(digests.where(F.size(leaks) > 0).select(digest).distinct(), "leaked"))
+    return digests.join(reduce(DataFrame.union, parts), digest, "left_anti").drop(digest)

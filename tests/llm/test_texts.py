@@ -32,6 +32,18 @@ def test_leaks_are_found_in_any_order_and_clean_texts_left_alone(spark):
     assert decontamination.drop_leaked(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_a_benchmark_of_many_blocks_is_never_held_whole(spark):
+    items = [" ".join(f"{side}{k}" for k in range(9)) for side in "abc"]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate([*items, items[0], None, "free of them"])], "doc_id long, text string, digest string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark, block_chars=1)
+    kept = decontamination.drop_leaked(docs, benchmark, block_chars=1)
+    assert sorted((f.doc_id, f.item_id) for f in found.collect()) == [(0, 0), (1, 1), (2, 2), (3, 0)]
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {4, 5}
+    for result in (found, kept):
+        assert "leaks(" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tiles_do_not_overlap():
     # Two seeds on different diagonals compete for the same words of the document.
     assert decontamination.tiled_words(*map(__import__("numpy").array, ([0, 1, 2, 0], [0, 1, 2, 20]))) == 7
