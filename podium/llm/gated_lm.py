@@ -327,6 +327,11 @@ def _sum(a: tuple | None, b: tuple | None) -> tuple | None:
     return a and b and tuple(x + y for x, y in zip(a, b)) or a or b
 
 
+def training_round() -> Column:
+    """The round in which a row of (doc_id, text) is learned from; copies of a text are spread over all rounds."""
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
+
+
 def train(model: GatedModel, texts: DataFrame, table, n_words: int, rate: float = 4e-3) -> int:
     """Train on every row of (doc_id, text), `n_words` words in all; returns how many words were learned from.
 
@@ -352,7 +357,7 @@ def train(model: GatedModel, texts: DataFrame, table, n_words: int, rate: float
             if seen + size:
                 yield pa.RecordBatch.from_pydict({"n": [seen + size], "updates": [own.updates], "state": [own.state().tobytes()]})
 
-        mine = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == k).select("text")
+        mine = texts.where(training_round() == k).select("text")
         states = mine.coalesce(max(1, n_words // TASK_WORDS)).mapInArrow(fitted, "n bigint, updates bigint, state binary")
         weighed = states.rdd.map(lambda r: (r.n, r.n * r.updates, r.n * np.frombuffer(r.state, np.float32).astype(float)))
         if total := weighed.treeAggregate(None, _sum, _sum):

@@ -67,6 +67,13 @@ def test_network_learns_from_every_training_word(spark, monkeypatch):
     assert learned == [sum(len((t or "").split()) + 1 for t in texts[::2])]
 
 
+def test_copies_of_a_text_are_spread_over_all_rounds(spark):
+    docs = spark.createDataFrame([(k, ("same words", None)[k % 2]) for k in range(8000)], "doc_id long, text string")
+    dealt = docs.groupBy("text", gated_lm.training_round().alias("round")).count().collect()
+    assert len(dealt) == 2 * gated_lm.ROUNDS
+    assert all(0.8 < r["count"] * gated_lm.ROUNDS / 4000 < 1.2 for r in dealt)
+
+
 def test_probabilities_of_the_next_word_add_up_to_one():
     import numpy as np
 
