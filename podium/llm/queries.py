@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import byte_bpe, chat_windows, decontamination, gated_lm, host_reputation, html_text, near_duplicates, personal_data, quality, vector_links
+from podium.llm import byte_bpe, chat_windows, decontamination, gated_lm, host_reputation, html_text, near_duplicates, personal_data, quality
+from podium.llm import source_divergence, token_counts, turn_repair, vector_links
 from podium.llm.frames import open_table
+from podium.session import work_dir
 
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
@@ -138,3 +140,44 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's near-duplicates among those with its label."""
     return vector_links.vector_links(open_table(spark, folder, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, cache: str | None = None) -> DataFrame:
+    """Token counts of every document; counts in the lasting folder `cache` are used again (default: a new folder)."""
+    tokenizer = token_counts.read_tokenizer(spark)
+    return token_counts.count_tokens(open_table(spark, folder, "documents"), tokenizer, cache or work_dir(spark, "token_counts"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words."""
+    return source_divergence.source_divergence(open_table(spark, folder, "documents"))
+
+
+def _repaired_digests(batches: Iterator[pa.RecordBatch], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """Digest repaired turns, one conversation after the other, holding no text back."""
+    now, digest = [], None
+    closed = lambda: pa.RecordBatch.from_arrays([pa.array(now, kind), pa.array([digest.hexdigest()])], ["conv_id", "repaired_sha256"])
+    for batch in batches:
+        for conv, role, text in zip(*(batch.column(name).to_pylist() for name in ("conv_id", "role", "text"))):
+            if now != [conv]:
+                if now:
+                    yield closed()
+                now, digest = [conv], hashlib.sha256()
+            else:
+                digest.update(b"\n")
+            digest.update(f"{role}:{text}".encode("utf-8", "replace"))
+    if now:
+        yield closed()
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, its cheapest edits, and a digest of its repaired turns."""
+    turns, audits = turn_repair.repair(conversations)
+    kind = turns.select("conv_id").limit(0).toArrow().schema.field("conv_id").type
+    # A digest needs its conversation in order; the rows only pass through.
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "position", "step")
+    digests = ordered.mapInArrow(
+        lambda batches: _repaired_digests(batches, kind), f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, repaired_sha256 string"
+    ).withColumnRenamed("conv_id", "repaired")
+    joined = audits.join(digests, audits["conv_id"].eqNullSafe(digests["repaired"]), "left").drop("repaired")
+    return joined.withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
