@@ -220,6 +220,24 @@ def _text_encoder(shared) -> TextEncoder:
     return _held[0]
 
 
+def _encoded(encoder: TextEncoder, texts: pa.Array) -> pa.Array:
+    """The ids of each text; none for a null."""
+    out = [encoder.ids(text.as_py() or "") for text in texts]
+    ends = np.cumsum([0, *(len(x) // 4 for x in out)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), np.int32)))
+
+
+def _decoded(encoder: TextEncoder, lists: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for; null for a null."""
+    # Taking tokens by id lays their bytes end to end; a list's text is one stretch of them.
+    tokens = encoder.by_id.take(lists.flatten())
+    token_starts = np.frombuffer(tokens.buffers()[1], np.int64, len(tokens) + 1, 8 * tokens.offset)
+    list_ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    starts = token_starts[np.concatenate(([0], list_ends))].astype(np.int32)
+    missing = None if not lists.null_count else pc.is_valid(lists).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lists), [missing, pa.py_buffer(starts), tokens.buffers()[2]])
+
+
 def encode_column(text: str, ranks: dict[bytes, int]) -> Column:
     """Column: the ids of a whole text, each match of `PATTERN` encoded on its own.
 
@@ -229,10 +247,7 @@ def encode_column(text: str, ranks: dict[bytes, int]) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(ranks)
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _text_encoder(shared)
-        out = [encoder.ids(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *(len(x) // 4 for x in out)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(out), np.int32)))
+        return _encoded(_text_encoder(shared), texts)
 
     return F.arrow_udf(encode, "array<int>")(F.col(text))
 
@@ -240,16 +255,18 @@ def encode_column(text: str, ranks: dict[bytes, int]) -> Column:
 def decode_column(ids: str, ranks: dict[bytes, int]) -> Column:
     """Column: the bytes that a list of ids stands for (null for a null list)."""
     shared = SparkSession.active().sparkContext.broadcast(ranks)
-
-    def decode(lists: pa.Array) -> pa.Array:
-        # Taking tokens by id lays their bytes end to end; a list's text is one stretch of them.
-        tokens = _text_encoder(shared).by_id.take(lists.flatten())
-        token_starts = np.frombuffer(tokens.buffers()[1], np.int64, len(tokens) + 1, 8 * tokens.offset)
-        list_ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-        starts = token_starts[np.concatenate(([0], list_ends))].astype(np.int32)
-        missing = None if not lists.null_count else pc.is_valid(lists).buffers()[1]
-        return pa.Array.from_buffers(pa.binary(), len(lists), [missing, pa.py_buffer(starts), tokens.buffers()[2]])
-
     # Spark would run the encoder a second time inside a call made directly on its result.
     held = F.when(F.col(ids).isNotNull(), F.col(ids))
-    return F.arrow_udf(decode, "binary")(held)
+    return F.arrow_udf(lambda lists: _decoded(_text_encoder(shared), lists), "binary")(held)
+
+
+def round_trip_column(text: str, ranks: dict[bytes, int]) -> Column:
+    """Column: a text's `ids`, and the bytes `decoded` from them, by one encoder in each task."""
+    shared = SparkSession.active().sparkContext.broadcast(ranks)
+
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _text_encoder(shared)
+        ids = _encoded(encoder, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(encoder, ids)], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids:array<int>,decoded:binary>")(F.col(text))

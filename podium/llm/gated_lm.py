@@ -258,69 +258,41 @@ class GatedModel:
                 self.p[name] -= now * self.first[name] / (np.sqrt(self.second[name]) + 1e-6)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log probability of each whole text, up to the shares of rare words in their class."""
+        """Natural log probability of each whole text, up to the shares of rare words in their class.
+
+        Texts of about equal length run side by side, and each leaves once it
+        has ended, so a long text costs what it would cost alone.
+        """
+        out = np.zeros(len(texts))
         if not texts:
-            return np.empty(0)
-        source, target, fresh = laid_out(texts, min(LANES, len(texts)))
+            return out
         inputs = self.p["embed"] @ self.p["w"] + self.p["b"]
-        h, said = np.zeros((source.shape[1], HIDDEN), np.float32), []
-        for at in range(0, len(source), WINDOW):
-            states = []
-            for t in range(at, min(at + WINDOW, len(source))):
-                h = self.step(inputs[source[t]], h * ~fresh[t][:, None])[0]
+        longest_first = np.argsort([-len(text) for text in texts], kind="stable")
+        for at in range(0, len(texts), LANES):
+            lanes = longest_first[at:at + LANES]
+            out[lanes] = self._score_lanes([texts[k] for k in lanes], inputs)
+        return out
+
+    def _score_lanes(self, texts: list[np.ndarray], inputs: np.ndarray) -> np.ndarray:
+        """`score` of texts sorted by falling length, carrying their states from window to window."""
+        sizes = np.array([len(text) for text in texts])
+        flat, starts = np.concatenate(texts), np.cumsum(sizes) - sizes
+        # The input before a text's first word is the end mark, which closes every text.
+        source, h, out = flat[starts + sizes - 1], np.zeros((len(texts), HIDDEN), np.float32), np.zeros(len(texts))
+        for at in range(0, sizes[0], WINDOW):
+            running = int(np.searchsorted(-sizes, -at))
+            place = at + np.arange(min(WINDOW, sizes[0] - at))[:, None]
+            real = place < sizes[:running]
+            target = flat[np.where(real, starts[:running] + place, 0)]
+            h, source, states = h[:running], source[:running], []
+            for words in target:
+                h = self.step(inputs[source], h)[0]
                 states.append(h)
-            part = target[at:at + len(states)]
-            real = part.ravel() >= 0
-            values = np.zeros(part.size)
-            values[real] = self.output(np.concatenate(states)[real], part.ravel()[real])[0]
-            said.append(values.reshape(part.shape))
-        flat = np.concatenate(said).T.ravel()
-        return np.array([flat[s:s + len(texts[k])].sum() for k, s in _starts(texts, source.shape)])
-
-
-def _lanes(texts: list[np.ndarray], lanes: int) -> list[list[int]]:
-    """Deal texts out to lanes, longest first, always to the shortest lane."""
-    import heapq
-
-    queue = [(0, k) for k in range(lanes)]
-    out: list[list[int]] = [[] for _ in range(lanes)]
-    for k in sorted(range(len(texts)), key=lambda k: -len(texts[k])):
-        size, lane = heapq.heappop(queue)
-        out[lane].append(k)
-        heapq.heappush(queue, (size + len(texts[k]), lane))
-    return out
-
-
-def _starts(texts: list[np.ndarray], shape: tuple[int, int]) -> list[tuple[int, int]]:
-    """Where each text, in order, starts in the lanes laid end to end."""
-    places = {}
-    for lane, own in enumerate(_lanes(texts, shape[1])):
-        at = lane * shape[0]
-        for k in own:
-            places[k] = at
-            at += len(texts[k])
-    return sorted(places.items())
-
-
-def laid_out(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts side by side, time by lane: input words, next words (-1: none), and where a text begins.
-
-    The input before a text's first word is the end mark, which closes every text.
-    """
-    lanes = min(lanes, len(texts))
-    dealt = _lanes(texts, lanes)
-    steps = max(sum(len(texts[k]) for k in own) for own in dealt)
-    source, target, fresh = np.zeros((lanes, steps), np.int32), np.full((lanes, steps), -1, np.int32), np.zeros((lanes, steps), bool)
-    for lane, own in enumerate(dealt):
-        at = 0
-        for k in own:
-            n = len(texts[k])
-            target[lane, at:at + n] = texts[k]
-            source[lane, at + 1:at + n] = texts[k][:-1]
-            source[lane, at] = texts[k][-1]
-            fresh[lane, at] = True
-            at += n
-    return np.ascontiguousarray(source.T), np.ascontiguousarray(target.T), np.ascontiguousarray(fresh.T)
+                source = words
+            values = np.zeros(target.shape)
+            values[real] = self.output(np.stack(states)[real], target[real])[0]
+            out[:running] += values.sum(0)
+        return out
 
 
 def _sum(a: tuple | None, b: tuple | None) -> tuple | None:

@@ -103,12 +103,8 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, labels: DataFrame, text: str, doc_id: str, sample: int = SAMPLE) -> TextModel | None:
-    """Fit on about `sample` labelled documents, chosen by hashed id; None with under 20 or one class."""
-    counted = labels.count()
-    if not counted:
-        return None
-    share = min(1.0, sample / counted)
-    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    """Fit on the `sample` labelled documents with the smallest hashed ids; None with under 20 or one class."""
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "good", "toxic").limit(sample)
 
     def features(texts: pa.Array) -> pa.Array:
         found = [text_features(t.as_py()) for t in texts]

@@ -122,8 +122,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with a public byte-level vocabulary and decoded again."""
     ranks = byte_bpe.read_ranks(spark)
-    ids = open_table(spark, folder, "documents").select("doc_id", byte_bpe.encode_column("text", ranks).alias("ids"))
-    both = ids.withColumn("decoded", byte_bpe.decode_column("ids", ranks))
+    docs = open_table(spark, folder, "documents")
+    both = docs.select("doc_id", byte_bpe.round_trip_column("text", ranks).alias("t")).select("doc_id", "t.*")
     return both.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -25,7 +25,12 @@ from podium.llm.frames import stored
 TOKENIZER = "word_bpe_49k.json"
 LIMIT = 2048
 
+# Split patterns of which no match holds white space, so that a text's count is the sum of its words' counts.
+_WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
+
 _BATCH_CHARS = 1 << 20
+_REMEMBERED = 200_000
+_SHORT = 64
 _CACHE = "digest binary, n_tokens bigint"
 
 
@@ -54,6 +59,17 @@ class TokenizerFile:
         before = steps[:steps.index(merge)] if merge in steps else steps
         return merge in steps and not special and all(s["type"] in ("NFC", "NFKC", "Lowercase") for s in before)
 
+    @property
+    def counts_words(self) -> bool:
+        """Whether a text's count is the sum of the counts of its words."""
+        first = json.loads(self.data).get("pre_tokenizer") if self.merges_blanks else None
+        first = first and first.get("pretokenizers", [first])[0]
+        return bool(first) and (
+            first["type"] == "WhitespaceSplit"
+            or (first["type"], first.get("behavior"), first.get("invert")) == ("Split", "Removed", True)
+            and first["pattern"].get("Regex") in _WORD_PATTERNS
+        )
+
     def counter(self) -> Callable[[list[str]], list[int]]:
         """Counts the tokens of each text: no begin, end or added special tokens, nothing cut off."""
         if self.library == "sentencepiece":
@@ -100,9 +116,30 @@ def known_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
 
+def _by_words(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+    """`count` applied once to each distinct word; frequent words are remembered."""
+    known: dict[str, int] = {}
+
+    def counts(texts: list[str]) -> list[int]:
+        if len(known) >= _REMEMBERED:
+            known.clear()
+        split = [text.split(" ") for text in texts]
+        new = list({word for words in split for word in words if word not in known})
+        known.update(zip(new, count(new)))
+        out = [sum(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > _SHORT:
+                del known[word]
+        return out
+
+    return counts
+
+
 def _encoder(tokenizer) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = tokenizer.value.counter()
+        if tokenizer.value.counts_words:
+            count = _by_words(count)
         for batch in batches:
             counts: list[int] = []
             held: list[str] = []

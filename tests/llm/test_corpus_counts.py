@@ -85,3 +85,8 @@ def test_shares_are_exact_for_large_counts():
 
 def test_no_documents_have_no_divergence(spark):
     assert source_divergence.source_divergence(spark.createDataFrame([], "lang string, source string, text string")).count() == 0
+
+
+def test_words_are_counted_apart_only_where_that_is_exact(spark):
+    read = lambda name: token_counts.read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], name)).counts_words
+    assert [read(name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model")] == [True, False, False]
