@@ -23,7 +23,7 @@ from podium.functions.parse import encode_sport
 from podium.functions.text import account_key, blank_to_null, is_image_path, is_missing, upload_path
 from podium.operators.accounts import taken_keys
 from podium.operators.cleaning import clean_details, distinct_requests
-from podium.operators.positions import assign_ids, max_id
+from podium.operators.positions import assign_ids, last_id
 from podium.operators.views import sales
 from podium.session import stable
 from podium.sources import schemas
@@ -70,11 +70,11 @@ def _present(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(False))
 
 
-def _numbered(rows: DataFrame, status: Column, table: DataFrame, key: str, out: str) -> DataFrame:
-    """Outcomes with ids for ok rows: the k-th ok row by seq gets max(key) + k."""
+def _numbered(rows: DataFrame, status: Column, t: Tables, table: str, out: str) -> DataFrame:
+    """Outcomes with ids for ok rows: the k-th ok row by seq gets the table's last id + k."""
     checked = stable(rows.withColumn("status", status))
     ids = assign_ids(
-        checked.where(F.col("status") == OK).select("seq"), [F.col("seq").asc()], max_id(table, key), out
+        checked.where(F.col("status") == OK).select("seq"), [F.col("seq").asc()], last_id(t, table), out
     )
     return checked.join(ids, "seq", "left")
 
@@ -138,8 +138,8 @@ def register_accounts(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
     """
     checked = stable(validate_registrations(t, forms))
     base = F.when(
-        F.col("role_out") == "client", max_id(t.client, "client_id")
-    ).otherwise(max_id(t.photographer, "photographer_id"))
+        F.col("role_out") == "client", last_id(t, "client")
+    ).otherwise(last_id(t, "photographer"))
     ids = assign_ids(
         checked.where(F.col("status") == OK).select("seq", "role_out"), [F.col("seq").asc()], base, "account_id",
         by=["role_out"],
@@ -173,7 +173,7 @@ def add_photographers(t: Tables, forms: DataFrame) -> tuple[Tables, DataFrame]:
         .when(F.col("__taken") | (F.col("seq") != F.col("__first")), DUPLICATE)
         .otherwise(OK)
     )
-    checked = _numbered(rows, status, t.photographer, "photographer_id", "photographer_id")
+    checked = _numbered(rows, status, t, "photographer", "photographer_id")
     accepted = checked.where(F.col("status") == OK).select(
         "photographer_id", "first_name", "last_name", "email", blank_to_null("phone").alias("phone")
     )
@@ -195,7 +195,7 @@ def add_events(t: Tables, requests: DataFrame) -> tuple[Tables, DataFrame]:
     The numeric sport code is stored as given (0 included); date order is not
     checked.  Outcomes: seq, status, event_id, sport_id.
     """
-    checked = _numbered(requests, _event_status(), t.sport_event, "event_id", "event_id")
+    checked = _numbered(requests, _event_status(), t, "sport_event", "event_id")
     checked = checked.withColumn("sport_id", F.when(F.col("status") == OK, F.col("sport_id")))
     accepted = checked.where(F.col("status") == OK)
     tables = t.append(sport_event=accepted)
@@ -207,7 +207,7 @@ def add_event_requests(t: Tables, proposals: DataFrame) -> tuple[Tables, DataFra
 
     Outcomes: seq, status, request_id, sport_id (both NULL when rejected).
     """
-    checked = _numbered(proposals, _event_status(), t.event_request, "request_id", "request_id")
+    checked = _numbered(proposals, _event_status(), t, "event_request", "request_id")
     checked = checked.withColumn("sport_id", F.when(F.col("status") == OK, encode_sport("sport")))
     accepted = checked.where(F.col("status") == OK)
     tables = t.append(event_request=accepted)
@@ -251,7 +251,7 @@ def add_packages(t: Tables, rows: DataFrame) -> tuple[Tables, DataFrame]:
         .when(~_present("__owner"), CONSTRAINT)
         .otherwise(OK)
     )
-    checked = _numbered(rows, status, t.photo_package, "package_id", "package_id")
+    checked = _numbered(rows, status, t, "photo_package", "package_id")
     accepted = checked.where(F.col("status") == OK)
     tables = t.append(photo_package=accepted)
     return tables, checked.select("seq", "status", "package_id")
@@ -532,7 +532,8 @@ def ingest_purchase_requests(t: Tables, requests: DataFrame, as_of) -> tuple[Tab
     First failure wins: missing_field when an id is NULL or 0; not_enrolled
     when the package is unknown or its owner is not enrolled in the event;
     constraint when the client is unknown.  Accepted carts become purchases
-    dated `as_of`, not delivered, with cleaned athlete details.
+    dated `as_of` (a date, or a column of the carts), not delivered, with
+    cleaned athlete details.
     Outcomes: seq, status, purchase_id.
     """
     req = distinct_requests(requests).drop("photographer_id")
@@ -551,9 +552,9 @@ def ingest_purchase_requests(t: Tables, requests: DataFrame, as_of) -> tuple[Tab
         .when(~_present("__client"), CONSTRAINT)
         .otherwise(OK)
     )
-    checked = _numbered(rows, status, t.purchase, "purchase_id", "purchase_id")
+    checked = _numbered(rows, status, t, "purchase", "purchase_id")
     accepted = clean_details(checked.where(F.col("status") == OK)).withColumns(
-        {"purchase_date": F.lit(as_of).cast("date"), "delivered": F.lit(False)}
+        {"purchase_date": (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("date"), "delivered": F.lit(False)}
     )
     tables = t.append(purchase=accepted)
     return tables, checked.select("seq", "status", "purchase_id")
@@ -630,7 +631,7 @@ def deliver_photos(t: Tables, files: DataFrame) -> Tables:
     the purchase's package is not checked.
     """
     photos = files if "photo_id" in files.columns else assign_ids(
-        files, [F.col("seq").asc()], max_id(t.delivered_photo, "photo_id"), "photo_id"
+        files, [F.col("seq").asc()], last_id(t, "delivered_photo"), "photo_id"
     )
     delivered = files.select("purchase_id").distinct().withColumn("__now", F.lit(True))
     purchase = t.purchase.join(delivered, "purchase_id", "left").withColumn(
@@ -643,37 +644,47 @@ def add_portfolio_photos(t: Tables, files: DataFrame) -> Tables:
     """Append one portfolio photo per accepted file, ids continuing in seq order
     unless the files already carry a `photo_id`."""
     photos = files if "photo_id" in files.columns else assign_ids(
-        files, [F.col("seq").asc()], max_id(t.portfolio_photo, "photo_id"), "photo_id"
+        files, [F.col("seq").asc()], last_id(t, "portfolio_photo"), "photo_id"
     )
     return t.append(portfolio_photo=photos)
 
 
-def replace_profile_photos(t: Tables, files: DataFrame) -> Tables:
-    """Upsert one profile photo per photographer.
+def latest_profile_photos(files: DataFrame) -> DataFrame:
+    """Each photographer's new profile photo: photographer_id, photo_date, path.
 
-    The photographer's latest upload (largest upload_id) wins, and its
-    smallest-seq file becomes the profile photo; other photographers' rows
-    stay as stored.
+    The latest upload (largest upload_id) wins, with its smallest-seq file.
     """
     latest = files.groupBy("photographer_id").agg(F.max("upload_id").alias("upload_id"))
-    chosen = (
+    return (
         files.join(latest, ["photographer_id", "upload_id"], "left_semi")
         .groupBy("photographer_id")
         .agg(F.min_by(F.struct("photo_date", "path"), F.col("seq")).alias("__f"))
         .select("photographer_id", "__f.photo_date", "__f.path")
     )
+
+
+def replace_profile_photos(t: Tables, files: DataFrame) -> Tables:
+    """Upsert one profile photo per photographer (see `latest_profile_photos`); others' rows stay as stored."""
+    chosen = latest_profile_photos(files)
     kept = t.profile_photo.join(chosen.select("photographer_id"), "photographer_id", "left_anti")
     return t.replace(profile_photo=kept.unionByName(typed(chosen, "profile_photo")))
 
 
+def show_profile_photos(t: Tables, files: DataFrame) -> Tables:
+    """Put photographers' new profile photos on their profiles, as '/' and the path."""
+    chosen = latest_profile_photos(files).select("photographer_id", F.concat(F.lit("/"), "path").alias("__path"))
+    shown = t.photographer.join(chosen, "photographer_id", "left").withColumn("photo_path", F.coalesce("__path", "photo_path"))
+    return t.replace(photographer=typed(shown, "photographer"))
+
+
 def apply_uploads(t: Tables, manifest: DataFrame, outcomes: DataFrame) -> Tables:
     """Write the files of accepted uploads to the table of their target."""
     accepted = outcomes.where(F.col("status") == OK).select("upload_id", "target")
     files = manifest.join(accepted, "upload_id", "inner")
     # Delivered and portfolio photos are numbered in one pass, each target
     # continuing its own table's ids in seq order.
-    base = F.when(F.col("target") == "delivery", max_id(t.delivered_photo, "photo_id")).otherwise(
-        max_id(t.portfolio_photo, "photo_id")
+    base = F.when(F.col("target") == "delivery", last_id(t, "delivered_photo")).otherwise(
+        last_id(t, "portfolio_photo")
     )
     numbered = assign_ids(
         files.where(F.col("target") != "profile"), [F.col("seq").asc()], base, "photo_id", by=["target"]

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.session import ensure_checkpoint_dir, work_dir
+from podium.sources import schemas
+from podium.sources.tables import Tables
 
 _ROW = "__row"
 _PART = "__part"
@@ -103,6 +105,12 @@ def max_id(table: DataFrame, key: str) -> Column:
     return table.select(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
 
 
+def last_id(tables: Tables, name: str) -> Column:
+    """The last id that a table has given out: the largest it holds or, where rows are gone, the recorded one."""
+    largest, recorded = max_id(tables[name], schemas.KEYS[name]), tables.version.last_ids.get(name, 0)
+    return F.greatest(largest, F.lit(recorded).cast("bigint")) if recorded else largest
+
+
 def append_rows(
     table: DataFrame,
     rows: DataFrame,

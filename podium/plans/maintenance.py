@@ -20,7 +20,7 @@ from podium.operators import changes, quality, views
 from podium.plans.reports import REPORT_DATE
 from podium.session import work_dir
 from podium.sources import schemas
-from podium.sources.tables import Tables, load_tables, read_table, write_changes, write_concurrently, write_table
+from podium.sources.tables import Tables, load_tables, write_changes, write_concurrently, write_table
 
 
 def _out(spark: SparkSession, out: str | None, job: str) -> str:
@@ -154,7 +154,8 @@ def load_marketplace_tables(spark: SparkSession, location: str, out: str | None
     """
     folder = _out(spark, out, "typed_tables").rstrip("/")
     names = [*schemas.STORED, *schemas.REQUEST_LOGS]
-    typed_tables = {name: read_table(spark, location, name, strict=True) for name in names}
+    t = load_tables(spark, location, strict=True)
+    typed_tables = {name: t[name] for name in names}
     write_concurrently([(df, f"{folder}/{name}.parquet", "parquet", "errorifexists") for name, df in typed_tables.items()])
     counts = []
     for name in names:

@@ -11,14 +11,16 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from podium.sources import schemas
-
+from podium.sources.versions import StoreVersion, new_folder, newest_version, publish
 
 # Tables that exist only after the first job that fills them.
 CREATED = ("event_request", "profile_photo")
@@ -42,12 +44,18 @@ class Tables:
         frames: Mapping[str, DataFrame] | None = None,
         appended: Mapping[str, DataFrame] | None = None,
         replaced: Iterable[str] = (),
+        version: StoreVersion = StoreVersion(),
     ):
+        self.version = version
         self._opener = opener
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._appended: dict[str, DataFrame] = dict(appended or {})
         self._replaced: set[str] = set(replaced)
 
+    def stored(self, name: str) -> DataFrame:
+        """The table as it was opened, without any change."""
+        return self._opener(name)
+
     def base(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._opener(name)
@@ -68,7 +76,7 @@ class Tables:
         merged = dict(self._frames)
         merged.update(frames)
         appended = {k: v for k, v in self._appended.items() if k not in frames}
-        return Tables(self._opener, merged, appended, self._replaced | set(frames))
+        return Tables(self._opener, merged, appended, self._replaced | set(frames), self.version)
 
     def append(self, **rows: DataFrame) -> "Tables":
         """A new bundle in which rows are appended to the named tables."""
@@ -76,7 +84,17 @@ class Tables:
         for name, df in rows.items():
             df = typed(df, name)
             appended[name] = appended[name].unionByName(df) if name in appended else df
-        return Tables(self._opener, dict(self._frames), appended, self._replaced)
+        return Tables(self._opener, dict(self._frames), appended, self._replaced, self.version)
+
+    def with_appended(self, how: Callable[[DataFrame], DataFrame]) -> "Tables":
+        """A new bundle whose appended rows went through `how`, for example to be stored."""
+        appended = {name: how(rows) for name, rows in self._appended.items()}
+        return Tables(self._opener, dict(self._frames), appended, self._replaced, self.version)
+
+    def with_last_id(self, name: str, last_id: int) -> "Tables":
+        """A new bundle in which new rows of `name` get ids above `last_id`, also if rows are gone."""
+        version = replace(self.version, last_ids={**self.version.last_ids, name: last_id})
+        return Tables(self._opener, dict(self._frames), dict(self._appended), self._replaced, version)
 
     def appended(self, name: str) -> DataFrame | None:
         return self._appended.get(name)
@@ -109,8 +127,10 @@ def _missing_path(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
-    """Read one table with its declared schema.
+def read_table(
+    spark: SparkSession, location: str, name: str, fmt: str = "parquet", strict: bool = False, folders: list[str] | None = None
+) -> DataFrame:
+    """Read one table with its declared schema, from `folders` if the store's version names some.
 
     The tables that jobs create (`CREATED`) read as empty with the full schema
     until they exist; any other missing table is an error.  Missing purchase
@@ -121,7 +141,7 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     parse as its declared type.
     """
     declared = schemas.SCHEMAS[name]
-    path = _table_path(location, name, fmt)
+    path = folders or _table_path(location, name, fmt)
     reader = spark.read.format(fmt).options(**_options(fmt))
     try:
         if strict and fmt not in ("parquet", "orc"):
@@ -129,7 +149,7 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
             # schema and fail on the first value that does not fit it.
             df = reader.schema(declared).option("mode", "FAILFAST").load(path)
         elif strict:
-            stored = reader.load(path).schema
+            stored = _merged_schema(reader, name, path)
             check_types(name, stored, declared)
             present = [f.name for f in stored.fields]
             df = spark.read.format(fmt).options(**_options(fmt)).schema(
@@ -146,6 +166,16 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+def _merged_schema(reader: DataFrameReader, name: str, path: str | list[str]) -> StructType:
+    """The columns of all files of a table; a column stored with two types is a mismatch."""
+    try:
+        return reader.option("mergeSchema", "true").load(path).schema
+    except PySparkException as error:
+        if not (error.getCondition() or "").startswith("CANNOT_MERGE"):
+            raise
+        raise SchemaMismatch(f"{name}: {error}") from error
+
+
 def check_types(name: str, stored: StructType, declared: StructType) -> None:
     """Raise when a stored column exists with a type other than declared.
 
@@ -173,8 +203,9 @@ def evolve_purchases(df: DataFrame) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, location: str, fmt: str = "parquet", strict: bool = False) -> Tables:
-    """Open the marketplace tables stored under `location`, one file per table."""
-    return Tables(lambda name: read_table(spark, location, name, fmt, strict))
+    """Open the marketplace tables of a store: its newest version, or one file or folder per table."""
+    version = newest_version(spark, location) if fmt == "parquet" else StoreVersion()
+    return Tables(lambda name: read_table(spark, location, name, fmt, strict, version.folders.get(name)), version=version)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", partition_by: Iterable[str] = ()) -> None:
@@ -201,6 +232,53 @@ def write_changes(tables: Tables, location: str, fmt: str = "parquet") -> list[s
     return sorted(tables.changes())
 
 
+# Tables whose ids the jobs give out.
+NUMBERED = ("client", "photographer", "sport_event", "event_request", "photo_package", "purchase", "delivered_photo", "portfolio_photo")
+
+
+def _last_ids(tables: Tables, written: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The last id that each table has given out, whether or not its row is still there."""
+    found = dict(tables.version.last_ids)
+    largest = [
+        table.agg(F.max(schemas.KEYS[name]).alias("last")).select(F.lit(name).alias("name"), "last")
+        for name in NUMBERED if name in written
+        for table in (tables.stored(name), written[name])
+    ]
+    for row in reduce(DataFrame.unionByName, largest).collect() if largest else []:
+        found[row["name"]] = max(found.get(row["name"], 0), row["last"] or 0)
+    return found
+
+
+def publish_tables(spark: SparkSession, tables: Tables, location: str, store: str, outcomes: Mapping[str, DataFrame] | None = None) -> Tables:
+    """Make `tables`, opened from `location`, the newest version of `store`, and open that version.
+
+    In the same store, appended rows are written alone and unchanged tables not at
+    all.  Another store gets every stored table whole; request logs stay where
+    they are.  `outcomes` are kept in the store under their names, each
+    version's rows added to those before.
+    """
+    store, location = store.rstrip("/"), location.rstrip("/")
+    before, changes, folder = newest_version(spark, store), tables.changes(), new_folder(store)
+    folders = {name: parts for name, parts in tables.version.folders.items() if store == location}
+    rows: dict[str, DataFrame] = {}
+    for name in schemas.SCHEMAS:
+        held = tables.version.folders.get(name) or [_table_path(location, name, "parquet")]
+        how, changed = changes.get(name, (None, None))
+        if name not in schemas.REQUEST_LOGS and (store != location or how == "replace" or (how and name in CREATED)):
+            folders[name], rows[name] = [], tables[name]
+        elif name not in CREATED:
+            folders[name] = held
+            if how:
+                rows[name] = changed
+    rows |= outcomes or {}
+    write_concurrently([(df, f"{folder}/{name}.parquet", "parquet", "errorifexists") for name, df in rows.items()])
+    for name in rows:
+        folders[name] = [*folders.get(name, []), f"{folder}/{name}.parquet"]
+    written = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in rows}
+    publish(spark, store, StoreVersion(before.number + 1, folders, _last_ids(tables, written)))
+    return load_tables(spark, store)
+
+
 def write_concurrently(jobs: list[tuple[DataFrame, str, str, str]], threads: int = 4) -> None:
     """Run independent writes as concurrent Spark jobs.
 
