@@ -1,12 +1,13 @@
 """Run one job from the command line.
 
     python -m podium JOB STORE [--out FOLDER] [--as-of YYYY-MM-DD] [--term TEXT]
-                         [--show N] [--master URL]
+                         [--where CONDITION] [--show N] [--master URL]
 
 Reports write their result as Parquet into --out, or show the first rows when
 no folder is given.  Change, SQL and streaming jobs write their tables into
 --out (or a fresh folder under the session's checkpoint folder) and show
-their outcome table.
+their outcome table.  --where keeps the rows of one account, for example
+"client_id = 5"; Spark applies it before it computes the rest.
 """
 
 from __future__ import annotations
@@ -16,16 +17,16 @@ import datetime
 import inspect
 from collections.abc import Callable
 
-from podium.plans import maintenance, reports, sql_functions
+from podium.plans import maintenance, reports, sql_functions, upkeep
 from podium.streaming import ingest
 
-_WRITES_ITSELF = (maintenance, ingest)
+_WRITES_ITSELF = (maintenance, upkeep, ingest)
 
 
 def jobs() -> dict[str, tuple[Callable, bool]]:
     """Job name -> (function of (spark, store, ...), whether it writes its own outputs)."""
     found: dict[str, tuple[Callable, bool]] = {}
-    for module in (reports, sql_functions, maintenance, ingest):
+    for module in (reports, sql_functions, maintenance, upkeep, ingest):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
@@ -43,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="folder for the job's outputs")
     parser.add_argument("--as-of", type=datetime.date.fromisoformat, help="reporting date")
     parser.add_argument("--term", help="text that a search job looks for")
+    parser.add_argument("--where", help="SQL condition on the result, such as \"photographer_id = 7\"")
     parser.add_argument("--show", type=int, default=20, help="rows to show when nothing is written")
     parser.add_argument("--master", help="Spark master URL, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -63,6 +65,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     result = fn(spark, args.store, **kwargs)
+    if args.where:
+        result = result.where(args.where)
     if args.out and not writes_itself:
         result.write.mode("errorifexists").parquet(args.out)
     else:

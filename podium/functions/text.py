@@ -5,6 +5,7 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
 from pyspark.sql import Column
@@ -80,6 +81,25 @@ def upload_path(c: str | Column) -> Column:
     return strip_one_leading_slash(F.regexp_replace(col_of(c), r"\\", "/"))
 
 
+def _accented_letters() -> dict[str, str]:
+    """Latin letters with accents and the letters without, by Unicode's own decomposition."""
+    letters = {}
+    for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)):
+        plain = "".join(c for c in unicodedata.normalize("NFD", chr(code)) if not unicodedata.combining(c))
+        if len(plain) == 1 and plain != chr(code):
+            letters[chr(code)] = plain
+    return letters
+
+
+_ACCENTED = _accented_letters()
+
+
+def plain_words(c: str | Column) -> Column:
+    """Lower case without accents, one space for each run of white space inside, none at the ends."""
+    bare = F.regexp_replace(F.translate(F.lower(col_of(c)), "".join(_ACCENTED), "".join(_ACCENTED.values())), r"\p{Mn}", "")
+    return F.regexp_replace(trim_ws(bare), r"(?U)\s+", " ")
+
+
 # File endings the browser accepts as images, compared ignoring case.
 IMAGE_SUFFIXES = (".jpg", ".jpeg", ".png", ".gif", ".webp")
 

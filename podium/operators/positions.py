@@ -106,9 +106,12 @@ def max_id(table: DataFrame, key: str) -> Column:
 
 
 def last_id(tables: Tables, name: str) -> Column:
-    """The last id that a table has given out: the largest it holds or, where rows are gone, the recorded one."""
-    largest, recorded = max_id(tables[name], schemas.KEYS[name]), tables.version.last_ids.get(name, 0)
-    return F.greatest(largest, F.lit(recorded).cast("bigint")) if recorded else largest
+    """The last id that a table has given out: the recorded one, also if its row is gone, else the largest it holds."""
+    key, recorded, added = schemas.KEYS[name], tables.version.last_ids.get(name), tables.appended(name)
+    if recorded is None:
+        return max_id(tables[name], key)
+    given = F.lit(recorded).cast("bigint")
+    return given if added is None else F.greatest(given, max_id(added, key))
 
 
 def append_rows(

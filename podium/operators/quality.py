@@ -128,20 +128,17 @@ def _unique(t: Tables, table: str, column: str) -> DataFrame:
 def _foreign_keys(t: Tables, child: str) -> DataFrame:
     """Non-NULL references without a parent row, for every foreign key of one table.
 
-    The child is read once and joined to each parent's distinct keys in turn.
+    The child is read once.  Its rows are counted per referenced id before the
+    shuffle, so only ids, and no rows, look for their parents.
     """
     fks = [(column, parent, key) for c, column, parent, key in FOREIGN_KEYS if c == child]
-    rows = t[child].select(*[column for column, _, _ in fks])
-    for i, (column, parent, key) in enumerate(fks):
-        parents = t[parent].select(F.col(key).alias(column)).distinct().withColumn(f"__found{i}", F.lit(True))
-        rows = rows.join(parents, column, "left")
-    counts = rows.agg(
-        *[
-            F.count(F.when(F.col(column).isNotNull() & F.col(f"__found{i}").isNull(), 1)).alias(f"foreign_key|{column}")
-            for i, (column, _, _) in enumerate(fks)
-        ]
-    )
-    return _rows(child, counts)
+    ids = F.array(*[F.struct(F.lit(i).alias("fk"), F.col(column).alias("id")) for i, (column, _, _) in enumerate(fks)])
+    counted = t[child].select(F.inline(ids)).where("id is not null").groupBy("fk", "id").agg(F.count(F.lit(1)).alias("n"))
+    parents = reduce(DataFrame.unionByName, [t[parent].select(F.lit(i).alias("fk"), F.col(key).alias("id")) for i, (_, parent, key) in enumerate(fks)])
+    lost = counted.join(parents, ["fk", "id"], "left_anti")
+    return _rows(child, lost.agg(*[
+        F.coalesce(F.sum(F.when(F.col("fk") == i, F.col("n"))), F.lit(0)).alias(f"foreign_key|{column}") for i, (column, _, _) in enumerate(fks)
+    ]))
 
 
 def constraint_report(t: Tables) -> DataFrame:

@@ -7,10 +7,10 @@ a `position` per key instead of sorting the whole output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.functions.text import ACCOUNT_COLLATION, blank_to_null, full_name, joined_name
+from podium.functions.text import ACCOUNT_COLLATION, blank_to_null, full_name, joined_name, plain_words
 from podium.operators.catalog import EVENT_COLUMNS, open_events, restrict
 from podium.operators.positions import with_position
 from podium.sources.tables import Tables
@@ -85,12 +85,12 @@ def open_events_for_photographers(t: Tables, as_of, ids: DataFrame | None = None
     """
     people = restrict(t.photographer.select("photographer_id"), ids, "photographer_id")
     events = open_events(t, as_of)
-    pairs = people.crossJoin(events)
+    pairs = people.crossJoin(events.select("event_id"))
     # Only enrolments in open events can remove a pair.
     enrolled = t.enrollment.select("photographer_id", "event_id").join(events.select("event_id"), "event_id", "left_semi")
-    return pairs.join(enrolled, ["photographer_id", "event_id"], "left_anti").select(
-        "photographer_id", *EVENT_COLUMNS
-    )
+    # The events' other columns join last, so pairs travel as two ids.
+    left = pairs.join(enrolled, ["photographer_id", "event_id"], "left_anti")
+    return left.join(events, "event_id").select("photographer_id", *EVENT_COLUMNS)
 
 
 def clients_with_null_event(t: Tables) -> DataFrame:
@@ -112,14 +112,15 @@ def open_events_for_clients(t: Tables, as_of, ids: DataFrame | None = None, null
     if null_aware:
         clients = clients.join(clients_with_null_event(t).select("client_id"), "client_id", "left_anti")
     events = open_events(t, as_of)
-    pairs = clients.crossJoin(events)
+    pairs = clients.crossJoin(events.select("event_id"))
     # Only purchases for open events can remove a pair.
     bought = (
         t.purchase.where(F.col("client_id").isNotNull() & F.col("event_id").isNotNull())
         .select("client_id", "event_id")
         .join(events.select("event_id"), "event_id", "left_semi")
     )
-    return pairs.join(bought, ["client_id", "event_id"], "left_anti").select("client_id", *EVENT_COLUMNS)
+    left = pairs.join(bought, ["client_id", "event_id"], "left_anti")
+    return left.join(events, "event_id").select("client_id", *EVENT_COLUMNS)
 
 
 def purchase_history(t: Tables, ids: DataFrame | None = None) -> DataFrame:
@@ -151,21 +152,29 @@ def purchase_history(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     )
 
 
-def delivery_worklist(t: Tables, ids: DataFrame | None = None) -> DataFrame:
-    """Purchases each photographer must deliver per event, pending first.
+def to_deliver(t: Tables) -> DataFrame:
+    """Purchases with their package's owner, whom the client can expect photos from.
 
-    Needs an existing client, package and package owner, and the owner's
-    enrolment in the purchase's event.  `ids` holds (photographer_id, event_id)
-    pairs.  Positions: delivered NULL, then false, then true; oldest date first
-    (NULL first); then purchase id.
+    Needs an existing client, package and owner, and the owner's enrolment in
+    the purchase's event.
     """
     client = t.client.select("client_id", "first_name", "last_name", "email")
     enrolled = t.enrollment.select("event_id", "photographer_id")
-    rows = (
+    return (
         t.purchase.join(packages_with_owner(t), "package_id", "inner")
         .join(enrolled, ["event_id", "photographer_id"], "left_semi")
         .join(client, "client_id", "inner")
     )
+
+
+def delivery_worklist(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """Purchases each photographer must deliver per event, pending first.
+
+    The purchases are those of `to_deliver`.  `ids` holds (photographer_id,
+    event_id) pairs.  Positions: delivered NULL, then false, then true; oldest date first
+    (NULL first); then purchase id.
+    """
+    rows = to_deliver(t)
     if ids is not None:
         rows = rows.join(ids.select("photographer_id", "event_id"), ["photographer_id", "event_id"], "left_semi")
     rows = rows.select(
@@ -204,12 +213,17 @@ def event_clients(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     )
 
 
-def event_photos(t: Tables, ids: DataFrame | None = None) -> DataFrame:
-    """All delivered photos of each event's purchases, numbered newest first."""
+def photos_of_events(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """All delivered photos of each event's purchases, in no order."""
     bought = restrict(t.purchase.where(F.col("event_id").isNotNull()), ids, "event_id")
-    rows = t.delivered_photo.join(bought.select("purchase_id", "event_id"), "purchase_id", "inner").select(
+    return t.delivered_photo.join(bought.select("purchase_id", "event_id"), "purchase_id", "inner").select(
         "event_id", "photo_id", "photo_date", "purchase_id", "photographer_id", "path"
     )
+
+
+def event_photos(t: Tables, ids: DataFrame | None = None) -> DataFrame:
+    """All delivered photos of each event's purchases, numbered newest first."""
+    rows = photos_of_events(t, ids)
     order = [F.col("photo_date").desc_nulls_last(), F.col("photo_id").desc()]
     return with_position(rows, ["event_id"], order)
 
@@ -225,6 +239,36 @@ def purchase_photos(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     return photos.select("purchase_id", "photo_id", url.alias("url"))
 
 
+def client_galleries(t: Tables) -> DataFrame:
+    """One document per client: its purchases, each with the urls of its photos.
+
+    Purchases are those of `purchase_history`, by id; clients without any have
+    an empty list.  Clients who share an email stay apart.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("photo_id", "url")))
+    photos = purchase_photos(t).groupBy("purchase_id").agg(in_order["url"].alias("photos"))
+    entry = ["purchase_id", "event_name", "venue", "sport_name", "photographer_name", "package_name", "delivered", "photos"]
+    bought = purchase_history(t).join(photos, "purchase_id", "left").withColumn("photos", F.coalesce("photos", F.array().cast("array<string>")))
+    by_client = bought.groupBy("client_id").agg(F.array_sort(F.collect_list(F.struct(*entry))).alias("purchases"))
+    people = t.client.select("client_id", "first_name", "last_name", "email")
+    kind = by_client.schema["purchases"].dataType
+    return people.join(by_client, "client_id", "left").withColumn("purchases", F.coalesce("purchases", F.array().cast(kind)))
+
+
+def race_coverage(t: Tables) -> DataFrame:
+    """The races that a photographer's clients enter at each event, most wanted first.
+
+    Races are compared without case, accents and spacing.  A purchase counts
+    once for each race it names; purchases without races name none.
+    """
+    named = F.array_distinct(F.transform(F.split("races", ","), plain_words))
+    rows = to_deliver(t).select("photographer_id", "event_id", F.explode(named).alias("race")).where("race <> ''")
+    counted = rows.groupBy("photographer_id", "event_id", "race").agg(F.count(F.lit(1)).alias("purchases"))
+    # A window over the few races of one event, after the purchases are counted.
+    wanted = Window.partitionBy("photographer_id", "event_id").orderBy(F.desc("purchases"), "race")
+    return counted.withColumn("position", F.row_number().over(wanted))
+
+
 def unenrolled_purchases(t: Tables) -> DataFrame:
     """Sales whose package owner is not enrolled in the purchase's event."""
     return (

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.text import account_key
 from podium.operators import changes, quality, views
 from podium.plans.reports import REPORT_DATE
-from podium.session import work_dir
-from podium.sources import schemas
+from podium.session import stable, work_dir
+from podium.sources import schemas, uploads
 from podium.sources.tables import Tables, load_tables, write_changes, write_concurrently, write_table
 
 
@@ -97,7 +98,8 @@ def cascade_delete_photographers(spark: SparkSession, location: str, out: str |
     keys = t.photographer.join(client_keys, account_key("email") == F.col("__key"), "left_semi").select(
         "photographer_id"
     )
-    tables, report = changes.cascade_delete_photographers(t, keys)
+    # Stored once: each of the six tables and the report look these keys up.
+    tables, report = changes.cascade_delete_photographers(t, stable(keys))
     return publish(spark, tables, report, _out(spark, out, "cascade_delete_photographers"), "report")
 
 
@@ -135,16 +137,74 @@ def ingest_photo_uploads(spark: SparkSession, location: str, out: str | None = N
 def delivery_worklists(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Write the delivery worklist of every photographer and event.
 
-    Rows stay range-partitioned on (photographer, event, position), so each
-    worklist is a contiguous, ordered run of one file and readers of one
-    worklist skip other files by their Parquet statistics.
+    Each photographer has a folder, `photographer_id=<id>`, whose rows are
+    sorted by event and position; `open_worklist` reads one event's alone.
     """
     rows = views.delivery_worklist(load_tables(spark, location))
     path = f"{_out(spark, out, 'delivery_worklists').rstrip('/')}/delivery_worklist.parquet"
-    write_table(rows.sortWithinPartitions("photographer_id", "event_id", "position"), path)
+    # Rows come range-partitioned in this order, so a photographer's lie in few tasks.
+    write_table(rows.sortWithinPartitions("photographer_id", "event_id", "position"), path, partition_by=["photographer_id"])
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def open_worklist(spark: SparkSession, path: str, photographer_id: int, event_id: int) -> DataFrame:
+    """One worklist in order, from the folder of its photographer alone."""
+    rows = spark.read.parquet(f"{path.rstrip('/')}/photographer_id={int(photographer_id)}")
+    return rows.where(F.col("event_id") == event_id).orderBy("position")
+
+
+def client_gallery_export(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write one document per client with its purchases and photos.
+
+    Documents are sorted by client_id across the files, so a filter on
+    client_id reads only the block that can hold that client.
+    """
+    rows = views.client_galleries(load_tables(spark, location))
+    path = f"{_out(spark, out, 'client_galleries').rstrip('/')}/client_gallery.parquet"
+    write_table(rows.repartitionByRange("client_id").sortWithinPartitions("client_id"), path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+UPLOAD_ROOT = "/srv/tienda"
+
+
+def upload_file_inventory(spark: SparkSession, location: str, folder: str | None = None, out: str | None = None) -> DataFrame:
+    """Write how the files in the upload folder compare with the upload log.
+
+    Lists `folder` if given; else reads the store's listing `stored_file`,
+    whose paths begin with `UPLOAD_ROOT`.
+    """
+    if folder:
+        stored = uploads.upload_files(spark, folder)
+    else:
+        listed = spark.read.parquet(f"{location.rstrip('/')}/stored_file.parquet")
+        stored = listed.select(uploads.relative_path("path", UPLOAD_ROOT).alias("path"), "size_bytes")
+    report = uploads.reconcile_files(stored, load_tables(spark, location).photo_upload)
+    path = f"{_out(spark, out, 'upload_file_inventory').rstrip('/')}/inventory.parquet"
+    write_table(report, path)
     return spark.read.parquet(path)
 
 
+def note_sales(spark: SparkSession, purchases: DataFrame, packages: DataFrame, ledger: str, run: int) -> DataFrame:
+    """Add to the lasting ledger every sale it lacks, with the package's owner and price as they are now.
+
+    Rows once noted never change, whatever becomes of prices and packages.  A
+    repeated run, or one after a run that broke off, adds only what is missing.
+    """
+    owners = packages.select("package_id", "photographer_id", "price")
+    sold = purchases.select("purchase_id", "package_id").join(owners, "package_id").select(
+        "purchase_id", "photographer_id", "price", F.lit(run).cast("int").alias("run")
+    )
+    try:
+        noted = spark.read.schema(sold.schema).parquet(ledger)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        noted = spark.createDataFrame([], sold.schema)
+    write_table(sold.join(noted.select("purchase_id"), "purchase_id", "left_anti"), ledger, mode="append")
+    return spark.read.schema(sold.schema).parquet(ledger)
+
+
 def load_marketplace_tables(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Read every stored table and request log with its declared schema and write it typed.
 

@@ -13,12 +13,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.operators import accounts, catalog, cleaning, metrics, quality, views
+from podium.operators import accounts, catalog, cleaning, metrics, platform, quality, views
 from podium.operators.changes import photo_manifest as manifest_rows
 from podium.sources.tables import load_tables
 
 # Reporting date used when a job is run without one.
 REPORT_DATE = datetime.date(2025, 6, 15)
+FORECAST_DATE = datetime.date(2026, 1, 1)
 # Default free-text searches and photo host for the sample reports.
 EVENT_SEARCH_TERM = "Maratón"
 PURCHASE_SEARCH_TERM = "triatlón"
@@ -252,3 +253,26 @@ def top_packages(spark: SparkSession, location: str, k: int = 3) -> DataFrame:
 def repeat_clients(spark: SparkSession, location: str) -> DataFrame:
     """Per photographer, clients who bought at two or more events."""
     return metrics.repeat_clients(load_tables(spark, location))
+
+
+# ---------------------------------------------------------------- the whole marketplace
+
+
+def platform_activity_report(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, active people, events and photos of the whole platform, by month and in total."""
+    return platform.activity_by_period(load_tables(spark, location))
+
+
+def forecast_event_sales(spark: SparkSession, location: str, as_of=FORECAST_DATE) -> DataFrame:
+    """How many purchases each upcoming event will reach, from the pace of bookings so far."""
+    return platform.expected_sales(load_tables(spark, location), as_of)
+
+
+def schedule_clashes(spark: SparkSession, location: str) -> DataFrame:
+    """Photographers enrolled in events on the same days, with the purchases at stake."""
+    return platform.schedule_clashes(load_tables(spark, location))
+
+
+def race_coverage_plan(spark: SparkSession, location: str) -> DataFrame:
+    """For every photographer and event, the races to cover, most wanted first."""
+    return views.race_coverage(load_tables(spark, location))

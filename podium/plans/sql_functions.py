@@ -55,11 +55,15 @@ def _table_reports(t: Tables, as_of) -> dict[str, tuple[DataFrame, str]]:
         "purchase_history": (views.purchase_history(t), "client_id"),
         "open_events_for_clients": (views.open_events_for_clients(t, as_of), "client_id"),
         "event_clients": (views.event_clients(t), "event_id"),
-        "event_photos": (views.event_photos(t), "event_id"),
+        "event_photos": (views.photos_of_events(t), "event_id"),
         "purchase_photos": (views.purchase_photos(t), "purchase_id"),
     }
 
 
+# Columns that a function works out after it has filtered by its id.
+_NUMBERED = {"event_photos": ("position", "INT", "row_number() OVER (ORDER BY photo_date DESC NULLS LAST, photo_id DESC)")}
+
+
 def register_sql_functions(spark: SparkSession, t: Tables, as_of=REPORT_DATE, prefix: str = "") -> list[str]:
     """Register the scalar and table functions; returns their names.
 
@@ -81,6 +85,9 @@ def register_sql_functions(spark: SparkSession, t: Tables, as_of=REPORT_DATE, pr
         rows.createOrReplaceTempView(view)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in rows.schema.fields)
         select = ", ".join(f"`{f.name}`" for f in rows.schema.fields)
+        if report in _NUMBERED:
+            column, kind, value = _NUMBERED[report]
+            columns, select = f"{columns}, `{column}` {kind}", f"{select}, {value}"
         name = f"{prefix}{report}"
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(id BIGINT) RETURNS TABLE ({columns}) "

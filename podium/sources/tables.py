@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -170,8 +171,9 @@ def _merged_schema(reader: DataFrameReader, name: str, path: str | list[str]) ->
     """The columns of all files of a table; a column stored with two types is a mismatch."""
     try:
         return reader.option("mergeSchema", "true").load(path).schema
-    except PySparkException as error:
-        if not (error.getCondition() or "").startswith("CANNOT_MERGE"):
+    except (PySparkException, Py4JJavaError) as error:
+        # Spark hands this failure of its footer-reading job on as a Java error.
+        if "CANNOT_MERGE" not in str(error):
             raise
         raise SchemaMismatch(f"{name}: {error}") from error
 
@@ -249,12 +251,14 @@ def _last_ids(tables: Tables, written: Mapping[str, DataFrame]) -> dict[str, int
     return found
 
 
-def publish_tables(spark: SparkSession, tables: Tables, location: str, store: str, outcomes: Mapping[str, DataFrame] | None = None) -> Tables:
+def publish_tables(
+    spark: SparkSession, tables: Tables, location: str, store: str, outcomes: Mapping[str, DataFrame] | None = None, whole: bool = True
+) -> Tables:
     """Make `tables`, opened from `location`, the newest version of `store`, and open that version.
 
     In the same store, appended rows are written alone and unchanged tables not at
-    all.  Another store gets every stored table whole; request logs stay where
-    they are.  `outcomes` are kept in the store under their names, each
+    all.  Another store gets every stored table whole, or without `whole` reads
+    what is unchanged where it lies; request logs always stay where they are.  `outcomes` are kept in the store under their names, each
     version's rows added to those before.
     """
     store, location = store.rstrip("/"), location.rstrip("/")
@@ -264,7 +268,7 @@ def publish_tables(spark: SparkSession, tables: Tables, location: str, store: st
     for name in schemas.SCHEMAS:
         held = tables.version.folders.get(name) or [_table_path(location, name, "parquet")]
         how, changed = changes.get(name, (None, None))
-        if name not in schemas.REQUEST_LOGS and (store != location or how == "replace" or (how and name in CREATED)):
+        if name not in schemas.REQUEST_LOGS and ((whole and store != location) or how == "replace" or (how and name in CREATED)):
             folders[name], rows[name] = [], tables[name]
         elif name not in CREATED:
             folders[name] = held

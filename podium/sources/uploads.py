@@ -19,7 +19,10 @@ _FILE_SYSTEM = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def upload_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """One row per stored file under `root`: relative `path`, `size_bytes`, `stored_at`."""
+    """One row per stored file under `root`: relative `path`, `size_bytes`, `stored_at`.
+
+    Spark's file source passes over empty files, so these count as not stored.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
@@ -49,20 +52,25 @@ def _literal(text: str) -> str:
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in text)
 
 
-def reconcile_files(stored: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Full comparison of stored files and logged files by relative path.
+def reconcile_files(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """Stored files against the upload log, one row per path on either side.
 
-    `state` is 'both', 'stored_only' or 'logged_only'; `size_matches` tells
-    whether the logged size equals the stored size where both exist.
+    `stored` has path (below the upload folder) and size_bytes.  A record of
+    the log that was delivered twice, with one seq, is one file.  Status is
+    missing (only logged), unlogged (only stored), ok when all sizes logged and
+    stored under the path are equal, else size_differs.
     """
-    logged = manifest.select(upload_path("path").alias("path"), F.col("size_bytes").alias("logged_bytes")).distinct()
-    joined = stored.join(logged, "path", "full")
-    state = (
-        F.when(F.col("size_bytes").isNotNull() & F.col("logged_bytes").isNotNull(), "both")
-        .when(F.col("size_bytes").isNotNull(), "stored_only")
-        .otherwise("logged_only")
+    logged = log.select("seq", upload_path("path").alias("path"), F.col("size_bytes").alias("logged_bytes")).groupBy("path").agg(
+        F.count_distinct("seq").alias("logged_files"), F.min("logged_bytes").alias("least_logged"), F.max("logged_bytes").alias("most_logged")
+    )
+    found = stored.groupBy("path").agg(
+        F.count(F.lit(1)).alias("stored_files"), F.sum("size_bytes").alias("stored_bytes"),
+        F.min("size_bytes").alias("least_stored"), F.max("size_bytes").alias("most_stored"),
     )
-    return joined.select(
-        "path", "size_bytes", "logged_bytes", state.alias("state"),
-        (F.col("size_bytes") == F.col("logged_bytes")).alias("size_matches"),
+    sizes = [F.col(c) for c in ("least_logged", "most_logged", "least_stored", "most_stored")]
+    status = (
+        F.when(F.col("stored_files").isNull(), "missing").when(F.col("logged_files").isNull(), "unlogged")
+        .when(F.least(*sizes) == F.greatest(*sizes), "ok").otherwise("size_differs")
     )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("logged_files", "stored_files", "stored_bytes")]
+    return found.join(logged, "path", "full").select("path", status.alias("status"), *counts)

@@ -13,7 +13,8 @@ that Spark replays after a failure rewrites the same folder instead of adding
 a second copy.  Where a record's result depends on records that may arrive
 later (an email claimed by a smaller seq, the files of one upload), a batch
 recomputes only the emails or uploads it touched, from every record seen so
-far, and writes their current result; the newest batch's row wins.  Those
+far, and writes their current result; the newest batch's row wins, and each run
+ends by publishing the tables without the rows that were replaced or withdrawn.  Those
 records are kept in hash-bucket folders of their key, and a micro-batch
 reads back only the buckets it touched.
 """
@@ -29,11 +30,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from podium.functions.text import account_key
 from podium.operators import changes
-from podium.operators.positions import assign_ids, max_id
+from podium.operators.positions import assign_ids, last_id, max_id
 from podium.plans.reports import REPORT_DATE
 from podium.session import stable, work_dir
 from podium.sources import schemas
-from podium.sources.tables import Tables, load_tables, typed
+from podium.sources.tables import Tables, load_tables, publish_tables, typed
 
 BATCH = "batch_id"
 BUCKET = "bucket"
@@ -152,24 +153,29 @@ def streaming_purchase_ingest(
 
     Each micro-batch is validated like the batch job.  New purchase ids
     continue after the largest id of the store and of earlier micro-batches.
-    Running again with the same `out` resumes where the last run stopped.
+    Running again with the same `out` resumes where the last run stopped, and
+    `<out>/store` then holds the tables with every purchase made so far.
     Returns the outcomes written so far.
     """
     out = (out or work_dir(spark, "purchase_stream")).rstrip("/")
     t = load_tables(spark, location)
+    # Looked up once for the run; each micro-batch then tells the next.
+    earlier = read_batches(spark, out, "purchase", schemas.PURCHASE)
+    given = [spark.range(1).select(F.greatest(last_id(t, "purchase"), max_id(earlier, "purchase_id"))).first()[0]]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = stable(batch)
-        earlier = read_batches(spark, out, "purchase", schemas.PURCHASE, before=batch_id).drop(BATCH)
-        seen = Tables(t.base, {"purchase": t.base("purchase").unionByName(earlier)})
-        tables, outcomes = changes.ingest_purchase_requests(seen, batch, as_of)
+        tables, outcomes = changes.ingest_purchase_requests(t.with_last_id("purchase", given[0]), batch, as_of)
         write_batch(outcomes, out, "outcomes", batch_id)
         stored = read_batches(spark, out, "outcomes", _OUTCOME).where(F.col(BATCH) == batch_id)
+        given[0] = max(given[0], stored.agg(F.max("purchase_id")).first()[0] or 0)
         write_batch(tables.appended("purchase"), out, "purchase", batch_id)
         rejected = stored.where(F.col("status") != changes.OK).select("seq", "status")
         write_batch(batch.join(rejected, "seq", "inner"), out, "purchase_request_rejected", batch_id)
 
     _run(log_stream(spark, location, "purchase_request", max_files_per_trigger).dropDuplicates(["seq"]), process, out)
+    bought = read_batches(spark, out, "purchase", schemas.PURCHASE).drop(BATCH)
+    publish_tables(spark, t.append(purchase=bought), location, f"{out}/store", whole=False)
     return read_batches(spark, out, "outcomes", _OUTCOME).drop(BATCH)
 
 
@@ -199,7 +205,8 @@ def streaming_registration_ingest(
     micro-batch re-validates every form of the emails it touched and rewrites
     their outcomes.  An account id, once given, is kept while its form stays
     accepted; new ids continue after the store's and earlier batches' ids.
-    Returns the current outcome of every form seen.
+    After each run `<out>/store` holds the tables with exactly the accounts that
+    are accepted by then.  Returns the current outcome of every form seen.
     """
     out = (out or work_dir(spark, "registration_stream")).rstrip("/")
     t = load_tables(spark, location)
@@ -246,6 +253,8 @@ def streaming_registration_ingest(
             write_batch(typed(rows, table), out, table, batch_id)
 
     _run(log_stream(spark, location, "registration", max_files_per_trigger).dropDuplicates(["seq"]), process, out)
+    accepted = {table: accepted_accounts(spark, out, table) for table in ("client", "photographer")}
+    publish_tables(spark, t.append(**accepted), location, f"{out}/store", whole=False)
     return registration_outcomes(spark, out)
 
 
@@ -294,7 +303,8 @@ def streaming_upload_ingest(
     re-validates the uploads it touched from all their files seen so far and
     rewrites their outcome and rows; `upload_stream_tables` reads the current
     state.  New photo ids continue after the store's and earlier batches' ids.
-    Returns the current outcome of every upload seen.
+    After each run `<out>/store` holds the tables as one batch over all files
+    seen would leave them.  Returns the current outcome of every upload seen.
     """
     out = (out or work_dir(spark, "upload_stream")).rstrip("/")
     t = load_tables(spark, location)
@@ -334,6 +344,7 @@ def streaming_upload_ingest(
         write_batch(marks, out, "delivered_marks", batch_id)
 
     _run(log_stream(spark, location, "photo_upload", max_files_per_trigger).dropDuplicates(["seq"]), process, out)
+    publish_tables(spark, upload_stream_tables(spark, location, out), location, f"{out}/store", whole=False)
     return upload_outcomes(spark, out)
 
 

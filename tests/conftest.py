@@ -30,3 +30,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def large() -> str:
+    return str(data_root() / "sf0.1")

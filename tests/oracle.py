@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "client", "photographer", "sport", "sport_event", "photo_package", "enrollment", "purchase",
     "delivered_photo", "portfolio_photo", "registration", "purchase_request", "photo_upload",
+    "stored_file",
 ]
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from podium.plans import maintenance, reports
+from podium.plans import maintenance, reports, upkeep
 from podium.plans.reference import reference_sql
 from tests.oracle import diff
 
@@ -19,9 +19,17 @@ JOBS = {
     "ingest_purchase_requests": {"as_of": reports.REPORT_DATE.isoformat()},
     "ingest_photo_uploads": {},
     "load_marketplace_tables": {},
+    "upload_file_inventory": {},
 }
 
 
+@pytest.mark.parametrize("store", ["sf001", "odd"])
+def test_repair_matches_reference(spark, request, tmp_path, store):
+    folder = request.getfixturevalue(store)
+    problems = diff(upkeep.repair_marketplace_store(spark, folder, out=str(tmp_path / "out")), folder, reference_sql("repair_marketplace_store"))
+    assert not problems, problems
+
+
 @pytest.mark.parametrize("store", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_change_matches_reference(spark, request, tmp_path, store, name):

@@ -58,6 +58,9 @@ JOBS = {
     "clean_purchase_requests": {},
     "duplicate_purchases": {},
     "photo_manifest": {},
+    "platform_activity_report": {},
+    "schedule_clashes": {},
+    "race_coverage_plan": {},
     "delivery_turnaround": {},
     "top_packages": {"k": 3},
     "repeat_clients": {},

@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from podium.plans.maintenance import upload_file_inventory
 from podium.sources import schemas
-from podium.sources.tables import SchemaMismatch, evolve_purchases, load_tables, read_table, write_table
-from podium.sources.uploads import reconcile_files, relative_path, upload_files
+from podium.sources.tables import SchemaMismatch, evolve_purchases, load_tables, read_table, typed, write_table
+from podium.sources.uploads import relative_path, upload_files
 from tests.oracle import rows_of
 
 
@@ -58,14 +59,19 @@ def test_file_inventory_lists_metadata_and_reconciles_with_the_log(spark, tmp_pa
     (root / "uploads" / "b.png").write_bytes(b"y" * 7)
     stored = upload_files(spark, str(root))
     assert sorted((r.path, r.size_bytes) for r in stored.collect()) == [("uploads/a.jpg", 10), ("uploads/b.png", 7)]
-    log = spark.createDataFrame(
-        [("/uploads/a.jpg", 10), ("uploads\\b.png", 8), ("uploads/c.gif", 3)], "path string, size_bytes long"
-    )
-    states = {r.path: (r.state, r.size_matches) for r in reconcile_files(stored, log).collect()}
-    assert states == {
-        "uploads/a.jpg": ("both", True),
-        "uploads/b.png": ("both", False),
-        "uploads/c.gif": ("logged_only", None),
+    (root / "uploads" / "new.part").write_bytes(b"z")
+    log = [(1, "/uploads/a.jpg", 10), (1, "/uploads/a.jpg", 10), (2, "uploads\\b.png", 8), (3, "uploads/c.gif", 3), (4, "uploads/A.jpg", 10), (5, "uploads/a.jpg", 10)]
+    log = spark.createDataFrame(log, "seq long, path string, size_bytes long")
+    log.withColumns({c: F.lit(None) for c in ("kind", "photographer_id", "purchase_id")}).withColumn("upload_id", F.lit(1)).withColumn(
+        "uploaded_at", F.current_timestamp()
+    ).transform(lambda df: typed(df, "photo_upload")).write.parquet(str(tmp_path / "photo_upload.parquet"))
+    report = upload_file_inventory(spark, str(tmp_path), folder=str(root), out=str(tmp_path / "out"))
+    assert {r.path: tuple(r)[1:] for r in report.collect()} == {
+        "uploads/a.jpg": ("ok", 2, 1, 10),
+        "uploads/b.png": ("size_differs", 1, 1, 7),
+        "uploads/c.gif": ("missing", 1, 0, 0),
+        "uploads/A.jpg": ("missing", 1, 0, 0),
+        "uploads/new.part": ("unlogged", 0, 1, 1),
     }
 
 

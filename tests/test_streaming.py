@@ -14,7 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from podium.plans import maintenance, reports
+from podium.operators import changes
+from podium.plans import maintenance
+from podium.sources.tables import load_tables
 from podium.streaming import ingest
 from tests.oracle import TABLES, rows_of
 
@@ -58,10 +60,22 @@ def _run_twice(spark, store, tmp_path, log, job):
     return job(spark, str(target), out=out, max_files_per_trigger=1), out
 
 
+def _written(spark, out, table, key=None):
+    """A table as the stream left it, without the ids it gave out."""
+    rows = load_tables(spark, f"{out}/store")[table]
+    return rows_of(tuple(r) for r in (rows.drop(key) if key else rows).collect())
+
+
+def _appended(spark, store, table, batch_out, key):
+    """The stored table with the rows that the batch job wrote."""
+    rows = load_tables(spark, store)[table].unionByName(spark.read.parquet(f"{batch_out}/{table}.parquet"))
+    return rows_of(tuple(r) for r in rows.drop(key).collect())
+
+
 @pytest.mark.parametrize("store_name", ["sf001", "odd"])
 def test_purchase_stream_matches_batch(spark, request, tmp_path, store_name):
     store = request.getfixturevalue(store_name)
-    streamed, _ = _run_twice(spark, store, tmp_path, "purchase_request", ingest.streaming_purchase_ingest)
+    streamed, out = _run_twice(spark, store, tmp_path, "purchase_request", ingest.streaming_purchase_ingest)
     batch = maintenance.ingest_purchase_requests(spark, store, out=str(tmp_path / "batch"))
     got = {r.seq: (r.status, r.purchase_id) for r in streamed.collect()}
     want = {r.seq: r.status for r in batch.collect()}
@@ -71,6 +85,7 @@ def test_purchase_stream_matches_batch(spark, request, tmp_path, store_name):
     assert all(pid is None for status, pid in got.values() if status != "ok")
     existing = spark.read.parquet(f"{store}/purchase.parquet").agg(F.max("purchase_id")).first()[0]
     assert len(set(ids)) == len(ids) and min(ids) > existing
+    assert _written(spark, out, "purchase", "purchase_id") == _appended(spark, store, "purchase", str(tmp_path / "batch"), "purchase_id")
 
 
 @pytest.mark.parametrize("store_name", ["sf001", "odd"])
@@ -88,6 +103,7 @@ def test_registration_stream_matches_batch(spark, request, tmp_path, store_name)
         assert len(set(ids)) == len(ids) and all(i > existing for i in ids)
         accounts = ingest.accepted_accounts(spark, out, table)
         assert sorted(r[key] for r in accounts.collect()) == sorted(ids)
+        assert _written(spark, out, table, key) == _appended(spark, store, table, str(tmp_path / "batch"), key)
 
 
 @pytest.mark.parametrize("store_name", ["sf001", "odd"])
@@ -96,9 +112,6 @@ def test_upload_stream_matches_batch(spark, request, tmp_path, store_name):
     streamed, out = _run_twice(spark, store, tmp_path, "photo_upload", ingest.streaming_upload_ingest)
     batch = maintenance.ingest_photo_uploads(spark, store, out=str(tmp_path / "batch"))
     assert rows_of(tuple(r) for r in streamed.collect()) == rows_of(tuple(r) for r in batch.collect())
-    from podium.operators import changes
-    from podium.sources.tables import load_tables
-
     t = load_tables(spark, store)
     batch_tables, _ = changes.ingest_photo_uploads(t, t.photo_upload)
     stream_tables = ingest.upload_stream_tables(spark, store, out)
@@ -107,6 +120,8 @@ def test_upload_stream_matches_batch(spark, request, tmp_path, store_name):
         assert rows_of(tuple(r) for r in stream_tables.appended(table).select(*cols).collect()) == rows_of(
             tuple(r) for r in batch_tables.appended(table).select(*cols).collect()
         )
+        assert _written(spark, out, table, "photo_id") == rows_of(tuple(r) for r in batch_tables[table].select(*cols).collect())
+    assert _written(spark, out, "purchase") == rows_of(tuple(r) for r in batch_tables.purchase.collect())
     for table in ("purchase", "profile_photo"):
         assert rows_of(tuple(r) for r in stream_tables[table].collect()) == rows_of(
             tuple(r) for r in batch_tables[table].collect()
