@@ -210,14 +210,17 @@ class TextEncoder:
         return b"".join([self._split(first), *map(self._words.__getitem__, words)])
 
 
-_held: list[TextEncoder] = []
+def _own_encoder(ranks: dict[bytes, int]) -> Callable[[], TextEncoder]:
+    """Gives each task one encoder, made at its first use and gone with the task, as workers live on."""
+    shared = SparkSession.active().sparkContext.broadcast(ranks)
+    held: list[TextEncoder] = []
 
+    def encoder() -> TextEncoder:
+        if not held:
+            held.append(TextEncoder(shared.value))
+        return held[0]
 
-def _text_encoder(shared) -> TextEncoder:
-    """One encoder per Python worker, kept over its tasks."""
-    if not _held or _held[0].encoder.ranks != shared.value:
-        _held[:] = [TextEncoder(shared.value)]
-    return _held[0]
+    return encoder
 
 
 def _encoded(encoder: TextEncoder, texts: pa.Array) -> pa.Array:
@@ -244,29 +247,28 @@ def encode_column(text: str, ranks: dict[bytes, int]) -> Column:
     A null or empty text has no ids.  Strings that look like control tokens
     are ordinary text.
     """
-    shared = SparkSession.active().sparkContext.broadcast(ranks)
+    encoder = _own_encoder(ranks)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _encoded(_text_encoder(shared), texts)
+        return _encoded(encoder(), texts)
 
     return F.arrow_udf(encode, "array<int>")(F.col(text))
 
 
 def decode_column(ids: str, ranks: dict[bytes, int]) -> Column:
     """Column: the bytes that a list of ids stands for (null for a null list)."""
-    shared = SparkSession.active().sparkContext.broadcast(ranks)
+    encoder = _own_encoder(ranks)
     # Spark would run the encoder a second time inside a call made directly on its result.
     held = F.when(F.col(ids).isNotNull(), F.col(ids))
-    return F.arrow_udf(lambda lists: _decoded(_text_encoder(shared), lists), "binary")(held)
+    return F.arrow_udf(lambda lists: _decoded(encoder(), lists), "binary")(held)
 
 
 def round_trip_column(text: str, ranks: dict[bytes, int]) -> Column:
     """Column: a text's `ids`, and the bytes `decoded` from them, by one encoder in each task."""
-    shared = SparkSession.active().sparkContext.broadcast(ranks)
+    encoder = _own_encoder(ranks)
 
     def both(texts: pa.Array) -> pa.Array:
-        encoder = _text_encoder(shared)
-        ids = _encoded(encoder, texts)
-        return pa.StructArray.from_arrays([ids, _decoded(encoder, ids)], ["ids", "decoded"])
+        ids = _encoded(encoder(), texts)
+        return pa.StructArray.from_arrays([ids, _decoded(encoder(), ids)], ["ids", "decoded"])
 
     return F.arrow_udf(both, "struct<ids:array<int>,decoded:binary>")(F.col(text))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 
@@ -31,13 +32,41 @@ _WORD = re.compile(r"[a-z]+")
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button".split())
+FURNITURE_TAGS = frozenset("nav footer aside menu dialog button".split())
 # Words of class, id and role attributes that name page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "disclaimer footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted promotion related "
-    "reply replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "disclaimer discussion disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted promotion related "
+    "reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_NAMES = frozenset("comment comments discussion disqus reply replies respond".split())
+# Words that say what kind of box it is, and not what is in it.
+_BOXES = frozenset(
+    "area articles bar block body box button buttons container content form group holder inner item items link links list "
+    "outer panel posts row section slot stories text thread unit wrap wrapper".split()
+)
+# A name that begins so tells what the page has or lacks elsewhere.
+_MODIFIERS = frozenset("has hide is no show with without".split())
+
+
+def furniture_name(names: str) -> str | None:
+    """The word by which a class, id or role names page furniture, if it does.
+
+    Each name counts by what it calls its element: the last word that is more than
+    a box.  So `comment-list` and `commentlist` hold comments, while
+    `social-policy` is a policy and `has-sidebar` an element beside a sidebar.
+    """
+    for name in names.lower().split():
+        words = _WORD.findall(name)
+        if not words or words[0] in _MODIFIERS:
+            continue
+        while len(words) > 1 and words[-1] in _BOXES:
+            words.pop()
+        if words[-1].startswith("comment"):
+            return "comments"
+        if words[-1] in FURNITURE_NAMES:
+            return words[-1]
+    return None
 
 
 @dataclass
@@ -51,13 +80,17 @@ class Block:
     furniture: bool
     heading: bool
     keep: bool
+    form: int
 
 
 def blocks(page: str | None) -> list[Block]:
     """The page's text blocks in order, with white space runs as one space."""
     page = page or ""
     out: list[Block] = []
-    stack: list[tuple[str, bool, bool, bool]] = []  # tag, in article, in furniture, marked to keep
+    # tag, in article, in furniture, marked to keep, in comments, number of its form
+    stack: list[tuple[str, bool, bool, bool, bool, int]] = []
+    nowhere = ("", False, False, False, False, 0)
+    forms = 0
     text: list[str] = []
     linked: list[str] = []
     state = {"link": 0, "heading": False}
@@ -67,8 +100,8 @@ def blocks(page: str | None) -> list[Block]:
         if joined:
             words = len(joined.split())
             share = min(1.0, len(" ".join(html.unescape("".join(linked)).split()).split()) / words)
-            _, article, furniture, keep = stack[-1] if stack else ("", False, False, False)
-            out.append(Block(joined, words, share, article, furniture, state["heading"], keep))
+            _, article, furniture, keep, _, form = stack[-1] if stack else nowhere
+            out.append(Block(joined, words, share, article, furniture, state["heading"], keep, form))
         text.clear()
         linked.clear()
 
@@ -102,18 +135,34 @@ def blocks(page: str | None) -> list[Block]:
                     del stack[depth:]
                     break
             continue
-        _, article, furniture, keep = stack[-1] if stack else ("", False, False, False)
+        _, article, furniture, keep, comments, form = stack[-1] if stack else nowhere
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == tag:
             stack.pop()  # these end where the next one begins
-            _, article, furniture, keep = stack[-1] if stack else ("", False, False, False)
-        names = {w for m in _NAMES.finditer(token[4]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())} if token[4] else set()
-        furniture = furniture or tag in FURNITURE_TAGS or (tag == "header" and not article)
-        furniture = furniture or (tag not in ("html", "body", "article", "main") and bool(names & FURNITURE_NAMES))
-        article = article or tag in ("article", "main") or bool(names & {"article", "main"})
-        stack.append((tag, article, furniture, keep or "data-keep" in token[4]))
+            _, article, furniture, keep, comments, form = stack[-1] if stack else nowhere
+        names = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(token[4])) if token[4] else ""
+        called = furniture_name(names) if names and tag not in ("html", "body") else None
+        comments = comments or called in COMMENT_NAMES
+        if tag in ("article", "main") and not comments:
+            # Whatever a wrapper is called, an article inside it is one.
+            article, furniture = True, False
+        else:
+            furniture = furniture or called is not None or tag in FURNITURE_TAGS or (tag == "header" and not article)
+            article = article or not {"article", "main"}.isdisjoint(_WORD.findall(names.lower()))
+        if tag == "form" and not article:
+            forms += 1
+            form = forms
+        elif tag in ("article", "main"):
+            form = 0
+        stack.append((tag, article, furniture or (tag == "form" and article), keep or "data-keep" in token[4], comments, form))
     if at < len(page):
         say(page[at:])
     flush()
+    # A form around most of the page is no form to fill in.
+    total, inside = sum(b.words for b in out), Counter()
+    for block in out:
+        inside[block.form] += block.words
+    for block in out:
+        block.furniture = block.furniture or (block.form > 0 and 2 * inside[block.form] <= total)
     return out
 
 

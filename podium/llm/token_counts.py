@@ -13,8 +13,10 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from importlib.metadata import version
 
+import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +31,7 @@ LIMIT = 2048
 _WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 
 _BATCH_CHARS = 1 << 20
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 _SHORT = 64
 _CACHE = "digest binary, n_tokens bigint"
 
@@ -84,6 +86,8 @@ class TokenizerFile:
         model = tokenizers.Tokenizer.from_str(self.data.decode())
         model.no_truncation()
         model.no_padding()
+        if self.counts_words:
+            return _by_words(model)
         return lambda texts: [len(e.ids) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
 
@@ -116,8 +120,8 @@ def known_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
 
 
-def _by_words(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
-    """`count` applied once to each distinct word; frequent words are remembered."""
+def _by_words(model) -> Callable[[list[str]], list[int]]:
+    """Counts texts as the sum of their words; each distinct word is encoded once and remembered."""
     known: dict[str, int] = {}
 
     def counts(texts: list[str]) -> list[int]:
@@ -125,7 +129,8 @@ def _by_words(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]],
             known.clear()
         split = [text.split(" ") for text in texts]
         new = list({word for words in split for word in words if word not in known})
-        known.update(zip(new, count(new)))
+        places = model.encode(new, is_pretokenized=True, add_special_tokens=False).word_ids
+        known.update(zip(new, np.bincount(np.array(places, np.int64), minlength=len(new)).tolist()))
         out = [sum(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > _SHORT:
@@ -135,11 +140,15 @@ def _by_words(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]],
     return counts
 
 
+@lru_cache(1)
+def _counter(tokenizer: TokenizerFile) -> Callable[[list[str]], list[int]]:
+    """One tokenizer in each worker process, kept over its tasks."""
+    return tokenizer.counter()
+
+
 def _encoder(tokenizer) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = tokenizer.value.counter()
-        if tokenizer.value.counts_words:
-            count = _by_words(count)
+        count = _counter(tokenizer.value)
         for batch in batches:
             counts: list[int] = []
             held: list[str] = []

@@ -187,3 +187,25 @@ def test_sites_under_a_suffix_of_two_labels_have_their_own_domain(spark):
 
     assert rates("co.uk") == rates("com") == rates("own.example", long_suffixes=["own.example"])
     assert rates("co.uk", long_suffixes=[]) != rates("com")
+
+
+STORY = "The ferry to the island runs again this week after a long pause for repairs to its engine."
+PAGE = "<html><body><nav><a href=/>Home</a> <a href=/n>News</a></nav>{}<footer>All rights reserved by the publisher</footer></body></html>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="site-content has-sidebar"><article><h1>Ferry</h1><p>{0}</p><p>{0}</p></article></div>',
+        '<div class="single no-comments"><article><h1>Ferry</h1><p>{0}</p><p>{0}</p></article></div>',
+        '<form id="page"><div><h1>Ferry</h1><p>{0}</p><p>{0}</p></div></form>',
+        '<form><main><h1>Ferry</h1><p>{0}</p><p>{0}</p></main></form>',
+        '<article><section id="social-policy"><h1>Ferry</h1><p>{0}</p><p>{0}</p></section></article>',
+        '<article><h1>Ferry</h1><p>{0}</p><p>{0}</p></article><ol class="commentlist"><li><article class="comment-body"><p>I took this ferry with my children last summer and we liked it a lot.</p></article></li></ol>',
+        '<article><h1>Ferry</h1><p>{0}</p><p>{0}</p><div id="disqus_thread"><p>I took this ferry with my children last summer and we liked it a lot.</p></div></article>',
+        '<div><h1>Ferry</h1><p>{0}</p><p>{0}</p></div><form><p>Write your address here to get our letter every week</p></form>',
+    ],
+)
+def test_wrappers_do_not_decide_for_the_article_inside(page):
+    """Made-up pages whose wrappers, forms and comments have misleading or unusual names."""
+    assert html_text.main_text(PAGE.format(page.format(STORY))) == f"Ferry {STORY} {STORY}"
