@@ -30,6 +30,9 @@ LIMIT = 2048
 # Split patterns of which no match holds white space, so that a text's count is the sum of its words' counts.
 _WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 
+# Runs of white space other than one space.
+_OTHER_BLANKS = r"[\t-\r][\x20\t-\r]*|\x20[\x20\t-\r]+"
+
 _BATCH_CHARS = 1 << 20
 _REMEMBERED = 400_000
 _SHORT = 64
@@ -105,7 +108,7 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> TokenizerFil
 def normalised(text: str, tokenizer: TokenizerFile) -> Column:
     """`text` in a form that has the same count; a null text is empty."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    return F.regexp_replace(whole, r"[\x20\t-\r]+", " ") if tokenizer.merges_blanks else whole
+    return F.regexp_replace(whole, _OTHER_BLANKS, " ") if tokenizer.merges_blanks else whole
 
 
 def known_counts(spark: SparkSession, folder: str) -> DataFrame:
