@@ -40,9 +40,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
     ranks = byte_bpe.read_ranks(spark)
-    encoded = docs.select("doc_id", "text", byte_bpe.round_trip_column("text", ranks).alias("t"))
-    whole = F.col("t.decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "t.ids", F.size("t.ids").cast("bigint").alias("n_tokens"), whole.alias("whole"))
+    encoded = docs.select("doc_id", byte_bpe.checked_ids_column("text", ranks).alias("t"))
+    return encoded.select("doc_id", "t.ids", F.size("t.ids").cast("bigint").alias("n_tokens"), "t.whole")
 
 
 STAGES = [
