@@ -29,91 +29,121 @@ from podium.llm.words import SHINGLE_WORDS, shingles, word_hashes
 
 COVERAGE = 0.5
 BLOCK_CHARS = 16_000_000
+_PAIRS = 1 << 20
 LEAK = "item_id bigint, coverage double, words int"
 
 
 @dataclass
 class BenchmarkBlock:
-    """Items with their words, and every shingle's item and place, by hash."""
+    """Items laid end to end: every shingle at its spot, and the spots in the order of their hashes."""
 
     ids: list[int]
     lengths: np.ndarray
-    seeds: np.ndarray
+    tiles: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    order: np.ndarray
+    seeds: np.ndarray
     likely: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> "BenchmarkBlock":
         words = [word_hashes(text, punctuation=False) for _, text in rows]
-        tiles = [shingles(w) if len(w) >= SHINGLE_WORDS else w[:0] for w in words]
-        seeds = np.concatenate([*tiles, np.empty(0, np.uint64)])
-        order = np.argsort(seeds, kind="stable")
-        item = np.repeat(np.arange(len(rows)), np.array([len(t) for t in tiles], np.int64))
-        place = np.concatenate([*[np.arange(len(t)) for t in tiles], np.empty(0, np.int64)])
+        own = [shingles(w) if len(w) >= SHINGLE_WORDS else w[:0] for w in words]
+        tiles = np.concatenate([*own, np.empty(0, np.uint64)])
+        order = np.argsort(tiles, kind="stable")
+        item = np.repeat(np.arange(len(rows)), np.array([len(t) for t in own], np.int64))
+        place = np.concatenate([*[np.arange(len(t)) for t in own], np.empty(0, np.int64)]).astype(np.int64)
         likely = np.zeros(1 << 20, bool)
-        likely[(seeds >> np.uint64(44)).astype(np.int64)] = True
+        likely[(tiles >> np.uint64(44)).astype(np.int64)] = True
         lengths = np.array([len(w) for w in words], np.int64)
-        return cls([i for i, _ in rows], lengths, seeds[order], item[order], place[order].astype(np.int64), likely)
+        return cls([i for i, _ in rows], lengths, tiles, item, place, order, tiles[order], likely)
 
     def leaks(self, text: str | None, coverage: float) -> list[dict]:
         """The items whose words the tiles shared with `text` cover enough."""
         words = word_hashes(text, punctuation=False)
-        if len(words) < SHINGLE_WORDS or not len(self.seeds):
-            return []
-        own = shingles(words)
-        at = np.flatnonzero(self.likely[(own >> np.uint64(44)).astype(np.int64)])
-        first = np.searchsorted(self.seeds, own[at], "left")
-        hits = np.searchsorted(self.seeds, own[at], "right") - first
-        at, first, hits = at[hits > 0], first[hits > 0], hits[hits > 0]
-        if not len(at):
+        if len(words) < SHINGLE_WORDS or not len(self.tiles):
             return []
-        entry = np.repeat(first, hits) + np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
-        at, item, place = np.repeat(at, hits), self.item[entry], self.place[entry]
-        found = []
+        at, spot, seeds = self.runs(shingles(words))
+        item, found = self.item[spot], []
         for k in np.unique(item):
             mine = item == k
-            most = SHINGLE_WORDS * len(np.unique(place[mine]))
-            if most < coverage * self.lengths[k]:
+            starts, place, sizes = at[mine], self.place[spot[mine]], seeds[mine] + SHINGLE_WORDS - 1
+            if _reached(place, sizes, self.lengths[k]) < coverage * self.lengths[k]:
                 continue
-            covered = tiled_words(at[mine], place[mine])
+            covered = tiled_words(starts, place, sizes)
             if covered >= coverage * self.lengths[k]:
                 found.append({"item_id": self.ids[k], "coverage": covered / int(self.lengths[k]), "words": covered})
         return found
 
+    def runs(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest runs of equal shingles: start in the document, start among all spots, and length.
 
-def tiled_words(at: np.ndarray, place: np.ndarray, seed: int = SHINGLE_WORDS) -> int:
-    """Words covered by greedy tiles, given where equal shingles start.
-
-    `at` and `place` are the starts of equal shingles in the document and the
-    item.  Neighbouring seeds on one diagonal form a run; the longest run is
-    marked first, and a run that meets marked words is cut down to what is
-    still free and queued again.  Ties go to the earlier place.
+        Equal places are looked at a bounded number at a time and only the ends
+        of runs are kept, so a text that repeats one word costs no more room
+        than its runs.
+        """
+        at = np.flatnonzero(self.likely[(own >> np.uint64(44)).astype(np.int64)])
+        first = np.searchsorted(self.seeds, own[at], "left")
+        hits = np.searchsorted(self.seeds, own[at], "right") - first
+        at, first, hits = at[hits > 0], first[hits > 0], hits[hits > 0]
+        sums, starts, ends, begin = np.cumsum(hits), [], [], 0
+        while begin < len(at):
+            done = sums[begin] - hits[begin]
+            end = max(begin + 1, int(np.searchsorted(sums, done + _PAIRS, "right")))
+            n = hits[begin:end]
+            i = np.repeat(at[begin:end], n)
+            spot = self.order[np.repeat(first[begin:end] - (sums[begin:end] - n - done), n) + np.arange(len(i))]
+            opens = (i == 0) | (self.place[spot] == 0) | (own[i - 1] != self.tiles[spot - 1])
+            after = np.minimum(spot + 1, len(self.tiles) - 1)
+            closes = (i == len(own) - 1) | (self.place[after] == 0) | (after == spot) | (own[(i + 1) % len(own)] != self.tiles[after])
+            starts.append((i[opens], spot[opens]))
+            ends.append((i[closes], spot[closes]))
+            begin = end
+        if not starts:
+            return at, at, at
+        # On a diagonal, runs follow one another, so the n-th start belongs to the n-th end.
+        (i, spot), (last, last_spot) = (map(np.concatenate, zip(*side)) for side in (starts, ends))
+        opened, closed = np.lexsort((i, i - spot)), np.lexsort((last, last - last_spot))
+        return i[opened], spot[opened], last[closed] - i[opened] + 1
+
+
+def _reached(place: np.ndarray, sizes: np.ndarray, length: int) -> int:
+    """How many of an item's words lie in any run."""
+    edges = np.bincount(place, minlength=length + 1) - np.bincount(place + sizes, minlength=length + 1)
+    return int((np.cumsum(edges) > 0).sum())
+
+
+def tiled_words(at: np.ndarray, place: np.ndarray, sizes: np.ndarray, least: int = SHINGLE_WORDS) -> int:
+    """Words covered by greedy tiles, given the longest common runs.
+
+    A run starts at word `at` of the document and `place` of the item.  The
+    longest run is marked first, and a run that meets marked words is cut down
+    to what is still free and queued again.  Ties go to the earlier place.
     """
-    order = np.lexsort((at, at - place))
-    at, place = at[order], place[order]
-    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(place) != 1)) + 1
-    starts = np.concatenate(([0], breaks))
-    lengths = np.diff(np.concatenate((starts, [len(at)]))) + seed - 1
-    queue = [(-int(n), int(place[s]), int(at[s])) for s, n in zip(starts, lengths)]
-    heapq.heapify(queue)
-    taken: set[int] = set()
-    covered: set[int] = set()
-    while queue:
-        n, j, i = heapq.heappop(queue)
-        free = [k for k in range(-n) if i + k not in taken and j + k not in covered]
-        if len(free) == -n:
-            taken.update(range(i, i - n))
-            covered.update(range(j, j - n))
+    start = int(at.min())
+    taken = np.zeros(int((at + sizes).max()) - start, bool)
+    covered = np.zeros(int((place + sizes).max()), bool)
+    order = np.lexsort((at, place, -sizes))
+    whole = zip((-sizes[order]).tolist(), place[order].tolist(), (at[order] - start).tolist())
+    cut: list[tuple[int, int, int]] = []
+    following = next(whole, None)
+    while following or cut:
+        if cut and (following is None or cut[0] < following):
+            n, j, i = heapq.heappop(cut)
+        else:
+            (n, j, i), following = following, next(whole, None)
+        marked = taken[i:i - n] | covered[j:j - n]
+        if not marked.any():
+            taken[i:i - n] = covered[j:j - n] = True
+            if covered.all():
+                break
             continue
-        run = 0
-        for k, following in zip(free, [*free[1:], -2]):
-            run += 1
-            if following != k + 1:
-                if run >= seed:
-                    heapq.heappush(queue, (-run, j + k - run + 1, i + k - run + 1))
-                run = 0
-    return len(covered)
+        edges = np.flatnonzero(np.diff(np.concatenate(([True], marked, [True]))))
+        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            if b - a >= least:
+                heapq.heappush(cut, (a - b, j + a, i + a))
+    return int(covered.sum())
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int):

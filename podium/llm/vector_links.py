@@ -8,7 +8,8 @@ bound(first half)^2 + bound(second half)^2.  A half's bound is how far the vecto
 would have to move to cross into the other centroid's region, so once the bound
 passes the largest distance that the cosine threshold allows, no unseen cell can
 hold a partner and the recall is 1.  A lower `recall` stops earlier, where
-differences in random directions would cross a border too rarely.
+differences in random directions would cross a border too rarely; a pair is still
+found if either of the two vectors comes upon the other.
 
 Every pair is then verified exactly in double precision.  Residents and visitors
 of a cell meet in blocks of bounded size, however many vectors share the cell,
@@ -30,7 +31,9 @@ from podium.llm.components import component_labels
 from podium.llm.frames import stored, whole_groups
 
 COSINE = 0.98
-SAMPLE = 4096
+RECALL = 0.95
+SAMPLE = 16_384
+POINTS_PER_CENTROID = 16
 BLOCK = 1024
 RESIDENTS_PER_CELL = 800
 
@@ -77,18 +80,20 @@ def reach(cosine: float, recall: float, dimensions: int) -> float:
     return largest if recall >= 1 else largest * min(1.0, math.sqrt(2 * math.log(1 / (1 - recall)) / dimensions))
 
 
-def nearest_cells(vector: np.ndarray, books: tuple[np.ndarray, np.ndarray], limit: float) -> tuple[int, list[int]]:
-    """A vector's own cell, and the cells that the traversal visits up to `limit`."""
-    half = len(books[0][0])
-    (i,), first = border_distances(vector[None, :half], books[0])
-    (j,), second = border_distances(vector[None, half:], books[1])
-    rows, columns = np.argsort(first[0], kind="stable"), np.argsort(second[0], kind="stable")
-    a, b = first[0][rows] ** 2, second[0][columns] ** 2
-    # In ascending order the visited part of the grid is a staircase: for each row
-    # of the first half, the leading columns whose sum stays within the limit.
-    wide = np.searchsorted(b, limit**2 + 1e-9 - a, "right")
-    cells = [int(rows[r]) * len(books[1]) + int(c) for r in range(len(rows)) for c in columns[:wide[r]]]
-    return int(i) * len(books[1]) + int(j), cells
+def nearest_cells(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], limit: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each vector's own cell, and the cells that its traversal visits up to `limit`."""
+    half, width = books[0].shape[1], len(books[1])
+    i, first = border_distances(vectors[:, :half], books[0])
+    j, second = border_distances(vectors[:, half:], books[1])
+    most, cells = limit**2 + 1e-9, []
+    for a, b in zip(first**2, second**2):
+        rows, columns = np.flatnonzero(a <= most), np.flatnonzero(b <= most)
+        rows, columns = rows[np.argsort(a[rows], kind="stable")], columns[np.argsort(b[columns], kind="stable")]
+        # In ascending order the visited part of the grid is a staircase: for each row
+        # of the first half, the leading columns whose sum stays within the limit.
+        wide = np.searchsorted(b[columns], most - a[rows], "right")
+        cells.append(np.concatenate([r * width + columns[:n] for r, n in zip(rows, wide)]))
+    return i * width + j, cells
 
 
 def _compare(cosine: float):
@@ -98,6 +103,7 @@ def _compare(cosine: float):
         for table in whole_groups(batches, "part", BLOCK):
             part, row = table["part"].to_numpy(), table["row"].to_numpy()
             visits, flat = table["visits"].to_numpy(), table["vector"]
+            home, cells = table["home"].to_numpy(), table["cells"]
             edges = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [len(part)]))
             for start, end in zip(edges[:-1], edges[1:]):
                 inside = np.arange(start, end)
@@ -110,9 +116,14 @@ def _compare(cosine: float):
                     continue
                 a, b = local_roots(linked, row[here], row[there])
                 hit, met = linked.any(1), linked.any(0)
+                # A resident that itself visits the visitor's cell counts the link there, any other here.
+                missed, homes = linked[np.ix_(hit, met)], home[here][hit]
+                visited = [set(cells[int(k)].as_py()) for k in there[met]]
+                for cell in np.unique(homes).tolist():
+                    missed[np.ix_(homes == cell, np.array([cell in own for own in visited]))] = False
                 yield pa.RecordBatch.from_pydict({
                     "row": np.concatenate([row[here][hit], row[there][met]]),
-                    "links": np.concatenate([linked.sum(1)[hit], np.zeros(met.sum(), np.int64)]),
+                    "links": np.concatenate([linked.sum(1)[hit], missed.sum(0)]),
                     "root": np.concatenate([a[hit], b[met]]),
                 }, schema)
 
@@ -125,7 +136,7 @@ def vector_links(
     embedding: str = "embedding",
     label: str = "label",
     cosine: float = COSINE,
-    recall: float = 1.0,
+    recall: float = RECALL,
     sample: int = SAMPLE,
     block: int = BLOCK,
 ) -> DataFrame:
@@ -138,7 +149,9 @@ def vector_links(
     has it.  Repeated rows are vectors of their own, linked with each other.
 
     The codebooks are fitted on at most `sample` vectors, those with the
-    smallest hashed ids; all vectors are indexed and searched.
+    smallest hashed ids; all vectors are indexed and searched.  They grow with the
+    table, up to one centroid for every 16 vectors of the sample.  `recall` is the
+    share of links to find where partners differ in random directions; 1 finds all.
     """
 
     @F.arrow_udf("binary")
@@ -161,20 +174,25 @@ def vector_links(
         width = usual["bytes"]
         picked = usable.where(F.col("bytes") == width).orderBy(F.xxhash64("vec_id"), "row").limit(sample).select("vector").collect()
         points = np.stack([np.frombuffer(r["vector"]) for r in picked])
-        size = min(64, max(2, math.ceil(math.sqrt(usual["count"] / RESIDENTS_PER_CELL))))
+        size = min(max(2, len(points) // POINTS_PER_CENTROID), max(2, math.ceil(math.sqrt(usual["count"] / RESIDENTS_PER_CELL))))
         half = points.shape[1] // 2
         books = (fit_codebook(points[:, :half].copy(), size), fit_codebook(points[:, half:].copy(), size)) if half else None
         limit = reach(cosine, recall, points.shape[1])
 
     @F.arrow_udf("struct<home:int,cells:array<int>>")
     def place(column: pa.Array) -> pa.Array:
-        found = []
-        for v in column:
-            data = v.as_py()
-            # A vector of unusual length has one cell, shared with those of its own length.
-            home, cells = nearest_cells(np.frombuffer(data), books, limit) if books and len(data) == width else (0, [0])
-            found.append({"home": home, "cells": cells})
-        return pa.array(found, pa.struct([("home", pa.int32()), ("cells", pa.list_(pa.int32()))]))
+        data = [v.as_py() for v in column]
+        # Vectors of unusual length have one cell, shared with those of their own length.
+        home, cells = np.zeros(len(data), np.int32), [np.zeros(1, np.int32)] * len(data)
+        usual_ones = [k for k, v in enumerate(data) if books and len(v) == width]
+        for at in range(0, len(usual_ones), BLOCK):
+            some = usual_ones[at:at + BLOCK]
+            home[some], visited = nearest_cells(np.stack([np.frombuffer(data[k]) for k in some]), books, limit)
+            for k, own in zip(some, visited):
+                cells[k] = own
+        ends = np.cumsum([0, *map(len, cells)], dtype=np.int32)
+        flat = np.concatenate([*cells, np.zeros(0, np.int32)]).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(home), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["home", "cells"])
 
     indexed = stored(usable.withColumn("p", place("vector")).select("row", "vector", "label", "bytes", "p.*"), "indexed")
     cell = ["label", "bytes", "cell"]
@@ -190,7 +208,8 @@ def vector_links(
         return each.select("row", F.lit(visits).alias("visits"), F.xxhash64(*cell, "held", "sought").alias("part"))
 
     met = dealt(residents, "held", "sought", False).unionByName(dealt(visitors, "sought", "held", True))
-    parts = met.join(indexed.select("row", "vector"), "row").repartition("part").sortWithinPartitions("part")
+    whole = met.join(indexed.select("row", "vector", "home", "cells"), "row").withColumn("cells", F.when(~F.col("visits"), F.col("cells")))
+    parts = whole.repartition("part").sortWithinPartitions("part")
     found = stored(parts.mapInArrow(_compare(cosine), "row bigint, links bigint, root bigint"), "links")
     degree = found.groupBy("row").agg(F.sum("links").alias("n_links"))
     labels = component_labels(found.select(F.col("row").alias("a"), F.col("root").alias("b")))

@@ -58,12 +58,13 @@ def test_one_of_each_class_stays(spark):
 
 @pytest.mark.parametrize("block", [1024, 8])
 def test_vector_links_match_brute_force(spark, block):
+    """With every cell visited that can hold a partner."""
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 16))
     vectors = [list(map(float, centres[k % 30] + rng.standard_normal(16) * 0.12)) for k in range(300)]
     odd = [None, [0.0] * 16, [math.nan] * 16, [None] * 16, [math.inf, *[1.0] * 15], [], [1.0, 2.0], [2.0, 4.0], vectors[0]]
     rows = [(k, v, None if k % 50 == 49 else k % 2) for k, v in enumerate(vectors + odd)]
-    found = {r.vec_id: r for r in vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), block=block).collect()}
+    found = {r.vec_id: r for r in vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), block=block, recall=1.0).collect()}
     units = {k: (vector_links.unit(v), label) for k, v, label in rows}
     same = lambda a, b: a[0] is not None and b[0] is not None and len(a[0]) == len(b[0]) and None is not a[1] == b[1]
     links = [(i, j) for j in units for i in range(j) if same(units[i], units[j]) and units[i][0] @ units[j][0] >= 0.98]
@@ -73,6 +74,24 @@ def test_vector_links_match_brute_force(spark, block):
         assert (found[k].n_links, found[k].component_id, found[k].kept) == (sum(k in pair for pair in links), expected[k], expected[k] == k)
 
 
+@pytest.mark.parametrize("recall,found", [(0.95, 0.95), (0.3, 0.3)])
+def test_share_of_links_found_in_many_cells(spark, monkeypatch, recall, found):
+    """Also a link that only one of its two vectors comes upon counts for both."""
+    monkeypatch.setattr(vector_links, "RESIDENTS_PER_CELL", 4)
+    rng = np.random.default_rng(6)
+    first = rng.standard_normal((1500, 24))
+    second = first + rng.standard_normal(first.shape) * 0.15
+    rows = [(k, list(map(float, v)), 0) for k, v in enumerate(np.concatenate([first, second]))]
+    result = vector_links.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), recall=recall).collect()
+    units = np.stack([vector_links.unit(v) for _, v, _ in rows])
+    degree = (units @ units.T >= 0.98).sum(1) - 1
+    assert degree.sum() > 2000
+    assert found <= sum(r.n_links for r in result) / degree.sum() <= 1
+    assert all(r.n_links <= degree[r.vec_id] for r in result)
+    components = {r.component_id for r in result if r.component_id != r.vec_id}
+    assert {r.vec_id for r in result if r.n_links} == {r.vec_id for r in result if r.component_id != r.vec_id} | components
+
+
 def test_empty_tables(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert vector_links.vector_links(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

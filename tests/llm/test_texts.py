@@ -44,9 +44,44 @@ def test_a_benchmark_of_many_blocks_is_never_held_whole(spark):
         assert "leaks(" not in result._jdf.queryExecution().executedPlan().toString()
 
 
-def test_tiles_do_not_overlap():
-    # Two seeds on different diagonals compete for the same words of the document.
-    assert decontamination.tiled_words(*map(__import__("numpy").array, ([0, 1, 2, 0], [0, 1, 2, 20]))) == 7
+def tiled_by_hand(text, item):
+    """Greedy string tiling by its definition: mark the longest common run of unmarked words, again and again."""
+    taken, covered = set(), set()
+    while True:
+        best = (0, 0, 0)
+        for j in range(len(item)):
+            for i in range(len(text)):
+                n = 0
+                while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n] and i + n not in taken and j + n not in covered:
+                    n += 1
+                best = min(best, (-n, j, i))
+        n, j, i = best
+        if n > -5:
+            return len(covered)
+        taken.update(range(i, i - n))
+        covered.update(range(j, j - n))
+
+
+@pytest.mark.parametrize("pairs", [1, 1 << 20])
+def test_tiles_match_their_definition(monkeypatch, pairs):
+    monkeypatch.setattr(decontamination, "_PAIRS", pairs)
+    r = random.Random(4)
+    for _ in range(150):
+        letters = "abcdefgh"[:r.choice((1, 2, 3, 8))]
+        item, text = ([r.choice(letters) for _ in range(r.choice((4, 6, 25)))] for _ in range(2))
+        text += r.choice(([], item, item[12:] + item[:12]))
+        found = decontamination.BenchmarkBlock.of([(0, "b c"), (1, " ".join(item))]).leaks(" ".join(text), 0.01)
+        assert sum(f["words"] for f in found) == tiled_by_hand(text, item)
+
+
+def test_a_long_text_of_one_word_takes_little_memory():
+    import tracemalloc
+
+    block = decontamination.BenchmarkBlock.of([(1, "again " * 200)])
+    tracemalloc.start()
+    assert block.leaks("again " * 100_000, 0.5) == [{"item_id": 1, "coverage": 1.0, "words": 200}]
+    assert tracemalloc.get_traced_memory()[1] < 250e6  # all 20 million equal places would take over 300 MB
+    tracemalloc.stop()
 
 
 @pytest.fixture(scope="module")
