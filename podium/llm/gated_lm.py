@@ -23,6 +23,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -105,20 +106,35 @@ def most_frequent(vocabulary: DataFrame, at_most: int) -> list:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    out = np.exp(-x)
+    out += 1
+    return np.reciprocal(out, out=out)
+
+
+def _exponentials(logits: np.ndarray, tame: bool) -> np.ndarray:
+    """Take exp of every logit in place and return each row's sum; rows are first lowered to 0 unless they are `tame`."""
+    if not tame:
+        logits -= logits.max(1, keepdims=True)
+    np.exp(logits, out=logits)
+    return logits.sum(1, keepdims=True)
 
 
 @dataclass
 class WordTable:
-    """What tasks know of the vocabulary: listed words, their classes and counts, and form totals."""
+    """What tasks know of the vocabulary: listed words by number, and for each number its id and count."""
 
-    listed: dict[bytes, tuple[int, float]]  # id and log10(count + 1)
+    numbers: dict[bytes, int]
+    places: np.ndarray  # ids
+    shares: np.ndarray  # log10(count + 1)
     forms: np.ndarray  # log10 of each form's total
 
-    def ids(self, tokens: list[bytes]) -> np.ndarray:
-        get = self.listed.get
-        first = CLASSES * CLASS_WORDS
-        return np.array([found[0] if (found := get(w)) else first + word_form(w) for w in tokens], np.int32)
+    def look_up(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Every token's id, and its number (-1 if it is not listed)."""
+        number = np.fromiter(map(self.numbers.get, tokens, repeat(-1)), np.int32, len(tokens))
+        ids = self.places[number]
+        for k in np.flatnonzero(number < 0).tolist():
+            ids[k] = CLASSES * CLASS_WORDS + word_form(tokens[k])
+        return ids, number
 
 
 class GatedModel:
@@ -169,66 +185,82 @@ class GatedModel:
 
     def output(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target's class and listed word, and the loss's gradient on h."""
-        group = np.where(target < CLASSES * CLASS_WORDS, target // CLASS_WORDS, target - CLASSES * CLASS_WORDS + CLASSES)
-        rows = np.arange(len(h))
-        logits = h @ self.p["class_w"] + self.p["class_b"]
-        logits -= logits.max(1, keepdims=True)
-        chosen = logits[rows, group]
-        np.exp(logits, out=logits)
-        total = logits.sum(1, keepdims=True)
-        out, dh = chosen - np.log(total[:, 0]), None
+        group = np.where(target < CLASSES * CLASS_WORDS, target // CLASS_WORDS, target - CLASSES * CLASS_WORDS + CLASSES).astype(np.int16)
+        # Sorted by class, the words of each class are one stretch of rows.
+        order = np.argsort(group, kind="stable")
+        h, group, place, rows = h[order], group[order], target[order] % CLASS_WORDS, np.arange(len(h))
+        edges = np.searchsorted(group, np.arange(CLASSES + 1))
+        # No state exceeds 1, so small weights keep every logit within the range of exp.
+        tame = np.abs(self.p["class_w"]).sum(0).max() + abs(self.p["class_b"].max()) < 80
+        tame_words = np.abs(self.p["word_w"]).sum(1).max(1) + np.abs(self.p["word_b"].max(1)) < 80
+        logits = h @ self.p["class_w"]
+        logits += self.p["class_b"]
+        own = logits[rows, group]
+        if not tame:
+            own = own - logits.max(1)
+        total = _exponentials(logits, tame)
+        said, dh = own - np.log(total[:, 0]), None
         if grads is not None:
             logits /= total
             logits[rows, group] -= 1
             grads["class_w"], grads["class_b"] = h.T @ logits, logits.sum(0)
             grads["word_w"], grads["word_b"] = np.zeros_like(self.p["word_w"]), np.zeros_like(self.p["word_b"])
             dh = logits @ self.p["class_w"].T
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            mine = order[edges[c]:edges[c + 1]]
-            if not len(mine):
-                continue
-            inside = h[mine] @ self.p["word_w"][c] + self.p["word_b"][c]
-            inside -= inside.max(1, keepdims=True)
-            at, place = np.arange(len(mine)), target[mine] % CLASS_WORDS
-            said = inside[at, place]
-            np.exp(inside, out=inside)
-            total = inside.sum(1, keepdims=True)
-            out[mine] += said - np.log(total[:, 0])
+        for c in np.flatnonzero(np.diff(edges)).tolist():
+            mine = slice(edges[c], edges[c + 1])
+            inside = h[mine] @ self.p["word_w"][c]
+            inside += self.p["word_b"][c]
+            at = rows[:len(inside)], place[mine]
+            own = inside[at]
+            if not tame_words[c]:
+                own = own - inside.max(1)
+            total = _exponentials(inside, tame_words[c])
+            said[mine] += own - np.log(total[:, 0])
             if grads is not None:
                 inside /= total
-                inside[at, place] -= 1
+                inside[at] -= 1
                 grads["word_w"][c], grads["word_b"][c] = h[mine].T @ inside, inside.sum(0)
                 dh[mine] += inside @ self.p["word_w"][c].T
-        return out, dh
+        back = np.empty_like(order)
+        back[order] = rows
+        return said[back], None if dh is None else dh[back]
 
     def gradients(self, source: np.ndarray, target: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
         """Backpropagate through one window (time by lane); the state that comes in is given."""
-        p, steps, states = self.p, [], []
+        p, steps, states = self.p, [], np.empty((*source.shape, HIDDEN), np.float32)
+        carried = (~fresh).astype(np.float32)[:, :, None]
         embedded = p["embed"][source]
         x = embedded @ p["w"] + p["b"]
         for t in range(len(source)):
-            h = h * ~fresh[t][:, None]
-            states.append(h)
-            h, *rest = self.step(x[t], h)
+            states[t] = h * carried[t]
+            h, *rest = self.step(x[t], states[t])
             steps.append((h, *rest))
         grads: dict = {}
         _, dout = self.output(np.concatenate([s[0] for s in steps]), target.ravel(), grads)
         dout = dout.reshape(*source.shape, HIDDEN)
-        dx, du, dh = np.empty_like(x), np.zeros_like(p["u"]), np.zeros_like(h)
+        dx, inner, dh = np.empty_like(x), np.empty_like(x), np.zeros_like(h)
         for t in range(len(source) - 1, -1, -1):
             before, (_, z, r, n, hn) = states[t], steps[t]
-            dh = dh + dout[t]
-            dn = dh * (1 - z) * (1 - n * n)
-            dz = dh * (before - n) * z * (1 - z)
-            dr = dn * hn * r * (1 - r)
-            du += before.T @ (inner := np.hstack([dz, dr, dn * r]))
-            dx[t] = np.hstack([dz, dr, dn])
-            dh = (dh * z + inner @ p["u"].T) * ~fresh[t][:, None]
+            dh += dout[t]
+            free = dh * (1 - z)
+            dn = free * (1 - n * n)
+            dx[t, :, :HIDDEN] = free * (before - n) * z
+            dx[t, :, HIDDEN:2 * HIDDEN] = dn * hn * r * (1 - r)
+            dx[t, :, 2 * HIDDEN:] = dn
+            inner[t, :, :2 * HIDDEN] = dx[t, :, :2 * HIDDEN]
+            inner[t, :, 2 * HIDDEN:] = dn * r
+            dh *= z
+            dh += inner[t] @ p["u"].T
+            dh *= carried[t]
         flat = dx.reshape(-1, dx.shape[-1])
-        grads |= {"u": du, "b": flat.sum(0), "w": embedded.reshape(-1, EMBEDDING).T @ flat, "embed": np.zeros_like(p["embed"])}
-        np.add.at(grads["embed"], source.ravel(), flat @ p["w"].T)
+        grads |= {
+            "u": states.reshape(-1, HIDDEN).T @ inner.reshape(flat.shape), "b": flat.sum(0),
+            "w": embedded.reshape(-1, EMBEDDING).T @ flat, "embed": np.zeros_like(p["embed"]),
+        }
+        order = np.argsort(source.ravel().astype(np.int16), kind="stable")
+        ids = source.ravel()[order]
+        first = np.flatnonzero(np.diff(ids, prepend=-1))
+        grads["embed"][ids[first]] = np.add.reduceat((flat @ p["w"].T)[order], first)
         return grads, h
 
     def fit(self, texts: list[np.ndarray], updates: int = 0, lanes: int = 256, window: int = 24, rate: float = 4e-3) -> None:
@@ -319,7 +351,7 @@ def train(model: GatedModel, texts: DataFrame, table, n_words: int, rate: float
             before = own.updates
             for batch in batches:
                 for text in batch.column(0):
-                    held.append(table.value.ids(words(text.as_py())))
+                    held.append(table.value.look_up(words(text.as_py()))[0])
                     size += len(held[-1])
                     if size >= _HELD_WORDS:
                         own.fit(held, rate=now)
@@ -369,14 +401,12 @@ def score_documents(
     sums = {r["form"]: (r["n"], r["v"]) for r in forms.groupBy(form_column("word").alias("form")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     form_counts = np.array([sums.get(k, (0, 0))[0] for k in range(_FORMS)], float)
     form_totals = np.log10([sum(sums.get(k, (0, 0))) + 1 for k in range(_FORMS)])
-    table = WordTable(
-        {
-            (w := r["word"].encode()): (k if k < network else network + word_form(w), math.log10(r["n"] + 1))
-            for k, r in enumerate(ranked)
-        },
-        form_totals,
-    )
-    table.listed.setdefault(END, (0, 0.0))
+    listed_words = [r["word"].encode() for r in ranked]
+    places = [k if k < network else network + word_form(w) for k, w in enumerate(listed_words)]
+    shares = [math.log10(r["n"] + 1) for r in ranked]
+    if END not in listed_words:  # no training rows
+        listed_words, places, shares = [*listed_words, END], [*places, 0], [*shares, 0.0]
+    table = WordTable({w: k for k, w in enumerate(listed_words)}, np.array(places, np.int32), np.array(shares), form_totals)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(table)
 
@@ -385,19 +415,19 @@ def score_documents(
     network_shared = context.broadcast(model)
 
     def score(column: pa.Array) -> pa.Array:
-        known, forms, get = shared.value, shared.value.forms, shared.value.listed.get
+        known = shared.value
         coded, base, counts, far = [], [], [], []
         for text in column:
             tokens = words(text.as_py())
-            own = known.ids(tokens)
-            found = [get(w) for w in tokens]
-            shares = np.array([f[1] if f else 0.0 for f in found])
+            own, number = known.look_up(tokens)
+            listed = number >= 0
+            shares = np.where(listed, known.shares[number], 0.0)
             rare = own >= network
             coded.append(own)
             # A rare word's share of its form: log10(count + 1) less the form's total.
-            base.append((shares.sum(), shares[rare].sum() - forms[own[rare] - network].sum()))
-            counts.append((len(tokens), sum(1 for f in found if f and f[1] > 0)))
-            far.append(Counter(w for w, f in zip(tokens, found) if not f))
+            base.append((shares.sum(), shares[rare].sum() - known.forms[own[rare] - network].sum()))
+            counts.append((len(tokens), int((shares > 0).sum())))
+            far.append(Counter([tokens[k] for k in np.flatnonzero(~listed).tolist()]))
         said = network_shared.value.score(coded) / math.log(10)
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         values = [[c[0] for c in counts], [c[1] for c in counts], [b[0] for b in base], [s + b[1] for s, b in zip(said, base)]]
