@@ -31,6 +31,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.frames import in_slices
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -39,7 +41,6 @@ _SHORT = 96
 _NONE = 1 << 40
 _REMEMBERED = 120_000
 _LONG = 1 << 20
-_SLICE_ROWS = 256
 _SPLIT = regex.compile(PATTERN)
 _BORDER = regex.compile(r"(?<=\S) (?=\S)")
 _SPACED = re.compile(r" (?<=\s )")
@@ -264,11 +265,6 @@ def decode_column(ids: str, ranks: dict[bytes, int]) -> Column:
     return F.arrow_udf(lambda lists: _decoded(encoder(), lists), "binary")(held)
 
 
-def _in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """`work` on a few texts at a time, as token lists take far more room than what is kept of them."""
-    return pa.concat_arrays([work(texts.slice(at, _SLICE_ROWS)) for at in range(0, max(1, len(texts)), _SLICE_ROWS)])
-
-
 def round_trip_column(text: str, ranks: dict[bytes, int]) -> Column:
     """Column: a text's `ids`, and the bytes `decoded` from them, by one encoder in each task."""
     encoder = _own_encoder(ranks)
@@ -277,7 +273,7 @@ def round_trip_column(text: str, ranks: dict[bytes, int]) -> Column:
         ids = _encoded(encoder(), texts)
         return pa.StructArray.from_arrays([ids, _decoded(encoder(), ids)], ["ids", "decoded"])
 
-    return F.arrow_udf(lambda texts: _in_slices(texts, both), "struct<ids:array<int>,decoded:binary>")(F.col(text))
+    return F.arrow_udf(lambda texts: in_slices(texts, both), "struct<ids:array<int>,decoded:binary>")(F.col(text))
 
 
 def checked_ids_column(text: str, ranks: dict[bytes, int]) -> Column:
@@ -289,4 +285,4 @@ def checked_ids_column(text: str, ranks: dict[bytes, int]) -> Column:
         whole = pc.equal(_decoded(encoder(), ids), pc.fill_null(texts, "").cast(pa.binary()))
         return pa.StructArray.from_arrays([ids, whole], ["ids", "whole"])
 
-    return F.arrow_udf(lambda texts: _in_slices(texts, checked), "struct<ids:array<int>,whole:boolean>")(F.col(text))
+    return F.arrow_udf(lambda texts: in_slices(texts, checked), "struct<ids:array<int>,whole:boolean>")(F.col(text))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.frames import stored, unused
+from podium.llm.frames import in_slices, stored, unused
 from podium.llm.words import SHINGLE_WORDS, shingles, word_hashes
 
 COVERAGE = 0.5
@@ -181,7 +181,7 @@ def benchmark_leaks(
         @F.arrow_udf(f"array<struct<{LEAK.replace(' ', ':').replace(',:', ',')}>>")
         def leaks(texts: pa.Array) -> pa.Array:
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("words", pa.int32())]))
-            return pa.array([shared.value.leaks(t.as_py(), coverage) for t in texts], kind)
+            return in_slices(texts, lambda some: pa.array([shared.value.leaks(t.as_py(), coverage) for t in some], kind))
 
         return leaks(F.col(text))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.session import work_dir
 
+_SLICE_ROWS = 256
+
 
 def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` in `folder`.
@@ -44,6 +46,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """`work` on a few texts at a time, so that what it holds follows the slice and not the batch.
+
+    Python workers live on between tasks and stages, so memory that earlier
+    work has freed is first given back to the system.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return pa.concat_arrays([work(texts.slice(at, _SLICE_ROWS)) for at in range(0, max(1, len(texts)), _SLICE_ROWS)])
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 4096) -> Iterator[pa.Table]:
     """Cut sorted batches into tables that never split a group of equal `key`.
 

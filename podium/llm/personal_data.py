@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from podium.llm.frames import in_slices
+
 KINDS = ("email", "ip", "card", "phone")
 MOST_TOKENS = 20
 SPANS = "array<struct<kind:string,start:int,end:int,rule:boolean>>"
@@ -300,4 +302,8 @@ def spans_column(text: str) -> Column:
 def masked_column(text: str) -> Column:
     """Column: the text with personal data masked; null stays null."""
     weights = trained_weights()
-    return F.arrow_udf(lambda texts: pa.array([masked(t.as_py(), weights) for t in texts], pa.string()), "string")(F.col(text))
+
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array([masked(t.as_py(), weights) for t in texts], pa.string())
+
+    return F.arrow_udf(lambda texts: in_slices(texts, mask), "string")(F.col(text))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.frames import unused
+from podium.llm.frames import in_slices, unused
 from podium.llm.shrinkage import shrunk_rates
 from podium.llm.words import shingles, word_hashes
 
@@ -123,7 +123,11 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, text: str, doc_id: str, s
 def _evidence_column(model: TextModel | None, text: str) -> Column:
     if model is None:
         return F.lit(0.0)
-    return F.arrow_udf(lambda texts: pa.array([model.evidence(t.as_py()) for t in texts], pa.float64()), "double")(F.col(text))
+
+    def evidence(texts: pa.Array) -> pa.Array:
+        return pa.array([model.evidence(t.as_py()) for t in texts], pa.float64())
+
+    return F.arrow_udf(lambda texts: in_slices(texts, evidence), "double")(F.col(text))
 
 
 def with_quality(
