@@ -436,21 +436,6 @@ def delete_client_purchases(t: Tables, requests: DataFrame) -> tuple[Tables, Dat
     return tables, outcomes
 
 
-# Foreign keys of the store: (child, column, parent, on delete).  "cascade"
-# removes the child rows; "set_null" clears the reference.
-FOREIGN_KEYS = [
-    ("photo_package", "photographer_id", "photographer", "cascade"),
-    ("enrollment", "event_id", "sport_event", "cascade"),
-    ("enrollment", "photographer_id", "photographer", "cascade"),
-    ("purchase", "package_id", "photo_package", "set_null"),
-    ("purchase", "client_id", "client", "set_null"),
-    ("purchase", "event_id", "sport_event", "set_null"),
-    ("delivered_photo", "purchase_id", "purchase", "set_null"),
-    ("delivered_photo", "photographer_id", "photographer", "set_null"),
-    ("portfolio_photo", "photographer_id", "photographer", "set_null"),
-]
-
-
 def _count(name: str, rows: DataFrame, column: str) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias(column)).select(F.lit(name).alias("table_name"), column)
 
@@ -474,7 +459,7 @@ def cascade_delete(t: Tables, table: str, keys: DataFrame) -> tuple[Tables, Data
         else:
             gone_rows = gone
         removed[name] = gone_rows if name not in removed else removed[name].unionByName(gone_rows)
-        for child, column, parent, action in FOREIGN_KEYS:
+        for child, column, parent, action in schemas.FOREIGN_KEYS:
             if parent == name and action == "cascade":
                 parent_keys = gone_rows.select(F.col(k).alias(column))
                 pending.append((child, t[child].join(parent_keys, column, "left_semi")))
@@ -485,7 +470,7 @@ def cascade_delete(t: Tables, table: str, keys: DataFrame) -> tuple[Tables, Data
         cols = [k] if k else list(t[name].columns)
         new[name] = t[name].join(rows.select(*cols).distinct(), cols, "left_anti")
         counts.append(_count(name, rows, "removed"))
-    for child, column, parent, action in FOREIGN_KEYS:
+    for child, column, parent, action in schemas.FOREIGN_KEYS:
         if action != "set_null" or parent not in removed:
             continue
         gone = removed[parent].select(F.col(schemas.KEYS[parent]).alias("__gone_key"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.text import account_key
+from podium.sources import schemas
 from podium.sources.tables import Tables
 
 # Primary key columns per table.
@@ -39,19 +40,6 @@ NOT_NULL = {
 # Columns declared UNIQUE, compared under the account collation.
 UNIQUE = {"client": ["email"], "photographer": ["email"]}
 
-# Foreign keys: (child table, column, parent table, parent key).
-FOREIGN_KEYS = [
-    ("photo_package", "photographer_id", "photographer", "photographer_id"),
-    ("enrollment", "event_id", "sport_event", "event_id"),
-    ("enrollment", "photographer_id", "photographer", "photographer_id"),
-    ("purchase", "package_id", "photo_package", "package_id"),
-    ("purchase", "client_id", "client", "client_id"),
-    ("purchase", "event_id", "sport_event", "event_id"),
-    ("delivered_photo", "purchase_id", "purchase", "purchase_id"),
-    ("delivered_photo", "photographer_id", "photographer", "photographer_id"),
-    ("portfolio_photo", "photographer_id", "photographer", "photographer_id"),
-]
-
 # Declared maximum lengths in characters, per table and column.
 MAX_LENGTHS = {
     "client": {"first_name": 200, "last_name": 200, "email": 150, "phone": 20},
@@ -131,7 +119,7 @@ def _foreign_keys(t: Tables, child: str) -> DataFrame:
     The child is read once.  Its rows are counted per referenced id before the
     shuffle, so only ids, and no rows, look for their parents.
     """
-    fks = [(column, parent, key) for c, column, parent, key in FOREIGN_KEYS if c == child]
+    fks = [(column, parent, schemas.KEYS[parent]) for c, column, parent, _ in schemas.FOREIGN_KEYS if c == child]
     ids = F.array(*[F.struct(F.lit(i).alias("fk"), F.col(column).alias("id")) for i, (column, _, _) in enumerate(fks)])
     counted = t[child].select(F.inline(ids)).where("id is not null").groupBy("fk", "id").agg(F.count(F.lit(1)).alias("n"))
     parents = reduce(DataFrame.unionByName, [t[parent].select(F.lit(i).alias("fk"), F.col(key).alias("id")) for i, (_, parent, key) in enumerate(fks)])
@@ -145,7 +133,7 @@ def constraint_report(t: Tables) -> DataFrame:
     """One row per declared check with its violation count (0 included)."""
     parts: list[DataFrame] = [_row_rules(t, table) for table in PRIMARY_KEYS]
     parts += [_unique(t, table, c) for table, cols in UNIQUE.items() for c in cols]
-    children = sorted({child for child, _, _, _ in FOREIGN_KEYS})
+    children = sorted({child for child, _, _, _ in schemas.FOREIGN_KEYS})
     parts += [_foreign_keys(t, child) for child in children]
     return reduce(DataFrame.unionByName, parts).select(*_REPORT_COLUMNS)
 

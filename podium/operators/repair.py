@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.text import account_key
-from podium.operators.changes import FOREIGN_KEYS
 from podium.session import stable
 from podium.sources import schemas
 from podium.sources.tables import Tables
@@ -30,7 +29,7 @@ def _referring(t: Tables, child: str, rows: DataFrame, merged: DataFrame, parent
     Adds `__changed`, whether a reference has another value than before.
     """
     changed: Column = F.lit(False)
-    for table, column, parent, on_delete in FOREIGN_KEYS:
+    for table, column, parent, on_delete in schemas.FOREIGN_KEYS:
         if table != child:
             continue
         before = f"__{column}"
@@ -68,7 +67,7 @@ def repair_references(t: Tables) -> tuple[Tables, DataFrame, DataFrame]:
     stays as stored, and everything that referred to the others refers to it.
     Clients and photographers are never merged with each other.  A reference
     without a parent is settled as if the parent had been deleted (see
-    `FOREIGN_KEYS`), parents before their children, and equal enrolments stay
+    `schemas.FOREIGN_KEYS`), parents before their children, and equal enrolments stay
     once.  Returns the repaired tables, a report (table_name, rows_before,
     rows_after, rows_changed: rows that equal none before), and the merged
     accounts (account, account_id, merged_into).
