@@ -134,6 +134,24 @@ def test_open_events_for_clients_is_null_aware(t):
     assert sets(views.open_events_for_clients(t, AS_OF, null_aware=False))[3] == [2, 3]
 
 
+@pytest.mark.parametrize("report, people, bookings, key", [
+    (views.open_events_for_photographers, "photographer", "enrollment", "photographer_id"),
+])
+def test_open_events_come_event_by_event_and_miss_no_pair(spark, t, report, people, bookings, key):
+    everyone = spark.range(3000).select(F.col("id").alias(key))
+    events = spark.range(20).select(
+        F.col("id").alias("event_id"), F.lit("Carrera").alias("name"), F.lit(1).cast("tinyint").alias("sport_id"),
+        F.lit(AS_OF).alias("start_date"), F.lit(AS_OF).alias("end_date"), F.lit("Sede").alias("venue"), F.lit("Club").alias("organizer"),
+    )
+    booked = spark.range(6000).select((F.col("id") % 2000).alias(key), (F.col("id") % 7).alias("event_id"))
+    got = report(t.replace(**{people: everyone, "sport_event": events, bookings: booked}), AS_OF)
+    rows = [(r[key], r.event_id) for r in got.collect()]
+    taken = {(i % 2000, i % 7) for i in range(6000)}
+    assert sorted(rows) == [(p, e) for p in range(3000) for e in range(20) if (p, e) not in taken]
+    # Neighbouring rows share their event, so its columns take next to no room.
+    assert sum(a[1] != b[1] for a, b in zip(rows, rows[1:])) < 100
+
+
 def test_purchase_history_drops_purchases_without_event_or_package(t):
     assert sorted(r.purchase_id for r in views.purchase_history(t).collect()) == [1, 2, 3, 5, 7]
 
