@@ -136,6 +136,7 @@ def test_open_events_for_clients_is_null_aware(t):
 
 @pytest.mark.parametrize("report, people, bookings, key", [
     (views.open_events_for_photographers, "photographer", "enrollment", "photographer_id"),
+    (views.open_events_for_clients, "client", "purchase", "client_id"),
 ])
 def test_open_events_come_event_by_event_and_miss_no_pair(spark, t, report, people, bookings, key):
     everyone = spark.range(3000).select(F.col("id").alias(key))
