@@ -24,9 +24,15 @@ def account_emails(t: Tables) -> DataFrame:
     return clients.unionByName(photographers)
 
 
-def taken_keys(t: Tables) -> DataFrame:
-    """Distinct collated email keys held by any client or photographer."""
-    return account_emails(t).select(account_key("email").alias("__key")).distinct()
+def taken_keys(t: Tables, among: DataFrame | None = None) -> DataFrame:
+    """Distinct collated email keys held by any client or photographer.
+
+    With `among`, a table of keys, only those that it holds too.
+    """
+    keys = account_emails(t).select(account_key("email").alias("__key"))
+    if among is not None:
+        keys = keys.join(among.hint("shuffle_hash"), "__key", "left_semi")
+    return keys.distinct()
 
 
 def taken_emails(t: Tables, candidates: DataFrame) -> DataFrame:

@@ -100,12 +100,14 @@ def validate_registrations(t: Tables, forms: DataFrame) -> DataFrame:
     forms = forms.withColumn("__key", account_key("email"))
     missing = is_missing("first_name") | is_missing("last_name") | is_missing("email") | is_missing("role")
     valid_role = F.col("role").isin(*FORM_ROLES)
-    rows = forms.withColumn("__missing", missing).join(
-        taken_keys(t).withColumn("__taken", F.lit(True)), "__key", "left"
-    )
+    # A sort by collated emails derives both collation keys at each comparison, a hash
+    # join derives each once.  Only the accounts that the forms name are made distinct.
+    taken = taken_keys(t, among=forms.select("__key")).withColumn("__taken", F.lit(True))
+    rows = forms.withColumn("__missing", missing).join(taken.hint("shuffle_hash"), "__key", "left")
     rows = rows.withColumn("__taken", _present("__taken"))
-    claims = _first_claims(rows, ~F.col("__missing") & ~F.col("__taken") & valid_role)
-    rows = rows.join(claims, "__key", "left")
+    # Claims on taken emails don't matter: every form of such an email is a duplicate.
+    claims = _first_claims(forms, ~missing & valid_role)
+    rows = rows.join(claims.hint("shuffle_hash"), "__key", "left")
     status = (
         F.when(F.col("__missing"), MISSING_FIELD)
         .when(F.col("__taken"), DUPLICATE)

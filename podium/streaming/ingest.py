@@ -219,37 +219,30 @@ def streaming_registration_ingest(
                 BUCKET, F.spark_partition_id().cast("bigint")
             )
         )
+        earlier = read_batches(spark, out, "forms", _FORM, before=batch_id, buckets=_touched_buckets(batch))
         write_batch(batch, out, "forms", batch_id, bucketed=True)
-        forms = read_batches(spark, out, "forms", _FORM, buckets=_touched_buckets(batch)).where(F.col(BATCH) <= batch_id)
-        touched = batch.where(F.col("email").isNotNull()).select(account_key("email").alias("__k")).distinct()
-        in_touched = forms.join(touched, account_key("email") == F.col("__k"), "left_semi")
-        affected = (
-            in_touched.unionByName(forms.where(F.col(BATCH) == batch_id))
-            .drop(BATCH, BUCKET)
-            .dropDuplicates(["seq"])
-        )
-        checked = changes.validate_registrations(t, affected)
+        touched = batch.select(account_key("email").alias("__k")).hint("shuffle_hash")
+        again = earlier.join(touched, account_key("email") == F.col("__k"), "left_semi")
+        affected = batch.drop(BUCKET).unionByName(again.drop(BATCH, BUCKET))
+        # Stored once: the ids, the outcomes and both account tables derive from it.
+        checked = stable(changes.validate_registrations(t, affected).drop("__key"))
 
         before = read_batches(spark, out, "outcomes", _REG_OUTCOME, before=batch_id)
         prior = latest(before, "seq").select("seq", F.col("account_id").alias("__prior_id"))
-        checked = checked.join(prior, "seq", "left")
-        keep = (F.col("status") == changes.OK) & F.col("__prior_id").isNotNull()
-        fresh = checked.where((F.col("status") == changes.OK) & F.col("__prior_id").isNull())
+        accepted = checked.where(F.col("status") == changes.OK)
+        fresh = accepted.join(prior.where(F.col("__prior_id").isNotNull()), "seq", "left_anti")
         given = before.groupBy(F.col("role").alias("role_out")).agg(F.max("account_id").alias("__given"))
         static = F.when(
             F.col("role_out") == "client", max_id(t.client, "client_id")
         ).otherwise(max_id(t.photographer, "photographer_id"))
-        fresh = fresh.join(given, "role_out", "left").withColumn(
+        numbered = fresh.select("seq", "role_out").join(F.broadcast(given), "role_out", "left").withColumn(
             "__base", F.greatest(static, F.coalesce("__given", F.lit(0)))
         )
-        ids = assign_ids(fresh.select("seq", "role_out", "__base"), [F.col("seq").asc()], F.col("__base"), "account_id", by=["role_out"])
-        checked = checked.join(ids.select("seq", "account_id"), "seq", "left").withColumn(
-            "account_id", F.when(keep, F.col("__prior_id")).otherwise(F.col("account_id"))
-        )
-        outcomes = checked.select("seq", "status", F.col("role_out").alias("role"), "account_id")
-        write_batch(outcomes, out, "outcomes", batch_id)
-        new_accounts = changes.account_rows(checked.where(F.col("status") == changes.OK).where(~keep))
-        for table, rows in new_accounts.items():
+        ids = assign_ids(numbered, [F.col("seq").asc()], F.col("__base"), "account_id", by=["role_out"]).select("seq", "account_id")
+        account_id = F.when(F.col("status") == changes.OK, F.coalesce("__prior_id", "account_id")).alias("account_id")
+        outcomes = checked.select("seq", "status", F.col("role_out").alias("role")).join(prior, "seq", "left").join(ids, "seq", "left")
+        write_batch(outcomes.select("seq", "status", "role", account_id), out, "outcomes", batch_id)
+        for table, rows in changes.account_rows(accepted.join(ids, "seq")).items():
             write_batch(typed(rows, table), out, table, batch_id)
 
     _run(log_stream(spark, location, "registration", max_files_per_trigger).dropDuplicates(["seq"]), process, out)

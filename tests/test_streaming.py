@@ -137,3 +137,16 @@ def test_equal_emails_share_a_bucket(spark):
     parts = df.repartition(ingest.KEY_BUCKETS, account_key("email")).withColumn("p", F.spark_partition_id())
     per_key = parts.groupBy(account_key("email")).agg(F.countDistinct("p").alias("n")).collect()
     assert len(per_key) == 3 and all(r.n == 1 for r in per_key)
+
+
+def test_emails_are_never_sorted_to_be_joined(spark, large, capsys):
+    """Sorting derives a collation key at each comparison, which took most of a large run."""
+    t = load_tables(spark, large)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes.validate_registrations(t, t.registration).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
