@@ -25,7 +25,7 @@ from podium.operators.accounts import taken_keys
 from podium.operators.cleaning import clean_details, distinct_requests
 from podium.operators.positions import assign_ids, last_id
 from podium.operators.views import sales
-from podium.session import stable
+from podium.session import sized, stable
 from podium.sources import schemas
 from podium.sources.tables import Tables, null_of, typed
 
@@ -410,13 +410,22 @@ def delete_packages(t: Tables, keys: DataFrame) -> tuple[Tables, DataFrame]:
     return t.replace(photo_package=kept, purchase=purchases), cleared.select("purchase_id", "old_package_id")
 
 
-def delete_purchases(t: Tables, keys: DataFrame) -> tuple[Tables, DataFrame]:
+def delete_purchases(t: Tables, which: DataFrame | Column) -> tuple[Tables, DataFrame]:
     """Remove purchases; their photos stay with purchase_id NULL.
 
-    Outcomes: one row per affected photo, photo_id and old_purchase_id.
+    `which` holds their ids, or is a condition on the purchases, which then needs
+    no join of the table.  Outcomes: one row per affected photo, photo_id and old_purchase_id.
     """
-    wanted = keys.select("purchase_id").distinct()
-    kept = t.purchase.join(wanted, "purchase_id", "left_anti")
+    if isinstance(which, Column):
+        hit = F.coalesce(which, F.lit(False))
+        kept = t.purchase.where(~hit)
+        # Only ids that photos refer to are joined with the photos' wide rows.  Often
+        # these are few, and then no photo is shuffled.
+        referred = t.delivered_photo.select("purchase_id").join(t.purchase.where(hit), "purchase_id", "left_semi")
+        wanted = sized(referred.distinct(), "withdrawn")
+    else:
+        wanted = which.select("purchase_id").distinct()
+        kept = t.purchase.join(wanted, "purchase_id", "left_anti")
     photos, cleared = _clear(t.delivered_photo, "purchase_id", wanted, "purchase_id")
     return t.replace(purchase=kept, delivered_photo=photos), cleared.select("photo_id", "old_purchase_id")
 

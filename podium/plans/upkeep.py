@@ -79,8 +79,10 @@ def rebook_purchases(spark: SparkSession, location: str, since=FAULTY_SINCE, out
     store = out or work_dir(spark, "rebooked")
     t = load_tables(spark, location)
     last = max(t.version.last_ids.get("purchase", 0), t.purchase.agg(F.max("purchase_id")).first()[0] or 0)
-    withdrawn = t.purchase.where(F.col("purchase_date") >= F.lit(since)).select("purchase_id")
-    t, _ = changes.delete_purchases(t, withdrawn)
+    left, cleared = changes.delete_purchases(t, F.col("purchase_date") >= F.lit(since))
+    # In the same store, photos are written again only if one of them lost its purchase.
+    unchanged = store.rstrip("/") == location.rstrip("/") and cleared.isEmpty()
+    t = t.replace(purchase=left.purchase) if unchanged else left
     carts = t.purchase_request.where(changes.utc_date("submitted_at") >= F.lit(since))
     t, outcomes = changes.ingest_purchase_requests(t.with_last_id("purchase", last), carts, changes.utc_date("submitted_at"))
     publish_tables(spark, t, location, store, {"rebooking_outcomes": outcomes})

@@ -67,3 +67,10 @@ def stable(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def sized(df, name: str):
+    """`df` written to the checkpoint folder once, so that Spark knows its size and broadcasts it when it is small."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

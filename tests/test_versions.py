@@ -108,6 +108,20 @@ def test_rebooking_twice_skips_the_ids_of_the_first_time(spark, sf001, tmp_path)
     assert photos.join(gone, "purchase_id").isEmpty()
 
 
+def test_rebooking_in_place_writes_photos_only_if_one_lost_its_purchase(spark, store):
+    def photos():
+        t = load_tables(spark, store)
+        return t.version.folders["delivered_photo"], {r.photo_id: r.purchase_id for r in t.delivered_photo.collect()}
+
+    upkeep.rebook_purchases(spark, store, DAY, store)
+    first = photos()
+    assert first[1] == {1: 12, 2: None}
+    upkeep.rebook_purchases(spark, store, DAY, store)
+    assert photos() == first
+    upkeep.rebook_purchases(spark, store, datetime.date(2026, 1, 1), store)
+    assert load_tables(spark, store).purchase.isEmpty() and photos() == first
+
+
 def test_repair_merges_accounts_and_settles_references(spark, store, tmp_path):
     out = str(tmp_path / "repaired")
     upkeep.repair_marketplace_store(spark, store, out=out)
