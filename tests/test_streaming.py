@@ -6,6 +6,7 @@ last file (late arrivals) and some are sent a second time in a later file
 stream is restarted on the same output folder.
 """
 
+import datetime
 import os
 from pathlib import Path
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from podium.operators import changes
 from podium.plans import maintenance
-from podium.sources.tables import load_tables
+from podium.sources import schemas
+from podium.sources.tables import Tables, load_tables
 from podium.streaming import ingest
 from tests.oracle import TABLES, rows_of
 
@@ -139,13 +141,21 @@ def test_equal_emails_share_a_bucket(spark):
     assert len(per_key) == 3 and all(r.n == 1 for r in per_key)
 
 
-def test_emails_are_never_sorted_to_be_joined(spark, large, capsys):
+def test_emails_are_never_sorted_to_be_joined(spark, capsys):
     """Sorting derives a collation key at each comparison, which took most of a large run."""
-    t = load_tables(spark, large)
+    # Made-up people: the first form's email is a client's, the next two share one.
+    rows = {
+        "client": [(1, "Ana", "Paz", "ana@x.test", None)],
+        "photographer": [(7, "Leo", "Sol", "leo@x.test", None, None, None, None, None)],
+        "registration": [(k, datetime.datetime(2026, 7, 5), "Eva", "Mar", e, None, "cliente") for k, e in enumerate(["Ána@X.test ", "eva@x.test", "EVA@x.test"])],
+    }
+    t = Tables(lambda name: spark.createDataFrame(rows[name], schemas.SCHEMAS[name]))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        changes.validate_registrations(t, t.registration).explain()
+        checked = changes.validate_registrations(t, t.registration)
+        checked.explain()
+        assert {r.seq: r.status for r in checked.collect()} == {0: "duplicate", 1: "ok", 2: "duplicate"}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plan = capsys.readouterr().out
