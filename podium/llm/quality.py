@@ -10,6 +10,7 @@ record shifts the decision only where the text leaves room for doubt.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,9 @@ SAMPLE = 10_000
 MARKER_WORDS = 400
 KEEP = 0.5
 
+_FIT_ROWS = 512
+_RANGES = 16
+
 
 def _shape(text: str, words: np.ndarray, distinct: int) -> np.ndarray:
     """Shares of ASCII signs, capitals and digits, repetition, and length."""
@@ -45,21 +49,57 @@ def text_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return _shape(text or "", words, len(distinct)), distinct
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 12) -> np.ndarray:
-    """Weights of a ridge logistic regression by Newton's method; the last is the intercept."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
+def fit_logistic(x: Sequence[np.ndarray], y: np.ndarray, ridge: float = 1.0, rounds: int = 12) -> np.ndarray:
+    """Weights of a ridge logistic regression by Newton's method; the last is the intercept.
+
+    `x` are tables of any number type that stand side by side.  They are joined
+    a few rows at a time, so memory follows the tables as they are.
+    """
+    width = sum(part.shape[1] for part in x) + 1
+    w, penalty = np.zeros(width), np.full(width, ridge)
     penalty[-1] = 1e-3
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curve = np.maximum(p * (1 - p), 1e-6)
-        step = np.linalg.solve((x * curve[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
+        slope, bend = -penalty * w, np.diag(penalty)
+        for at in range(0, len(y), _FIT_ROWS):
+            mine = slice(at, at + _FIT_ROWS)
+            rows = np.hstack([*(part[mine] for part in x), np.ones((len(y[mine]), 1))])
+            p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
+            slope += rows.T @ (y[mine] - p)
+            rows *= np.sqrt(np.maximum(p * (1 - p), 1e-6))[:, None]
+            bend += rows.T @ rows
+        step = np.linalg.solve(bend, slope)
         w = w + step
         if np.abs(step).max() < 1e-4:
             break
     return w
 
 
+def marker_words(words: list[np.ndarray], labels: Sequence[np.ndarray]) -> np.ndarray:
+    """For each label the words whose share of positive texts lies farthest from chance, all sorted.
+
+    `words` has each text's distinct words as sorted hashes.  One range of
+    hashes is counted at a time, so no copy of all words is made.
+    """
+    found: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in labels]
+    edges = np.arange(1, _RANGES, dtype=np.uint64) * np.uint64(2**64 // _RANGES)
+    cuts = np.array([[0, *np.searchsorted(own, edges), len(own)] for own in words])
+    for k in range(_RANGES):
+        flat = np.concatenate([own[a:b] for own, a, b in zip(words, cuts[:, k], cuts[:, k + 1])])
+        row = np.repeat(np.arange(len(words)), cuts[:, k + 1] - cuts[:, k])
+        known, where = np.unique(flat, return_inverse=True)
+        held = np.bincount(where, minlength=len(known))
+        for y, marked in zip(labels, found):
+            seen, share = np.bincount(where, y[row], len(known)), y.mean()
+            surprise = np.abs(seen - held * share) / np.sqrt(held * share * (1 - share) + 1e-9)
+            telling = (held >= 5) & (surprise >= 5)
+            marked.append((known[telling], surprise[telling]))
+    best = []
+    for marked in found:
+        known, surprise = (np.concatenate(part) for part in zip(*marked))
+        best.append(known[np.argsort(-surprise, kind="stable")[:MARKER_WORDS]])
+    return np.unique(np.concatenate(best))
+
+
 @dataclass
 class TextModel:
     """Two logistic models, for quality and toxicity, over shape and marker words."""
@@ -73,27 +113,19 @@ class TextModel:
     @classmethod
     def fit(cls, shapes: np.ndarray, words: list[np.ndarray], good: np.ndarray, toxic: np.ndarray) -> "TextModel":
         centre, scale = shapes.mean(0), shapes.std(0) + 1e-6
-        flat, row = np.concatenate(words), np.repeat(np.arange(len(words)), [len(w) for w in words])
-        known, where = np.unique(flat, return_inverse=True)
-        held = np.bincount(where, minlength=len(known))
-        marked = []
-        for y in (good, toxic):
-            # How far a word's share of positive texts lies from chance.
-            seen, share = np.bincount(where, y[row], len(known)), y.mean()
-            surprise = np.abs(seen - held * share) / np.sqrt(held * share * (1 - share) + 1e-9)
-            surprise[(held < 5) | (surprise < 5)] = 0
-            best = np.argsort(-surprise, kind="stable")[:MARKER_WORDS]
-            marked.append(best[surprise[best] > 0])
-        markers = known[np.unique(np.concatenate(marked))]
+        markers = marker_words(words, (good, toxic))
         model = cls(centre, scale, markers, np.zeros((2, shapes.shape[1] + len(markers) + 1)), 0.0)
-        x = np.stack([model.row(s, w) for s, w in zip(shapes, words)])
+        x = model.scaled(shapes), np.stack([np.isin(markers, own) for own in words])
         model.weights = np.stack([fit_logistic(x, good), fit_logistic(x, toxic)])
         clean = (good * (1 - toxic)).sum()
         model.base = math.log((clean + 1) / (len(good) - clean + 1))
         return model
 
+    def scaled(self, shape: np.ndarray) -> np.ndarray:
+        return np.clip((shape - self.centre) / self.scale, -8, 8)
+
     def row(self, shape: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.clip((shape - self.centre) / self.scale, -8, 8), np.isin(self.markers, words)])
+        return np.concatenate([self.scaled(shape), np.isin(self.markers, words)])
 
     def evidence(self, text: str | None) -> float:
         """Log odds that a text is good and not toxic, beyond those of any labelled text."""

@@ -35,6 +35,26 @@ def test_quality_on_held_out_documents(spark):
     assert quality.keep_good(docs.limit(0), labels).count() == 0
 
 
+def test_fitting_holds_no_copy_of_all_words():
+    import tracemalloc
+
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    common = rng.integers(0, 2**64, 500, np.uint64)
+    good, toxic = (np.arange(3000) % k == 0 for k in (2, 3))
+    words = [np.unique(np.concatenate([rng.integers(0, 2**64, 1000, np.uint64), common[k % 2::2]])) for k in range(3000)]
+    shapes = rng.standard_normal((3000, 40))
+    tracemalloc.start()
+    try:
+        model = quality.TextModel.fit(shapes, words, good.astype(float), toxic.astype(float))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.markers) == quality.MARKER_WORDS and np.isin(model.markers, common).all()
+    assert peak < sum(w.nbytes for w in words)
+
+
 @pytest.fixture(scope="module")
 def phrases():
     """Made-up texts in two vocabularies, so that context helps to predict the next word."""
