@@ -23,10 +23,10 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,47 +42,52 @@ HIDDEN = 32
 EMBEDDING = 24
 WINDOW = 32
 LANES = 512
-END = b""
+END = ""
 
 _FORMS = 24
-_FLUSH = 200_000
+_SLICE_ROWS = 2048
 _HELD_WORDS = 1 << 18
+_BLOCK = 256
 
 
-def words(text: str | None) -> list[bytes]:
-    """Runs of other than ASCII white space, with A-Z in lower case, then the end mark."""
-    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts.slice(at, _SLICE_ROWS) for at in range(0, len(texts), _SLICE_ROWS))
 
 
-def word_form(word: bytes) -> int:
-    """The class of a rare word: by length, non-ASCII letters, and a closing stop or comma."""
-    return min(len(word) // 4, 5) * 4 + 2 * (not word.isascii()) + (word[-1:] in (b".", b","))
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and how many each text has.
+
+    Words are runs of other than ASCII white space, with A-Z in lower case.
+    End marks are left out.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    found, sizes = lists.flatten(), pc.list_value_length(lists).to_numpy()
+    # White space at either end of a text leaves an empty word there.
+    real = pc.not_equal(found, "")
+    return found.filter(real), np.add.reduceat(real.to_numpy(zero_copy_only=False), np.cumsum(sizes) - sizes, dtype=np.int64)
+
+
+def word_forms(words: pa.Array) -> np.ndarray:
+    """The classes of rare words: by length, non-ASCII letters, and a closing stop or comma."""
+    long = np.minimum(pc.binary_length(words).to_numpy() // 4, 5) * 4
+    stopped = pc.or_(pc.ends_with(words, "."), pc.ends_with(words, ","))
+    foreign = pc.invert(pc.string_is_ascii(words))
+    return long + 2 * foreign.to_numpy(zero_copy_only=False) + stopped.to_numpy(zero_copy_only=False)
 
 
 def form_column(word: str) -> Column:
-    """`word_form` of a string column."""
+    """`word_forms` of a string column."""
     long = F.least(F.floor(F.octet_length(word) / 4), F.lit(5)) * 4
     return (long + 2 * (F.octet_length(word) != F.length(word)).cast("int") + F.right(F.col(word), F.lit(1)).isin(".", ",").cast("int")).cast("int")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count words over many texts before anything is shuffled."""
-    seen: Counter = Counter()
-
-    def flushed() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays(
-            [pa.array(seen.keys(), pa.binary()).cast(pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"]
-        )
-        seen.clear()
-        return out
-
     for batch in batches:
-        for text in batch.column(0):
-            seen.update(words(text.as_py()))
-            if len(seen) >= _FLUSH:
-                yield flushed()
-    if seen:
-        yield flushed()
+        for texts in _slices(batch.column(0)):
+            found = pc.value_counts(split_words(texts)[0])
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
+            yield pa.RecordBatch.from_pydict({"word": [END], "n": [len(texts)]})
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -106,35 +111,52 @@ def most_frequent(vocabulary: DataFrame, at_most: int) -> list:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    out = np.exp(-x)
-    out += 1
-    return np.reciprocal(out, out=out)
-
-
-def _exponentials(logits: np.ndarray, tame: bool) -> np.ndarray:
-    """Take exp of every logit in place and return each row's sum; rows are first lowered to 0 unless they are `tame`."""
-    if not tame:
-        logits -= logits.max(1, keepdims=True)
-    np.exp(logits, out=logits)
-    return logits.sum(1, keepdims=True)
+    """The logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 @dataclass
 class WordTable:
-    """What tasks know of the vocabulary: listed words by number, and for each number its id and count."""
+    """What tasks know of the vocabulary: the listed words, and for each its id and count."""
 
-    numbers: dict[bytes, int]
+    listed: pa.Array
     places: np.ndarray  # ids
     shares: np.ndarray  # log10(count + 1)
     forms: np.ndarray  # log10 of each form's total
 
-    def look_up(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Every token's id, and its number (-1 if it is not listed)."""
-        number = np.fromiter(map(self.numbers.get, tokens, repeat(-1)), np.int32, len(tokens))
-        ids = self.places[number]
-        for k in np.flatnonzero(number < 0).tolist():
-            ids[k] = CLASSES * CLASS_WORDS + word_form(tokens[k])
-        return ids, number
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """Every token's id and its number (-1 if it is not listed), each text's number of tokens, and the words not listed.
+
+        The tokens of a text are its words and the end mark.
+        """
+        words, sizes = split_words(texts)
+        number = pc.fill_null(pc.index_in(words, value_set=self.listed), -1).to_numpy()
+        ids, unlisted = self.places[number], words.filter(pa.array(number < 0))
+        ids[number < 0] = CLASSES * CLASS_WORDS + word_forms(unlisted)
+        end, ends = self.listed.index(END).as_py(), np.cumsum(sizes)
+        return np.insert(ids, ends, self.places[end]), np.insert(number, ends, end), sizes + 1, unlisted
+
+
+def _log_shares(logits: np.ndarray, own: np.ndarray, tame: bool, gradient: bool) -> np.ndarray:
+    """Log of the softmax of every column at its row `own`; the logits are used up, or become the loss's gradient on them.
+
+    Columns are first lowered to 0 at most, unless they are `tame`.
+    """
+    if not tame:
+        logits -= logits.max(0)
+    columns = np.arange(len(own))
+    said = logits[own, columns]
+    np.exp(logits, out=logits)
+    total = logits.sum(0)
+    if gradient:
+        logits *= np.reciprocal(total)
+        logits[own, columns] -= 1
+    said -= np.log(total)
+    return said
 
 
 class GatedModel:
@@ -175,92 +197,120 @@ class GatedModel:
                 at += v.size
         self.updates = updates
 
-    def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One word: x is the projected input, h the state."""
-        hu = h @ self.p["u"]
-        gates = _sigmoid(x[:, :2 * HIDDEN] + hu[:, :2 * HIDDEN])
-        z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        n = np.tanh(x[:, 2 * HIDDEN:] + r * hu[:, 2 * HIDDEN:])
-        return n + z * (h - n), z, r, n, hu[:, 2 * HIDDEN:]
+    def gates(self) -> np.ndarray:
+        """All weights of the unit: from state, bias and word to the update gate, the reset gate, and the two parts of the new state."""
+        u, b, w = self.p["u"], self.p["b"][None], self.p["w"]
+        both, new = slice(2 * HIDDEN), slice(2 * HIDDEN, None)
+        from_state = np.concatenate([u, np.zeros_like(u[:, new])], 1)
+        from_word = np.concatenate([b, w])
+        return np.concatenate([from_state, np.concatenate([from_word[:, both], np.zeros_like(from_word[:, new]), from_word[:, new]], 1)])
+
+    def inputs(self, source: np.ndarray) -> np.ndarray:
+        """What the unit reads in a window (time by lane): rows for the state, still unset, a one for the bias, and the word.
+
+        Every lane is a column, so that each gate is one stretch of memory.
+        """
+        read = np.ones((len(source), HIDDEN + 1 + EMBEDDING, source.shape[1]), np.float32)
+        read[:, HIDDEN + 1:] = self.p["embed"][source].transpose(0, 2, 1)
+        return read
+
+    @staticmethod
+    def step(gates: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, ...]:
+        """One word: the next state, and the gates that led there."""
+        moved = gates.T @ read
+        z, r, hn, n = (moved[k:k + HIDDEN] for k in range(0, 4 * HIDDEN, HIDDEN))
+        _sigmoid(moved[:2 * HIDDEN])
+        n += r * hn
+        np.tanh(n, out=n)
+        h = read[:HIDDEN] - n
+        h *= z
+        h += n
+        return h, z, r, hn, n
 
     def output(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target's class and listed word, and the loss's gradient on h."""
         group = np.where(target < CLASSES * CLASS_WORDS, target // CLASS_WORDS, target - CLASSES * CLASS_WORDS + CLASSES).astype(np.int16)
         # Sorted by class, the words of each class are one stretch of rows.
         order = np.argsort(group, kind="stable")
-        h, group, place, rows = h[order], group[order], target[order] % CLASS_WORDS, np.arange(len(h))
-        edges = np.searchsorted(group, np.arange(CLASSES + 1))
-        # No state exceeds 1, so small weights keep every logit within the range of exp.
-        tame = np.abs(self.p["class_w"]).sum(0).max() + abs(self.p["class_b"].max()) < 80
-        tame_words = np.abs(self.p["word_w"]).sum(1).max(1) + np.abs(self.p["word_b"].max(1)) < 80
-        logits = h @ self.p["class_w"]
-        logits += self.p["class_b"]
-        own = logits[rows, group]
-        if not tame:
-            own = own - logits.max(1)
-        total = _exponentials(logits, tame)
-        said, dh = own - np.log(total[:, 0]), None
+        group, place = group[order], target[order] % CLASS_WORDS
+        # A last column of ones takes the biases into the products.
+        states = np.ones((len(h), HIDDEN + 1), np.float32)
+        states[:, :HIDDEN] = h[order]
+        class_w = np.concatenate([self.p["class_w"], self.p["class_b"][None]])
+        word_w = np.concatenate([self.p["word_w"], self.p["word_b"][:, None]], 1)
+        said = np.empty(len(h), np.float32)
         if grads is not None:
-            logits /= total
-            logits[rows, group] -= 1
-            grads["class_w"], grads["class_b"] = h.T @ logits, logits.sum(0)
-            grads["word_w"], grads["word_b"] = np.zeros_like(self.p["word_w"]), np.zeros_like(self.p["word_b"])
-            dh = logits @ self.p["class_w"].T
-        for c in np.flatnonzero(np.diff(edges)).tolist():
-            mine = slice(edges[c], edges[c + 1])
-            inside = h[mine] @ self.p["word_w"][c]
-            inside += self.p["word_b"][c]
-            at = rows[:len(inside)], place[mine]
-            own = inside[at]
-            if not tame_words[c]:
-                own = own - inside.max(1)
-            total = _exponentials(inside, tame_words[c])
-            said[mine] += own - np.log(total[:, 0])
+            dh, class_g, word_g = np.empty_like(h), np.zeros_like(class_w), np.zeros_like(word_w)
+        # No state exceeds 1, so small weights keep every logit within the range of exp.
+        tame = np.abs(class_w[:-1]).sum(0).max() + abs(class_w[-1].max()) < 80
+        for at in range(0, len(h), _BLOCK):
+            mine = slice(at, at + _BLOCK)
+            logits = class_w.T @ states[mine].T
+            said[mine] = _log_shares(logits, group[mine], tame, grads is not None)
             if grads is not None:
-                inside /= total
-                inside[at] -= 1
-                grads["word_w"][c], grads["word_b"][c] = h[mine].T @ inside, inside.sum(0)
-                dh[mine] += inside @ self.p["word_w"][c].T
+                class_g += (logits @ states[mine]).T
+                np.matmul(logits.T, self.p["class_w"].T, out=dh[mine])
+        tame = np.abs(self.p["word_w"]).sum(1).max() + np.abs(self.p["word_b"].max(1)).max() < 80
+        edges = np.searchsorted(group, np.arange(CLASSES + 1))
+        inside = np.empty((edges[-1], CLASS_WORDS), np.float32)
+        filled = [(c, slice(edges[c], edges[c + 1])) for c in np.flatnonzero(np.diff(edges)).tolist()]
+        for c, mine in filled:
+            np.matmul(states[mine], word_w[c], out=inside[mine])
+        for at in range(0, len(inside), _BLOCK):
+            mine = slice(at, min(at + _BLOCK, len(inside)))
+            said[mine] += _log_shares(inside[mine].T, place[mine], tame, grads is not None)
         back = np.empty_like(order)
-        back[order] = rows
-        return said[back], None if dh is None else dh[back]
+        back[order] = np.arange(len(order))
+        if grads is None:
+            return said[back], None
+        for c, mine in filled:
+            np.matmul(states[mine].T, inside[mine], out=word_g[c])
+            dh[mine] += inside[mine] @ self.p["word_w"][c].T
+        grads |= {"class_w": class_g[:-1], "class_b": class_g[-1], "word_w": word_g[:, :-1], "word_b": word_g[:, -1]}
+        return said[back], dh[back]
 
     def gradients(self, source: np.ndarray, target: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray]:
         """Backpropagate through one window (time by lane); the state that comes in is given."""
-        p, steps, states = self.p, [], np.empty((*source.shape, HIDDEN), np.float32)
-        carried = (~fresh).astype(np.float32)[:, :, None]
-        embedded = p["embed"][source]
-        x = embedded @ p["w"] + p["b"]
+        gates, read, steps = self.gates(), self.inputs(source), []
+        states = np.empty((*source.shape, HIDDEN), np.float32)
+        carried = (~fresh).astype(np.float32)
         for t in range(len(source)):
-            states[t] = h * carried[t]
-            h, *rest = self.step(x[t], states[t])
-            steps.append((h, *rest))
+            np.multiply(h, carried[t], out=read[t, :HIDDEN])
+            h, *rest = self.step(gates, read[t])
+            states[t] = h.T
+            steps.append(rest)
         grads: dict = {}
-        _, dout = self.output(np.concatenate([s[0] for s in steps]), target.ravel(), grads)
-        dout = dout.reshape(*source.shape, HIDDEN)
-        dx, inner, dh = np.empty_like(x), np.empty_like(x), np.zeros_like(h)
+        _, dout = self.output(states.reshape(-1, HIDDEN), target.ravel(), grads)
+        dout, dwords = dout.reshape(states.shape), np.empty((*source.shape, EMBEDDING), np.float32)
+        moved, dgates, dh = np.empty((4 * HIDDEN, source.shape[1]), np.float32), np.zeros_like(gates), np.zeros_like(h)
+        dz, dr, dhn, dn = (moved[k:k + HIDDEN] for k in range(0, 4 * HIDDEN, HIDDEN))
         for t in range(len(source) - 1, -1, -1):
-            before, (_, z, r, n, hn) = states[t], steps[t]
-            dh += dout[t]
-            free = dh * (1 - z)
-            dn = free * (1 - n * n)
-            dx[t, :, :HIDDEN] = free * (before - n) * z
-            dx[t, :, HIDDEN:2 * HIDDEN] = dn * hn * r * (1 - r)
-            dx[t, :, 2 * HIDDEN:] = dn
-            inner[t, :, :2 * HIDDEN] = dx[t, :, :2 * HIDDEN]
-            inner[t, :, 2 * HIDDEN:] = dn * r
-            dh *= z
-            dh += inner[t] @ p["u"].T
+            z, r, hn, n = steps[t]
+            dh += dout[t].T
+            kept = dh * z
+            np.subtract(dh, kept, out=dn)
+            np.subtract(read[t, :HIDDEN], n, out=dz)
+            dz *= dn
+            dz *= z
+            n *= n
+            n *= dn
+            dn -= n
+            np.multiply(dn, r, out=dhn)
+            np.multiply(dhn, hn, out=dr)
+            r *= dr
+            dr -= r
+            dgates += read[t] @ moved.T
+            dread = gates @ moved
+            dwords[t] = dread[HIDDEN + 1:].T
+            dh = dread[:HIDDEN]
+            dh += kept
             dh *= carried[t]
-        flat = dx.reshape(-1, dx.shape[-1])
-        grads |= {
-            "u": states.reshape(-1, HIDDEN).T @ inner.reshape(flat.shape), "b": flat.sum(0),
-            "w": embedded.reshape(-1, EMBEDDING).T @ flat, "embed": np.zeros_like(p["embed"]),
-        }
+        from_word = np.concatenate([dgates[HIDDEN:, :2 * HIDDEN], dgates[HIDDEN:, 3 * HIDDEN:]], 1)
+        grads |= {"u": dgates[:HIDDEN, :3 * HIDDEN], "b": from_word[0], "w": from_word[1:], "embed": np.zeros_like(self.p["embed"])}
         order = np.argsort(source.ravel().astype(np.int16), kind="stable")
         ids = source.ravel()[order]
         first = np.flatnonzero(np.diff(ids, prepend=-1))
-        grads["embed"][ids[first]] = np.add.reduceat((flat @ p["w"].T)[order], first)
+        grads["embed"][ids[first]] = np.add.reduceat(dwords.reshape(-1, EMBEDDING)[order], first)
         return grads, h
 
     def fit(self, texts: list[np.ndarray], updates: int = 0, lanes: int = 256, window: int = 24, rate: float = 4e-3) -> None:
@@ -275,7 +325,7 @@ class GatedModel:
         lanes = min(lanes, -(-len(target) // window))
         shape = lanes, -(-len(target) // lanes)
         source, target, fresh = (np.ascontiguousarray(np.resize(x, shape).T) for x in (np.roll(target, 1), target, begins))
-        h = np.zeros((lanes, HIDDEN), np.float32)
+        h = np.zeros((HIDDEN, lanes), np.float32)
         starts = range(0, len(source), window)
         for k in range(max(updates, len(starts))):
             at = starts[k % len(starts)]
@@ -284,10 +334,19 @@ class GatedModel:
             now = rate * math.sqrt(1 - 0.99**self.updates) / (1 - 0.9**self.updates)
             size = target[at:at + window].size
             for name, g in grads.items():
-                g /= size
-                self.first[name] += 0.1 * (g - self.first[name])
-                self.second[name] += 0.01 * (g * g - self.second[name])
-                self.p[name] -= now * self.first[name] / (np.sqrt(self.second[name]) + 1e-6)
+                first, second = self.first[name], self.second[name]
+                g *= 0.1 / size
+                first *= 0.9
+                first += g
+                # A tenth of the gradient, squared, is a hundredth of its square.
+                g *= g
+                second *= 0.99
+                second += g
+                np.sqrt(second, out=g)
+                g += 1e-6
+                np.divide(first, g, out=g)
+                g *= now
+                self.p[name] -= g
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of each whole text, up to the shares of rare words in their class.
@@ -298,31 +357,31 @@ class GatedModel:
         out = np.zeros(len(texts))
         if not texts:
             return out
-        inputs = self.p["embed"] @ self.p["w"] + self.p["b"]
         longest_first = np.argsort([-len(text) for text in texts], kind="stable")
         for at in range(0, len(texts), LANES):
             lanes = longest_first[at:at + LANES]
-            out[lanes] = self._score_lanes([texts[k] for k in lanes], inputs)
+            out[lanes] = self._score_lanes([texts[k] for k in lanes])
         return out
 
-    def _score_lanes(self, texts: list[np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    def _score_lanes(self, texts: list[np.ndarray]) -> np.ndarray:
         """`score` of texts sorted by falling length, carrying their states from window to window."""
-        sizes = np.array([len(text) for text in texts])
+        gates, sizes = self.gates(), np.array([len(text) for text in texts])
         flat, starts = np.concatenate(texts), np.cumsum(sizes) - sizes
         # The input before a text's first word is the end mark, which closes every text.
-        source, h, out = flat[starts + sizes - 1], np.zeros((len(texts), HIDDEN), np.float32), np.zeros(len(texts))
+        last, h, out = flat[starts + sizes - 1], np.zeros((HIDDEN, len(texts)), np.float32), np.zeros(len(texts))
         for at in range(0, sizes[0], WINDOW):
             running = int(np.searchsorted(-sizes, -at))
             place = at + np.arange(min(WINDOW, sizes[0] - at))[:, None]
             real = place < sizes[:running]
             target = flat[np.where(real, starts[:running] + place, 0)]
-            h, source, states = h[:running], source[:running], []
-            for words in target:
-                h = self.step(inputs[source], h)[0]
-                states.append(h)
-                source = words
+            read = self.inputs(np.concatenate([last[None, :running], target[:-1]]))
+            h, last, states = h[:, :running], target[-1], np.empty((*target.shape, HIDDEN), np.float32)
+            for t in range(len(target)):
+                read[t, :HIDDEN] = h
+                h = self.step(gates, read[t])[0]
+                states[t] = h.T
             values = np.zeros(target.shape)
-            values[real] = self.output(np.stack(states)[real], target[real])[0]
+            values[real] = self.output(states[real], target[real])[0]
             out[:running] += values.sum(0)
         return out
 
@@ -336,11 +395,16 @@ def training_round() -> Column:
     return F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS))
 
 
+def learning_tasks(n_words: int) -> int:
+    """How many tasks learn in each round, so that every task finds `TASK_WORDS` words in its round."""
+    return max(1, n_words // (ROUNDS * TASK_WORDS))
+
+
 def train(model: GatedModel, texts: DataFrame, table, n_words: int, rate: float = 4e-3) -> int:
     """Train on every row of (doc_id, text), `n_words` words in all; returns how many words were learned from.
 
     `table` is the broadcast `WordTable`.  Small tables are read by few tasks,
-    so that each has enough to learn from.
+    so that each has enough to learn from and need not go over its words again.
     """
     context, learned = texts.sparkSession.sparkContext, 0
     for k in range(ROUNDS):
@@ -350,19 +414,21 @@ def train(model: GatedModel, texts: DataFrame, table, n_words: int, rate: float
             own, held, size, seen = copy.deepcopy(shared.value), [], 0, 0
             before = own.updates
             for batch in batches:
-                for text in batch.column(0):
-                    held.append(table.value.look_up(words(text.as_py()))[0])
-                    size += len(held[-1])
-                    if size >= _HELD_WORDS:
-                        own.fit(held, rate=now)
-                        held, size, seen = [], 0, seen + size
+                for texts in _slices(batch.column(0)):
+                    ids, _, sizes, _ = table.value.look_up(texts)
+                    for text in np.split(ids, np.cumsum(sizes)[:-1]):
+                        held.append(text)
+                        size += len(text)
+                        if size >= _HELD_WORDS:
+                            own.fit(held, rate=now)
+                            held, size, seen = [], 0, seen + size
             if held:
                 own.fit(held, LEAST_UPDATES - (own.updates - before), rate=now)
             if seen + size:
                 yield pa.RecordBatch.from_pydict({"n": [seen + size], "updates": [own.updates], "state": [own.state().tobytes()]})
 
         mine = texts.where(training_round() == k).select("text")
-        states = mine.coalesce(max(1, n_words // TASK_WORDS)).mapInArrow(fitted, "n bigint, updates bigint, state binary")
+        states = mine.coalesce(learning_tasks(n_words)).mapInArrow(fitted, "n bigint, updates bigint, state binary")
         weighed = states.rdd.map(lambda r: (r.n, r.n * r.updates, r.n * np.frombuffer(r.state, np.float32).astype(float)))
         if total := weighed.treeAggregate(None, _sum, _sum):
             n, updates, state = total
@@ -401,12 +467,13 @@ def score_documents(
     sums = {r["form"]: (r["n"], r["v"]) for r in forms.groupBy(form_column("word").alias("form")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
     form_counts = np.array([sums.get(k, (0, 0))[0] for k in range(_FORMS)], float)
     form_totals = np.log10([sum(sums.get(k, (0, 0))) + 1 for k in range(_FORMS)])
-    listed_words = [r["word"].encode() for r in ranked]
-    places = [k if k < network else network + word_form(w) for k, w in enumerate(listed_words)]
-    shares = [math.log10(r["n"] + 1) for r in ranked]
-    if END not in listed_words:  # no training rows
-        listed_words, places, shares = [*listed_words, END], [*places, 0], [*shares, 0.0]
-    table = WordTable({w: k for k, w in enumerate(listed_words)}, np.array(places, np.int32), np.array(shares), form_totals)
+    known_words = pa.array([r["word"] for r in ranked], pa.string())
+    places = np.arange(len(ranked), dtype=np.int32)
+    places[network:] = network + word_forms(known_words[network:])
+    shares = np.array([math.log10(r["n"] + 1) for r in ranked])
+    if END not in rare:  # no training rows
+        known_words, places, shares = pa.concat_arrays([known_words, pa.array([END])]), np.append(places, np.int32(0)), np.append(shares, 0.0)
+    table = WordTable(known_words, places, shares, form_totals)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(table)
 
@@ -416,22 +483,22 @@ def score_documents(
 
     def score(column: pa.Array) -> pa.Array:
         known = shared.value
-        coded, base, counts, far = [], [], [], []
-        for text in column:
-            tokens = words(text.as_py())
-            own, number = known.look_up(tokens)
-            listed = number >= 0
-            shares = np.where(listed, known.shares[number], 0.0)
-            rare = own >= network
-            coded.append(own)
+        coded, sums, far = [], [np.zeros((4, 0))], []
+        for texts in _slices(column):
+            own, number, sizes, unlisted = known.look_up(texts)
+            starts, missed = np.cumsum(sizes) - sizes, number < 0
+            coded += np.split(own, starts[1:])
+            shares = np.where(missed, 0.0, known.shares[number])
             # A rare word's share of its form: log10(count + 1) less the form's total.
-            base.append((shares.sum(), shares[rare].sum() - known.forms[own[rare] - network].sum()))
-            counts.append((len(tokens), int((shares > 0).sum())))
-            far.append(Counter([tokens[k] for k in np.flatnonzero(~listed).tolist()]))
+            within = np.where(own >= network, shares - known.forms[np.maximum(own - network, 0)], 0.0)
+            sums.append(np.stack([sizes, *(np.add.reduceat(v, starts, dtype=float) for v in (shares > 0, shares, within))]))
+            unlisted, cuts = unlisted.to_pylist(), np.cumsum([0, *np.add.reduceat(missed, starts, dtype=np.int64)]).tolist()
+            far += [Counter(unlisted[a:b]) for a, b in zip(cuts, cuts[1:])]
+        n_tokens, n_known, base, within = np.concatenate(sums, 1)
         said = network_shared.value.score(coded) / math.log(10)
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        values = [[c[0] for c in counts], [c[1] for c in counts], [b[0] for b in base], [s + b[1] for s, b in zip(said, base)]]
-        flat = pa.array([w.decode() for c in far for w in c], pa.string())
+        values = [n_tokens.astype(np.int64), n_known.astype(np.int64), base, said + within]
+        flat = pa.array([w for c in far for w in c], pa.string())
         times = pa.array([n for c in far for n in c.values()], pa.int32())
         ends = pa.array(np.cumsum([0, *map(len, far)], dtype=np.int32))
         return pa.StructArray.from_arrays(

@@ -117,5 +117,49 @@ def test_scores_do_not_depend_on_windows_or_neighbours():
     assert np.allclose(together, [model.score([t])[0] for t in texts], rtol=1e-4)
 
 
+def test_a_task_finds_enough_new_words_in_every_round():
+    # A task with fewer words than this goes over them again.
+    for tasks in (1, 3, 27):
+        n_words = tasks * gated_lm.ROUNDS * gated_lm.TASK_WORDS
+        assert gated_lm.learning_tasks(n_words) == tasks
+    assert gated_lm.learning_tasks(0) == 1
+
+
+def test_words_are_split_at_ascii_white_space_alone():
+    import numpy as np
+    import pyarrow as pa
+
+    # Made-up texts with white space at their ends, a no-break space and a control character that is no white space.
+    texts = [" \tOne  TWO\x0b\x0cthree\r\n", None, "", "  ", "\u00c9t\u00e9\u00a0x\x1cy one."]
+    words, sizes = gated_lm.split_words(pa.array(texts))
+    assert words.to_pylist() == ["one", "two", "three", "\u00c9t\u00e9\u00a0x\x1cy", "one."]
+    assert sizes.tolist() == [3, 0, 0, 0, 2]
+    table = gated_lm.WordTable(pa.array(["", "two"]), np.array([0, 1], np.int32), np.ones(2), np.zeros(24))
+    ids, number, tokens, unlisted = table.look_up(pa.array(texts))
+    rare = gated_lm.CLASSES * gated_lm.CLASS_WORDS
+    assert ids.tolist() == [rare, 1, rare + 4, 0, 0, 0, 0, rare + 10, rare + 5, 0]
+    assert number.tolist() == [-1, 1, -1, 0, 0, 0, 0, -1, -1, 0]
+    assert tokens.tolist() == [4, 1, 1, 1, 3]
+    assert unlisted.to_pylist() == ["one", "three", "\u00c9t\u00e9\u00a0x\x1cy", "one."]
+
+
+def test_gradients_agree_with_small_steps():
+    import numpy as np
+
+    rng = np.random.default_rng(6)
+    text = rng.integers(0, 300, 20).astype(np.int32)
+    model = gated_lm.GatedModel(np.arange(5000, 4000, -1.0), np.ones(24))
+    model.fit([rng.integers(0, 300, 500).astype(np.int32)], updates=40)
+    source, fresh = np.roll(text, 1)[:, None], np.arange(20)[:, None] == 0
+    grads, _ = model.gradients(source, text[:, None], fresh, np.zeros((gated_lm.HIDDEN, 1), np.float32))
+    for name, g in grads.items():
+        size, weights, losses = np.linalg.norm(g), model.p[name], []
+        for step in (0.01, -0.01):
+            model.p[name] = weights + (step / size * g).astype(np.float32)
+            losses.append(-model.score([text])[0])
+        model.p[name] = weights
+        assert math.isclose((losses[0] - losses[1]) / 0.02, size, rel_tol=0.02), name
+
+
 def test_an_empty_table_has_no_scores(spark):
     assert gated_lm.score_documents(spark.createDataFrame([], "doc_id long, text string"), F.lit(True)).count() == 0
